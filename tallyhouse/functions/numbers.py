@@ -1,6 +1,7 @@
 """Reading, bounding and rounding numbers."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,11 +38,15 @@ def parse_integer(text: Column) -> Column:
 
 
 def money(value: Column) -> Column:
-    """Round to cents, halves away from zero, as a decimal that sums exactly in any order.
+    """Round a double to cents, halves away from zero, as a decimal that sums exactly.
 
     Values that are not finite or need more than 18 digits become null.
     """
-    return value.try_cast("decimal(18,2)")
+    # Spark casts a double to a decimal by way of its text. Whole cents need not take that detour.
+    cents = F.rint(value * 100)
+    is_whole = (cents / 100 == value) & (F.abs(cents) < 1e14)
+    direct = cents.try_cast("bigint").try_cast("decimal(15,0)") * Decimal("0.01")
+    return F.when(is_whole, direct).otherwise(value.try_cast("decimal(18,2)"))
 
 
 def clip(value: Column, low: float = -math.inf, high: float = math.inf) -> Column:

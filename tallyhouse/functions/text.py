@@ -23,3 +23,8 @@ def normalize_label(text: Column) -> Column:
 def quote_name(name: str) -> str:
     """Quote a column or table name for use in SQL text."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str) -> str:
+    """Spell text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ranges import SortKey
 from tallyhouse.operators.ranking import top_per_group
 
 
@@ -27,7 +28,7 @@ def fill_nulls(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 
 def with_identity(
-    new_rows: DataFrame, stored: DataFrame, column: str, order_by: Sequence[Column | str]
+    new_rows: DataFrame, stored: DataFrame, column: str, order_by: Sequence[SortKey | str]
 ) -> DataFrame:
     """Give new rows consecutive keys in ``column``, from one above the highest stored key or 1."""
     highest = stored.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]

@@ -2,42 +2,27 @@
 
 A window sends each of its partitions to one task, which rules it out for a whole table and for a
 group that holds a large share of one. Here the rows are cut into ranges of (group, sort key) that
-are of similar size, so a hot group simply spans more ranges. Windows run inside the ranges, and
-what a range must know about earlier ones comes from a table with a few rows per range.
+are of similar size, so a hot group simply spans more ranges. Windows run inside the ranges, after
+a single shuffle. What a range must know about earlier ones comes from a table with a few rows per
+range, whose size ``MAX_RANGES`` bounds.
 
-A row's range is a pure function of its values. The rows are therefore shuffled once, nothing has
-to be checkpointed, and a retried task gives the same answer.
+The input is scanned more than once. Materialize it first if it is costly to compute or could come
+out differently a second time.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A range is not worth a task of its own below the first size, and is kept near or below the
-# second until there are MAX_RANGES of them. That count bounds all that is collected or broadcast.
-MIN_RANGE_ROWS = 5_000
-TARGET_RANGE_ROWS = 2_000_000
-MAX_RANGES = 32_768
-
-_SAMPLES_PER_RANGE = 32
-
-
-def nulls_last(column: str) -> Column:
-    """Make a sort key that rises with ``column`` and puts nulls at the end."""
-    return F.struct(F.isnull(column).alias("missing"), F.col(column).alias("value"))
-
-
-def descending(column: str) -> Column:
-    """Make a sort key that falls with an integer ``column`` and puts nulls at the end."""
-    return F.struct(F.isnull(column).alias("missing"), F.bitwise_not(column).alias("value"))
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ranges import Ranges, SortKey
 
 
 def number_rows(
     rows: DataFrame,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[SortKey | str],
     name: str,
     *,
     by: Sequence[str] = (),
@@ -49,7 +34,7 @@ def number_rows(
 
 def accumulate(
     rows: DataFrame,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[SortKey | str],
     totals: Mapping[str, Column | str],
     *,
     by: Sequence[str] = (),
@@ -60,37 +45,36 @@ def accumulate(
     """Add running totals, and moving aggregates if wanted, along the rows of each group.
 
     Args:
-        rows: They are scanned more than once, so materialize them first if they are costly to
-            compute or could come out differently a second time.
-        order_by: Rising sort keys, nulls first; see :func:`nulls_last` and :func:`descending`.
-            They should tell the rows of a group apart, since ties stay in one range.
+        order_by: The sort keys. They should tell a group's rows apart, as ties share a range.
         totals: New column name to the value that it sums up to and including the row. Nulls are
             skipped, and a total is null until its first value.
         by: Columns whose values start a sequence of their own. Null is a value.
         moving: New column name to an aggregate over the row and the ``preceding`` ones before it.
         ranges: How many ranges to cut. By default this follows from the row count.
     """
-    keyed = _with_keys(rows, by, order_by)
-    cuts = _choose_cuts(keyed, ranges)
-    ranged = _assign_ranges(keyed, cuts).withColumn("_own", F.lit(True))
-    framed = ranged.unionByName(_lent_rows(ranged, preceding)) if cuts and preceding else ranged
-
-    sequence = Window.partitionBy("_range", "_group").orderBy("_at")
-    columns = {
-        name: F.sum(F.when(F.col("_own"), _as_column(value))).over(_so_far(sequence))
-        for name, value in totals.items()
-    }
+    keys = [SortKey.of(key) for key in order_by]
+    cut = Ranges.of(rows, [*map(SortKey, by), *keys], ranges)
+    is_split = cut.cuts is not None
+    addends = {name: F.col(v) if isinstance(v, str) else v for name, v in totals.items()}
+
+    framed = cut.rows.withColumns({**addends, "_own": F.lit(True)})
+    if is_split and preceding:
+        lent = _lent_rows(cut.in_cut_groups(by), by, keys, preceding)
+        framed = framed.unionByName(lent, allowMissingColumns=True)
+    sequence = _sequence(["_range", *by], keys)
+    columns = {name: F.sum(name).over(_so_far(sequence)) for name in totals}
     for name, aggregate in (moving or {}).items():
-        columns[name] = aggregate.over(sequence.rowsBetween(-preceding, 0))
+        columns[name] = aggregate.over(sequence.rowsBetween(-preceding, Window.currentRow))
     result = framed.withColumns(columns).where("_own")
-    if cuts and totals:
-        result = _add_earlier_ranges(result, ranged, totals)
+
+    if is_split and totals:
+        result = _add_earlier_ranges(result, cut.in_cut_groups(by), by, addends)
     return result.select(*rows.columns, *columns)
 
 
 def first_to_exceed(
     rows: DataFrame,
-    order_by: Sequence[Column | str],
+    order_by: Sequence[SortKey | str],
     value: str,
     share: Fraction = Fraction(1, 2),
     *,
@@ -101,134 +85,76 @@ def first_to_exceed(
     Values may be negative, so the total can cross the mark more than once or never. Sums per range
     show where the first crossing can lie, and only the rows of those ranges are sorted.
     """
-    keyed = _with_keys(rows, (), order_by)
-    ranged = _assign_ranges(keyed, _choose_cuts(keyed, ranges))
+    keys = [SortKey.of(key) for key in order_by]
+    ranged = Ranges.of(rows, keys, ranges).rows
     total_type = rows.agg(F.sum(value)).schema[0].dataType
 
-    def beyond_mark(total: Column) -> Column:
-        return total * share.denominator > F.col("grand_total") * share.numerator
+    def beyond_mark(total: str) -> Column:
+        return F.expr(f"({total}) * {share.denominator} > grand_total * {share.numerator}")
 
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.zeroifnull("_before")
-    passed = F.max(beyond_mark(before + F.col("_sum"))).over(earlier).eqNullSafe(True)
+    earlier = _earlier_ranges(by=())
     candidates = (
         ranged.groupBy("_range")
         .agg(F.sum(value).alias("_sum"), F.sum(F.greatest(value, F.lit(0))).alias("_rise"))
         .withColumn("_before", F.sum("_sum").over(earlier))
         .withColumn("grand_total", F.expr("sum(_sum) OVER ()").cast(total_type))
-        .withColumn("_open", ~passed & beyond_mark(before + F.col("_rise")))
-        .where("_open")
+        .withColumn("_crossed", F.max(beyond_mark("zeroifnull(_before) + _sum")).over(earlier))
+        .where(F.expr("_crossed IS NOT TRUE") & beyond_mark("zeroifnull(_before) + _rise"))
     )
-    own = F.sum(value).over(_so_far(Window.partitionBy("_range").orderBy("_at")))
-    # There is at most one candidate per range, so MAX_RANGES bounds the broadcast.
     return (
         ranged.join(F.broadcast(candidates), "_range")
-        .withColumn("_own", own)
-        .withColumn("running_total", _add(F.col("_own"), F.col("_before")).cast(total_type))
-        .where(beyond_mark(F.col("running_total")))
-        .orderBy("_at")
+        .withColumn("_own", F.sum(value).over(_so_far(_sequence(["_range"], keys))))
+        .withColumn("running_total", _add("_own", "_before").cast(total_type))
+        .where(beyond_mark("running_total"))
+        .orderBy(*(key.order() for key in keys))
         .limit(1)
         .select(*rows.columns, "running_total", "grand_total")
     )
 
 
-def _with_keys(rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    return rows.withColumns({"_group": _as_struct(by or [F.lit(0)]), "_at": _as_struct(order_by)})
-
-
-def _choose_cuts(keyed: DataFrame, ranges: int | None) -> list[str]:
-    """Pick evenly spaced keys from a hash sample, in rising order and spelled as JSON."""
-    row_count = keyed.count()
-    if ranges is None:
-        cores = keyed.sparkSession.sparkContext.defaultParallelism
-        wanted = max(4 * cores, math.ceil(row_count / TARGET_RANGE_ROWS))
-        ranges = min(wanted, row_count // MIN_RANGE_ROWS)
-    ranges = min(ranges, MAX_RANGES, row_count)
-    if ranges <= 1:
-        return []
-    one_in = max(1, row_count // (ranges * _SAMPLES_PER_RANGE))
-    sample = keyed.where(f"pmod(xxhash64(_group, _at), {one_in}) = 0").selectExpr(
-        "sort_array(collect_set(struct(_group, _at))) AS keys"
-    )
-    cuts = sample.selectExpr(
-        f"""array_distinct(array_compact(transform(
-            sequence(1L, {ranges - 1}), i -> to_json(get(keys, int(i * size(keys) div {ranges})))
-        )))"""
-    )
-    return cuts.first()[0]
-
-
-def _assign_ranges(keyed: DataFrame, cuts: list[str]) -> DataFrame:
-    """Add ``_range``, the number of cuts below the row's key, found by binary search."""
-    if not cuts:
-        return keyed.withColumn("_range", F.lit(0))
-    cuts_type = keyed.selectExpr("array(struct(_group, _at))").schema[0].dataType
-    literal = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
-    steps = ", ".join(str(2**bit) for bit in reversed(range(len(cuts).bit_length())))
-    search = f"""aggregate(array({steps}), 0, (below, step) ->
-        if(get(_cuts, below + step - 1) < struct(_group, _at), below + step, below))"""
-    return keyed.withColumn("_cuts", literal).withColumn("_range", F.expr(search))
-
-
-def _lent_rows(ranged: DataFrame, count: int) -> DataFrame:
+def _lent_rows(
+    cut_groups: DataFrame, by: Sequence[str], keys: Sequence[SortKey], count: int
+) -> DataFrame:
     """Copy into each range the last ``count`` rows that its first group had before it."""
-    backwards = Window.partitionBy("_range", "_group").orderBy(F.desc("_at"))
-    tails = (
-        _in_cut_groups(ranged)
-        .withColumn("_from_end", F.row_number().over(backwards))
-        .where(f"_from_end <= {count}")
-    )
-    next_tails = Window.partitionBy("_group").orderBy("_at").rowsBetween(1, count)
-    borrowers = F.array_remove(F.collect_set("_range").over(next_tails), F.col("_range"))
+    backwards = [SortKey(key.column, not key.descending, not key.nulls_last) for key in keys]
+    from_end = F.row_number().over(_sequence(["_range", *by], backwards))
+    reached = F.collect_set("_range").over(_sequence(by, keys).rowsBetween(1, count))
     return (
-        tails.withColumn("_borrowers", borrowers)
-        .withColumn("_range", F.explode("_borrowers"))
-        .withColumn("_own", F.lit(False))
-        .drop("_from_end", "_borrowers")
+        cut_groups.withColumn("_from_end", from_end)
+        .where(f"_from_end <= {count:d}")
+        .withColumn("_reached", reached)
+        .withColumn("_range", F.expr("explode(array_remove(_reached, _range))"))
+        .drop("_from_end", "_reached")
     )
 
 
 def _add_earlier_ranges(
-    result: DataFrame, ranged: DataFrame, totals: Mapping[str, Column | str]
+    result: DataFrame, cut_groups: DataFrame, by: Sequence[str], addends: Mapping[str, Column]
 ) -> DataFrame:
     """Raise each range's own totals by what its group had gathered in the ranges before."""
-    sums = [F.sum(value).alias(name) for name, value in totals.items()]
-    earlier = (
-        Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        _in_cut_groups(ranged)
-        .groupBy("_range", "_group")
-        .agg(*sums)
-        .withColumns({f"_before_{name}": F.sum(name).over(earlier) for name in totals})
-        .drop(*totals)
+    before = [
+        F.sum(F.sum(value)).over(_earlier_ranges(by)).alias(f"_before_{name}")
+        for name, value in addends.items()
+    ]
+    # At most two groups per range touch a cut, which bounds the broadcast.
+    carried = F.broadcast(cut_groups.groupBy("_range", *by).agg(*before))
+    return attach(result, carried, ["_range", *by]).withColumns(
+        {name: _add(name, f"_before_{name}").cast(result.schema[name].dataType) for name in addends}
     )
 
-    def raised(name: str) -> Column:
-        return _add(F.col(name), F.col(f"_before_{name}")).cast(result.schema[name].dataType)
-
-    # At most two groups per range touch a cut, so MAX_RANGES bounds the broadcast.
-    joined = result.join(F.broadcast(carried), ["_range", "_group"], "left")
-    return joined.withColumns({name: raised(name) for name in totals})
 
-
-def _in_cut_groups(ranged: DataFrame) -> DataFrame:
-    """Keep the rows of the groups that may go on beyond either end of their range."""
-    return ranged.where("_group IN (get(_cuts, _range - 1)._group, get(_cuts, _range)._group)")
+def _sequence(partition: Sequence[str], keys: Sequence[SortKey]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*(key.order() for key in keys))
 
 
 def _so_far(sequence: WindowSpec) -> WindowSpec:
     return sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _add(first: Column, second: Column) -> Column:
-    """Add two partial sums, of which either may be null for want of values."""
-    return F.coalesce(first + second, first, second)
-
+def _earlier_ranges(by: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
 
-def _as_struct(columns: Sequence[Column | str]) -> Column:
-    return F.struct(*(_as_column(column).alias(f"k{i}") for i, column in enumerate(columns)))
 
-
-def _as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+def _add(first: str, second: str) -> Column:
+    """Add two partial sums, of which either may be null for want of values."""
+    return F.coalesce(F.col(first) + F.col(second), first, second)

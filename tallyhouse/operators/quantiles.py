@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
@@ -15,6 +15,10 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 # Spark's own percentile holds all distinct values of a group in the memory of one task.
 MAX_VALUES_IN_MEMORY = 200_000
 
+# Bins that rise with the value and are 0.4% wide. They need no knowledge of the value's range,
+# and all doubles fit into under a million of them. The logarithm of a double is above -750.
+_LOG_BIN = "if(value = 0, 0, bigint(signum(value) * 256 * (ln(abs(value)) + 750)))"
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -119,16 +123,30 @@ def _spread_list(found: DataFrame, probabilities: Mapping[str, float]) -> DataFr
 def _ranked_quantiles(
     known: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]
 ) -> DataFrame:
-    """Find the two values around each quantile's position from cumulative frequencies."""
-    ranked = accumulate(known, ["value"], {"_upto": "frequency"}, by=by)
-    sizes = known.groupBy(*by).agg(F.expr("sum(frequency) AS _size"))
-
-    def interpolated(probability: float) -> str:
-        position = f"{probability!r}d * (_size - 1)"
-        lower = f"min(value) FILTER (WHERE _upto > floor({position}))"
-        upper = f"min(value) FILTER (WHERE _upto > ceil({position}))"
-        share = f"max({position} - floor({position}))"
+    """Find the two values around each quantile's position, sorting only the values near it."""
+    positions = {name: f"({p!r}d * (_size - 1))" for name, p in probabilities.items()}
+    binned = known.withColumn("_bin", F.expr(_LOG_BIN))
+
+    group = Window.partitionBy(*by)
+    holds_a_position = " OR ".join(
+        f"(_below <= ceil({at}) AND floor({at}) < _below + _rows)" for at in positions.values()
+    )
+    wanted_bins = (
+        binned.groupBy(*by, "_bin")
+        .agg(F.expr("sum(frequency) AS _rows"))
+        .withColumn("_below", F.sum("_rows").over(group.orderBy("_bin")) - F.col("_rows"))
+        .withColumn("_size", F.sum("_rows").over(group))
+        .where(holds_a_position)
+    )
+    # Values may all crowd into one bin, so even these are ranked by as many tasks as they need.
+    near = materialize(attach(binned, materialize(wanted_bins), [*by, "_bin"], "inner"))
+    ranked = accumulate(near, ["value"], {"_upto": "frequency"}, by=[*by, "_bin"])
+
+    def interpolated(at: str) -> str:
+        lower = f"min(value) FILTER (WHERE _below + _upto > floor({at}))"
+        upper = f"min(value) FILTER (WHERE _below + _upto > ceil({at}))"
+        share = f"max({at} - floor({at}))"
         return f"if({lower} = {upper}, {lower}, (1 - {share}) * {lower} + {share} * {upper})"
 
-    columns = [F.expr(interpolated(p)).alias(name) for name, p in probabilities.items()]
-    return attach(ranked, sizes, by).groupBy(*by).agg(*columns)
+    columns = [F.expr(interpolated(at)).alias(name) for name, at in positions.items()]
+    return ranked.groupBy(*by).agg(*columns)

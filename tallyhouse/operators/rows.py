@@ -14,9 +14,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Catalyst pushes a filter below a projection by pasting in the expression for every use of the
     column. It leaves the output of a generator alone.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import json_values
 from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.functions.numbers import parse_integer, parse_number
+from tallyhouse.functions.text import quote_text
 from tallyhouse.operators.rows import with_columns_once
 
 ColumnFunction = Callable[[Column], Column]
@@ -106,30 +107,37 @@ def value_columns(fields: Sequence[Field]) -> list[str]:
     return [field.name for field in fields if field.type is not OBJECT]
 
 
-def parse_records(documents: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``record`` to documents that each are one record. It is null for invalid JSON."""
-    json_values.allow_repeated_keys(documents.sparkSession)
-    return documents.withColumn("record", json_values.parse_json(F.col(body)))
+def with_json(
+    documents: DataFrame, name: str, path: str = "$", data_type: str = "variant"
+) -> DataFrame:
+    """Add the part of each ``body`` at a JSON ``path``, or null unless the body is strict JSON.
+
+    If an object repeats a key, the last value wins. Spark offers that only as a setting of the
+    session, which is therefore turned on here and left on.
+    """
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser stops after the first value and ignores what follows. To notice such a tail,
+    # the body is parsed as the first element of an array whose second must be the body's own hash.
+    sealed = F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
+    intact = F.expr("try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body)")
+    part = F.when(intact, F.try_variant_get("_sealed", f"$[0]{path[1:]}", data_type))
+    return documents.withColumn("_sealed", sealed).withColumn(name, part).drop("_sealed")
 
 
-def unpack_records(documents: DataFrame, path: str = "$", body: str = "body") -> DataFrame:
+def unpack_records(documents: DataFrame, path: str = "$") -> DataFrame:
     """Give a row for each element of the array at the JSON ``path``, and one for each document.
 
     Element rows have ``record_index``, from 0, and the variant ``record``. In a document's own row
     both are null. All rows have ``records``, the length of the array, which is null if the text is
     not JSON or holds no array there. Only such an unreadable document keeps its ``body``.
     """
-    json_values.allow_repeated_keys(documents.sparkSession)
-    array = F.try_variant_get(json_values.parse_json(F.col(body)), path, "array<variant>")
-    kept = [name for name in documents.columns if name != body]
-    described = with_columns_once(documents, {"_array": array}).select(
-        *kept,
-        F.when(F.isnull("_array"), F.col(body)).alias(body),
-        F.expr("bigint(array_size(_array)) AS records"),
-        F.expr("concat(array(cast(NULL AS variant)), coalesce(_array, array())) AS _rows"),
+    described = with_json(documents, "_array", path, "array<variant>").selectExpr(
+        "* EXCEPT (body, _array)",
+        "if(_array IS NULL, body, NULL) AS body",
+        "bigint(array_size(_array)) AS records",
+        "concat(array(cast(NULL AS variant)), coalesce(_array, array())) AS _rows",
     )
-    exploded = described.select(*kept, body, "records", F.posexplode_outer("_rows"))
-    return exploded.selectExpr(
+    return described.selectExpr("* EXCEPT (_rows)", "posexplode_outer(_rows)").selectExpr(
         "* EXCEPT (pos, col)", "nullif(pos, 0) - 1 AS record_index", "col AS record"
     )
 
@@ -155,13 +163,10 @@ def validate(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     errors = F.when(
         json_values.is_object(F.col("record")),
-        F.filter(
-            F.concat(*(_findings(field, slots) for field in fields)),
-            lambda finding: finding["code"].isNotNull(),
-        ),
-    ).otherwise(F.expr("array(struct('record' AS field, 'type' AS code))"))
+        F.concat(*(_errors(field, slots) for field in fields)),
+    ).otherwise(_error("record", "'type'"))
     results = {f.name: F.col(slots[f.path]) for f in fields if f.type is not OBJECT}
-    checked = with_columns_once(typed, {**results, "errors": errors})
+    checked = with_columns_once(typed.withColumns(results), {"errors": errors})
     return checked.drop(*raw, *slots.values())
 
 
@@ -175,22 +180,24 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("size(errors) > 0")
 
 
-def _findings(field: Field, slots: dict[str, str]) -> Column:
-    """List a field's possible errors, with a null code where there is none."""
-    slot = slots[field.path]
+def _errors(field: Field, slots: dict[str, str]) -> Column:
+    """List what is wrong with one field: nothing, its first error, or an error per bad item."""
+    slot, nothing = slots[field.path], F.expr("array()")
+    unreadable = _error(field.path, f"if({slot}_json IS NULL, 'missing', 'type')")
     parent = slots.get(field.path.rpartition(".")[0])
-    unreadable = f"if({slot}_json IS NULL, 'missing', 'type')" if field.required else "NULL"
-    if parent:
-        unreadable = f"if({parent} IS NULL, NULL, {unreadable})"
-    code = F.when(F.isnull(slot), F.expr(f"string({unreadable})"))
+    errors = F.when(F.expr(f"{parent} IS NULL" if parent else "false"), nothing).when(
+        F.expr(f"{slot} IS NULL"), unreadable if field.required else nothing
+    )
+    if field.type.has_items:
+        bad_item = f"struct({quote_text(field.path)} || '.' || i AS field, 'type' AS code)"
+        bad_items = f"transform({slot}, (item, i) -> if(item IS NULL, {bad_item}, NULL))"
+        errors = errors.when(
+            F.expr(f"exists({slot}, item -> item IS NULL)"), F.expr(f"array_compact({bad_items})")
+        )
     for rule in field.rules:
-        code = code.when(~rule.holds(F.col(slot)), rule.code)
-    own = F.array(F.struct(F.lit(field.path).alias("field"), code.alias("code")))
-    if not field.type.has_items:
-        return own
+        errors = errors.when(~rule.holds(F.col(slot)), _error(field.path, quote_text(rule.code)))
+    return errors.otherwise(nothing)
 
-    def item_finding(item: Column, position: Column) -> Column:
-        path = F.concat_ws(".", F.lit(field.path), position)
-        return F.struct(path.alias("field"), F.when(item.isNull(), "type").alias("code"))
 
-    return F.coalesce(F.concat(own, F.transform(slot, item_finding)), own)
+def _error(path: str, code_sql: str) -> Column:
+    return F.expr(f"array(struct({quote_text(path)} AS field, {code_sql} AS code))")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fan_out, full_join
-from tallyhouse.operators.ordering import nulls_last, number_rows
+from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ranges import nulls_last
 from tallyhouse.plans.academic.owners import assign_owners
 from tallyhouse.sources.catalog import scratch_namespace
 from tallyhouse.sources.tables import load_tables

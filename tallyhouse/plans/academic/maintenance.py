@@ -19,7 +19,7 @@ from tallyhouse.operators.changes import (
     with_identity,
 )
 from tallyhouse.operators.constraints import Tables, delete_cascading
-from tallyhouse.operators.ordering import nulls_last
+from tallyhouse.operators.ranges import nulls_last
 from tallyhouse.plans.academic.schema import RULES
 from tallyhouse.session import concurrently
 from tallyhouse.sources.catalog import Namespace

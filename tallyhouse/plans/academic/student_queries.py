@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
 from tallyhouse.operators.joins import with_match, without_match
-from tallyhouse.operators.ordering import descending, nulls_last, number_rows
+from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ranges import descending, nulls_last
 from tallyhouse.sources.tables import load_tables
 
 TERM_START = date(2026, 9, 1)

@@ -8,16 +8,17 @@ from tallyhouse.operators.metrics import roc_auc
 from tallyhouse.operators.pivots import sum_into_columns
 from tallyhouse.operators.profiling import box_statistics
 from tallyhouse.operators.significance import chi_square_independence, welch_t_test
-from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.files import CsvLayout, read_csv
+from tallyhouse.sources.inline import inline_table
 from tallyhouse.sources.tables import SCHEMAS
 
 NUMERIC_INPUTS = ("tenure_months", "monthly_charges", "total_charges", "num_services")
 CATEGORICAL_INPUTS = ("gender", "senior", "contract", "payment_method")
 
 
-def read_customers(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+def read_customers(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV customer files as typed columns."""
-    return read_csv(spark, path, SCHEMAS["churn_customers"], **csv_options)
+    return read_csv(spark, path, SCHEMAS["churn_customers"], layout)
 
 
 def labelled(customers: DataFrame) -> DataFrame:
@@ -80,7 +81,9 @@ def single_input_aucs(customers: DataFrame) -> DataFrame:
     """Measure how well each numeric input ranks churners by itself."""
     inputs = labelled(customers).unpivot("churn", list(NUMERIC_INPUTS), "score_column", "score")
     scores = inputs.withColumn("score", finite(F.col("score")))
-    return roc_auc(scores, "score", "churn", ["score_column"])
+    every_input = inline_table(customers.sparkSession, "score_column string", zip(NUMERIC_INPUTS))
+    padded = scores.unionByName(every_input, allowMissingColumns=True)
+    return roc_auc(padded, "score", "churn", ["score_column"])
 
 
 def rule_of_thumb(customers: DataFrame) -> DataFrame:

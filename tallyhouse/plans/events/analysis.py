@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import rank_summary
 from tallyhouse.operators.reconcile import differences
-from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.files import CsvLayout, read_csv
 from tallyhouse.sources.tables import SCHEMAS
 
 # Spark sorts NaN above infinity, so a plain upper bound excludes both and reaches the scan.
@@ -13,9 +13,9 @@ POSITIVE_AMOUNT = "amount > 0 AND amount < double('inf')"
 _NONZERO_AMOUNT = "amount != 0 AND amount > double('-inf') AND amount < double('inf')"
 
 
-def read_events(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+def read_events(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV event files in place, with no load into a table first."""
-    return read_csv(spark, path, SCHEMAS["shop_events"], **csv_options)
+    return read_csv(spark, path, SCHEMAS["shop_events"], layout)
 
 
 def summarize(events: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def order_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
         moving={"moving_avg_3": F.avg("amount")},
         preceding=2,
     )
-    return running.withColumn("moving_avg_3", money(F.col("moving_avg_3")))
+    return running.withColumn("moving_avg_3", F.col("moving_avg_3").cast("decimal(18,2)"))
 
 
 def customer_running_total(spark: SparkSession, data_dir: str) -> DataFrame:

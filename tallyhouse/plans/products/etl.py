@@ -17,10 +17,10 @@ from tallyhouse.operators.validation import (
     Field,
     above,
     accepted,
-    parse_records,
     rejected,
     validate,
     value_columns,
+    with_json,
 )
 from tallyhouse.plans.products.collection import KEY
 from tallyhouse.session import concurrently
@@ -52,7 +52,7 @@ def fetch_products(
 ) -> DataFrame:
     """Fetch and validate every product once, keeping the outcome on shared storage."""
     outcomes = fetch_by_key(requests, KEY, lookup, policy)
-    checked = validate(parse_records(outcomes), PRODUCT_FIELDS)
+    checked = validate(with_json(outcomes, "record"), PRODUCT_FIELDS)
     return materialize(
         checked.selectExpr("* EXCEPT (record, body)", "if(size(errors) > 0, body, NULL) AS body")
     )

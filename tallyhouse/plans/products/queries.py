@@ -47,13 +47,13 @@ def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "product_source")
+    recording = load_table(spark, data_dir, "product_source")
+    return recording.selectExpr("product_id", "to_json(replies) AS replies", "body")
 
 
 def _policy(spark: SparkSession) -> FetchPolicy:
-    """A recording needs no rest between calls, and can serve every core of a large cluster."""
-    in_flight = max(FetchPolicy.max_in_flight, spark.sparkContext.defaultParallelism)
-    return FetchPolicy(max_in_flight=in_flight, retry_waits=(0, 0))
+    """A recording answers at once, so it needs no waits and one call in flight per core."""
+    return FetchPolicy(max_in_flight=spark.sparkContext.defaultParallelism, retry_waits=(0, 0))
 
 
 def _new_collection(spark: SparkSession) -> Collection:

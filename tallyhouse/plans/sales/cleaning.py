@@ -10,7 +10,7 @@ from tallyhouse.errors import check
 from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.operators.cleaning import CleaningLimits, CleaningRecipe
-from tallyhouse.sources.files import read_csv, store
+from tallyhouse.sources.files import CsvLayout, read_csv, store
 from tallyhouse.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
@@ -29,9 +29,9 @@ class CleanedOrders:
     missing_prices: int
 
 
-def read_orders(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+def read_orders(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV order exports with every field as text."""
-    return read_csv(spark, path, SCHEMAS["sales_raw"], **csv_options)
+    return read_csv(spark, path, SCHEMAS["sales_raw"], layout)
 
 
 def coerce(raw: DataFrame) -> DataFrame:

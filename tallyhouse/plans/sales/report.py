@@ -28,7 +28,7 @@ class ReportSettings:
     input_path: str
     output_dir: str
     top_categories: int = TOP_CATEGORIES
-    multiline: bool = False
+    layout: files.CsvLayout = files.CsvLayout()
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def run_report(
     spark: SparkSession, settings: ReportSettings, stamp: str | None = None
 ) -> DataFrame:
     """Do one whole run, from CSV exports to the stored report. Any scheduler can call this."""
-    raw = read_orders(spark, settings.input_path, multiline=settings.multiline)
+    raw = read_orders(spark, settings.input_path, settings.layout)
     store = ReportStore(spark, settings.output_dir)
     return publish_report(raw, store, stamp or current_stamp(), settings.top_categories)
 

@@ -1,5 +1,6 @@
 """Random sample tables. The same size and seed give the same rows, however the work is divided."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.operators.defects import Defect, blank, inject, negative, outlier
 from tallyhouse.operators.ordering import accumulate
 from tallyhouse.sources.inline import numbered_rows
+from tallyhouse.sources.tables import save_table
 
 # What the sample log draws from. The numbers are relative weights.
 PATHS = ("/", "/search", "/items", "/items/view", "/basket", "/pay", "/account", "/help", "/status")
@@ -158,5 +160,18 @@ def user_files(spark: SparkSession, size: int, seed: int = DEFAULT_SEED) -> Data
     )
 
 
+def write_samples(spark: SparkSession, data_dir: str, size: int, seed: int = DEFAULT_SEED) -> None:
+    """Fill a new data folder with all five samples, of about ``size`` records each."""
+    as_csv = {
+        "web_logs": web_logs,
+        "shop_events": shop_events,
+        "sales_raw": sales_orders,
+        "churn_customers": churn_customers,
+    }
+    for name, make in as_csv.items():
+        save_table(make(spark, size, seed), data_dir, name, "csv")
+    save_table(user_files(spark, math.ceil(size / USERS_PER_FILE), seed), data_dir, "json_files")
+
+
 def _seconds_after(day: str, seconds: Column) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day} 00:00:00'") + F.expr("INTERVAL 1 SECOND") * seconds

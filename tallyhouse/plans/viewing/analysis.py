@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import WEEKDAY_NAMES, is_weekend, weekday_name
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.ordering import descending, number_rows
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.pivots import sum_into_columns
+from tallyhouse.operators.ranges import SortKey, descending
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.significance import chi_square_uniform, welch_t_test
 from tallyhouse.workspace import materialize
@@ -22,6 +23,7 @@ TOP_TITLES = 10
 TOP_BINGES = 5
 BINGE_EPISODES = 3
 
+_LONGEST_FIRST = (descending("episodes"), SortKey("watched_on"), SortKey("show_key"))
 _MONTH_COLUMNS = {month: f"m{month:02d}" for month in range(1, 13)}
 
 _CATEGORY = """CASE WHEN show_key = '' THEN 'unknown'
@@ -93,13 +95,13 @@ def binges(views: DataFrame, episodes: int = BINGE_EPISODES) -> DataFrame:
 
 def rank_binges(found: DataFrame) -> DataFrame:
     """Number all binges of each viewer in ``place``, the longest first."""
-    ranked = number_rows(materialize(found), _longest_first(), "place", by=["viewer_id"])
+    ranked = number_rows(materialize(found), _LONGEST_FIRST, "place", by=["viewer_id"])
     return ranked.withColumn("place", F.expr("int(place)"))
 
 
 def top_binges(found: DataFrame, k: int = TOP_BINGES) -> DataFrame:
     """Keep the first places of :func:`rank_binges`, without numbering the rest."""
-    return top_per_group(found, ["viewer_id"], _longest_first(), k)
+    return top_per_group(found, ["viewer_id"], [key.order() for key in _LONGEST_FIRST], k)
 
 
 def daily_counts(views: DataFrame) -> DataFrame:
@@ -169,7 +171,3 @@ def _dated_counts(views: DataFrame, *keys: Column | str) -> DataFrame:
 
 def _view_count(views: DataFrame, name: str = "views") -> Column:
     return F.expr(f"{'sum(views)' if 'views' in views.columns else 'count(*)'} AS {name}")
-
-
-def _longest_first() -> list[Column | str]:
-    return [descending("episodes"), "watched_on", "show_key"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_short_date
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.rows import with_columns_once
-from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.files import CsvLayout, read_csv
 from tallyhouse.sources.tables import SCHEMAS
 
 # What gives a title away as an episode, in Korean or English. Digits and spaces are Unicode's.
@@ -19,12 +19,12 @@ EPISODE_MARKERS = (
 )
 
 
-def read_exports(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV viewing exports.
 
     Files with only a title and a date can be put in folders named like ``viewer_id=7``.
     """
-    return read_csv(spark, path, SCHEMAS["viewing_history"], **csv_options)
+    return read_csv(spark, path, SCHEMAS["viewing_history"], layout)
 
 
 def show_key(title: Column) -> Column:

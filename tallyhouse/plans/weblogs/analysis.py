@@ -7,16 +7,16 @@ from tallyhouse.functions.dates import parse_clock_hour
 from tallyhouse.operators.counting import count_by_each, distinct_estimates, heavy_hitters
 from tallyhouse.operators.ranking import rank_summary, top_per_group
 from tallyhouse.operators.rows import with_columns_once
-from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.files import CsvLayout, read_csv
 from tallyhouse.sources.tables import SCHEMAS
 
 # The hour is cut out of the timestamp's text, so it pools all dates and needs no parsing.
 _DIMENSIONS = {"status": "status", "path": "path", "ip": "ip", "hour": "substring(ts, 12, 2)"}
 
 
-def read_logs(spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
+def read_logs(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV access logs with every field as text."""
-    return read_csv(spark, path, SCHEMAS["web_logs"], **csv_options)
+    return read_csv(spark, path, SCHEMAS["web_logs"], layout)
 
 
 def request_counts(logs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import quote_name
+from tallyhouse.functions.text import quote_name, quote_text
 from tallyhouse.workspace import scratch_path
 
 
@@ -28,13 +28,13 @@ class Namespace:
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> "Namespace":
         """Create the namespace unless it exists."""
-        home = _quote_text(f"{location}/_namespace")
+        home = quote_text(f"{location}/_namespace")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} LOCATION {home}")
         return cls(spark, name, location)
 
     def recreate_table(self, table: str, columns: str) -> None:
         """Drop the table if it exists and create it empty, with ``columns`` given as DDL."""
-        folder = _quote_text(f"{self.location}/{table}/{uuid4().hex[:12]}")
+        folder = quote_text(f"{self.location}/{table}/{uuid4().hex[:12]}")
         name = self._qualify(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {folder}")
@@ -83,7 +83,3 @@ def scratch_namespace(spark: SparkSession, label: str) -> Iterator[Namespace]:
         yield namespace
     finally:
         spark.sql(f"DROP NAMESPACE {quote_name(namespace.name)} CASCADE")
-
-
-def _quote_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

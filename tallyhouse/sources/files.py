@@ -1,5 +1,7 @@
 """CSV, JSON and Parquet files, with one CSV dialect for reading and writing."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,31 +37,39 @@ READ_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """How a set of CSV files is laid out.
+
+    Attributes:
+        multiline: Quoted fields may hold line breaks. Spark cannot split such files, so the work
+            is then shared out by whole files.
+        check_header: Fail on a file whose header does not match the schema. Turn it off to take
+            the columns by position, whatever the header calls them.
+    """
+
+    multiline: bool = False
+    check_header: bool = True
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
+    layout: CsvLayout = CsvLayout(),
     *,
-    multiline: bool = False,
-    check_header: bool = True,
     infer_types: bool = False,
 ) -> DataFrame:
     """Read UTF-8 CSV files with a header. Fields that are absent or do not parse are null.
 
-    Args:
-        path: A file, a folder or a glob pattern.
-        schema: The columns in file order. Without it they are named by the header and are text.
-        multiline: Allow line breaks inside quoted fields. Spark cannot split such files, so the
-            work is then shared out by whole files.
-        check_header: Fail on a file whose header does not match ``schema``. Turn it off to take
-            columns by position, whatever the header calls them.
-        infer_types: Without a schema, guess the types at the cost of an extra pass.
+    ``path`` is a file, a folder or a glob pattern. Without a ``schema`` the header names the
+    columns, and they are text unless ``infer_types`` spends an extra pass on guessing.
     """
     return spark.read.options(**READ_OPTIONS["csv"]).csv(
         filesystem.require(spark, path),
         schema=schema,
-        multiLine=multiline,
-        enforceSchema=not check_header,
+        multiLine=layout.multiline,
+        enforceSchema=not layout.check_header,
         inferSchema=infer_types,
     )
 

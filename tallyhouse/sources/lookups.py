@@ -1,6 +1,7 @@
 """Ready-made lookups for :func:`tallyhouse.operators.fetch.fetch_by_key`."""
 
 import asyncio
+import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -19,6 +20,8 @@ def http_lookup(url_template: str, timeout: float = FetchPolicy.timeout) -> Look
                 return response.read().decode(response.headers.get_content_charset("utf-8"))
         except urllib.error.HTTPError as error:
             raise CallFailed(f"http_{error.code}") from error
+        except urllib.error.URLError as error:
+            raise error.reason if isinstance(error.reason, TimeoutError) else error from None
 
     async def lookup(request: Mapping[str, Any], call: int) -> str:
         parts = {name: urllib.parse.quote(str(value), safe="") for name, value in request.items()}
@@ -30,17 +33,19 @@ def http_lookup(url_template: str, timeout: float = FetchPolicy.timeout) -> Look
 def recorded_lookup(timeout: float = FetchPolicy.timeout) -> Lookup:
     """Answer from what a service was recorded to do, without letting any time pass.
 
-    Each request carries ``body`` and ``replies``, the ``status`` and ``latency_ms`` of its first,
-    second and later calls. A reply that is absent, incomplete or too slow is a timeout.
+    Each request carries ``body`` and ``replies``, a JSON list of the ``status`` and ``latency_ms``
+    of its first, second and later calls. A reply that is absent, incomplete or too slow is a
+    timeout.
     """
 
     async def lookup(request: Mapping[str, Any], call: int) -> str | None:
-        replies = request["replies"] or []
-        reply = replies[call - 1] if call <= len(replies) else None
-        if reply is None or None in reply.values() or reply["latency_ms"] > timeout * 1000:
+        replies = json.loads(request["replies"] or "[]")
+        reply = (replies[call - 1] if call <= len(replies) else None) or {}
+        status, latency_ms = reply.get("status"), reply.get("latency_ms")
+        if status is None or latency_ms is None or latency_ms > timeout * 1000:
             raise TimeoutError
-        if not 200 <= reply["status"] <= 299:
-            raise CallFailed(f"http_{reply['status']}")
+        if not 200 <= status <= 299:
+            raise CallFailed(f"http_{status}")
         return request["body"]
 
     return lookup

@@ -5,10 +5,11 @@ files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.files import READ_OPTIONS
+from tallyhouse.sources.files import READ_OPTIONS, store
 
 SCHEMAS = {
     "web_logs": (
@@ -75,6 +76,13 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def save_table(rows: DataFrame, data_dir: str, name: str, file_format: str = "parquet") -> None:
+    """Add a new table to a data folder, with the columns and types that are declared for it."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    typed = rows.select(*(rows[column.name].cast(column.dataType) for column in declared))
+    store(typed, f"{data_dir}/{name}.{file_format}", file_format)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, *, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:

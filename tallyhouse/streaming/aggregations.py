@@ -41,4 +41,6 @@ def _raw_binges(history: DataFrame) -> DataFrame:
 LOG_COUNTS = LiveAggregation("web_logs", request_counts, ("dimension", "label"))
 LOG_ERROR_RATE = LiveAggregation("web_logs", hourly_error_rate, ("hour_start",))
 EVENT_SUMMARY = LiveAggregation("shop_events", summarize_distinct, ("event_type",))
-BINGES = LiveAggregation("viewing_history", _raw_binges, ("viewer_id", "show_key", "watched_on"))
+VIEWING_BINGE = LiveAggregation(
+    "viewing_history", _raw_binges, ("viewer_id", "show_key", "watched_on")
+)

@@ -26,7 +26,7 @@ def event_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_binge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of binges while viewing records arrive in any order."""
-    return _catch_up(spark, data_dir, aggregations.BINGES)
+    return _catch_up(spark, data_dir, aggregations.VIEWING_BINGE)
 
 
 def users_validate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
