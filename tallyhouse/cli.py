@@ -196,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add_csv_job(_sales_report, "output")
     report.add_argument("--top", type=int, default=TOP_CATEGORIES, help="categories to list")
-    for stamped in (report, *(add_csv_job(run, "output") for run in (_viewing_review, _churn_study))):
+    review = add_csv_job(_viewing_review, "output")
+    study = add_csv_job(_churn_study, "output")
+    for stamped in (report, review, study):
         stamped.add_argument("--stamp", help="such as 20260301_090000; by default the present time")
     add_csv_job(_churn_score, "model")
 

@@ -30,8 +30,10 @@ def parse_integer(text: Column) -> Column:
 
     The text never passes through a double, so large ids keep every digit.
     """
+    # Within these bounds the decimal is exact, and an absurd exponent cannot stall the cast.
+    in_bounds = F.abs(text.try_cast("double")).between(1, 1e19) & text.rlike(_FITS_19_DIGITS)
     exact = text.try_cast("decimal(38,19)")
-    whole = text.rlike(_FITS_19_DIGITS) & (exact != 0) & (exact % 1 == 0)
+    whole = in_bounds & (exact % 1 == 0)
     number = F.when(text.rlike(_ZERO_TEXT), 0).when(whole, exact.try_cast("bigint"))
     plain = F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
     return plain.when(text.rlike(_DECIMAL_TEXT), number)

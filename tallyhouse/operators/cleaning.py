@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import clip
-from tallyhouse.operators.joins import attach
-from tallyhouse.operators.quantiles import Frequencies, approximate_quantiles
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.quantiles import RANK_ERROR, Frequencies, approximate_quantiles
 from tallyhouse.workspace import materialize
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
@@ -55,7 +55,7 @@ class CleaningRecipe:
         size = counts.table.where(F.col("subject") == self.fill).selectExpr("sum(frequency)")
         return self._limits(medians, quartiles, size)
 
-    def estimate(self, rows: DataFrame, rank_error: float = 0.0001) -> "CleaningLimits":
+    def estimate(self, rows: DataFrame, rank_error: float = RANK_ERROR) -> "CleaningLimits":
         """Estimate the medians and fences with two scans that shuffle only small sketches."""
         known = rows.dropna(subset=[self.fill_by])
         medians = materialize(
@@ -111,5 +111,5 @@ class CleaningLimits:
 
 
 def _fill(rows: DataFrame, column: str, medians: DataFrame, by: str) -> DataFrame:
-    joined = attach(rows, medians.withColumnRenamed("median", "_median"), [by])
+    joined = lookup(rows, medians.withColumnRenamed("median", "_median"), by)
     return joined.withColumn(column, F.coalesce(column, "_median")).drop("_median")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import attach, lookup
 from tallyhouse.workspace import materialize
 
 BAD_VALUES = "bad_values"
@@ -106,15 +107,15 @@ def unique_violations(tables: Tables, schema: Sequence[TableRules]) -> DataFrame
 
 def foreign_key_violations(tables: Tables, schema: Sequence[TableRules]) -> DataFrame:
     """List each row and foreign key whose value, the ``missing_id``, names no parent row."""
-    return _stack(
-        tables[rules.name]
-        .select(F.lit(rules.name), rules.row_id, F.lit(key.column), key.column)
-        .toDF("table_name", "row_id", "column_name", "missing_id")
-        .where("missing_id IS NOT NULL")
-        .join(_parent_ids(tables, key), F.expr("missing_id = _parent"), "left_anti")
-        for rules in schema
-        for key in rules.foreign_keys
-    )
+
+    def orphans(rules: TableRules, key: ForeignKey) -> DataFrame:
+        found = tables[rules.name].dropna(subset=[key.column])
+        named = found.select(F.lit(rules.name), rules.row_id, F.lit(key.column), key.column).toDF(
+            "table_name", "row_id", "column_name", "missing_id"
+        )
+        return lookup(named, _parent_ids(tables, key).toDF("missing_id"), "missing_id", "left_anti")
+
+    return _stack(orphans(rules, key) for rules in schema for key in rules.foreign_keys)
 
 
 def enforce(rows: DataFrame, rules: TableRules, parents: Tables) -> DataFrame:
@@ -134,10 +135,9 @@ def enforce(rows: DataFrame, rules: TableRules, parents: Tables) -> DataFrame:
     )
     for key in rules.foreign_keys:
         if key.enforced:
-            child = F.col(key.column)
-            joined = judged.join(_parent_ids(parents, key), child == F.col("_parent"), "left")
-            orphan = F.when(child.isNotNull() & F.isnull("_parent"), key.column)
-            judged = _fail(joined, BAD_REFERENCES, orphan).drop("_parent")
+            known = _parent_ids(parents, key).withColumn("_known", F.lit(True))
+            orphan = F.when(F.isnotnull(key.column) & F.isnull("_known"), key.column)
+            judged = _fail(lookup(judged, known, key.column), BAD_REFERENCES, orphan).drop("_known")
     return _mark_duplicates(judged, rules).select(*rows.columns, "reason", "detail")
 
 
@@ -149,6 +149,7 @@ def delete_cascading(
     ``schema`` lists parents before children. The remaining rows of every table that the deletion
     reaches are returned. A condition that is null deletes nothing, and so does an unknown parent.
     """
+    referenced = {key.parent for rules in schema for key in rules.foreign_keys if key.cascade}
     remaining, deleted = {}, {}
     for rules in schema:
         cascading = [key for key in rules.foreign_keys if key.cascade and key.parent in deleted]
@@ -158,10 +159,11 @@ def delete_cascading(
         rows = tables[rules.name]
         kept, gone = rows.where(~doomed), rows.where(doomed)
         for key in cascading:
-            parents = deleted[key.parent].select(F.col(key.parent_key).alias(key.column))
-            gone = gone.unionByName(kept.join(parents, key.column, "left_semi"))
-            kept = kept.join(parents, key.column, "left_anti")
-        remaining[rules.name], deleted[rules.name] = kept.select(*rows.columns), gone
+            parents = _parent_ids(deleted, key)
+            if rules.name in referenced:
+                gone = gone.union(lookup(kept, parents, key.column, "left_semi"))
+            kept = lookup(kept, parents, key.column, "left_anti")
+        remaining[rules.name], deleted[rules.name] = kept, gone
     return remaining
 
 
@@ -179,19 +181,15 @@ def _mark_duplicates(judged: DataFrame, rules: TableRules) -> DataFrame:
     )
     marked = ranked = materialize(judged.withColumn("_rank", rank))
     for key in rules.unique:
-        others = [f"_key{i}" for i in range(len(key))]
         contested = (
             ranked.where("reason IS NULL")
             .dropna(subset=list(key))
             .groupBy(*key)
-            .agg(F.expr("if(count(*) > 1, min(_rank), NULL)"))
-            .toDF(*others, "_first")
+            .agg(F.expr("if(count(*) > 1, min(_rank), NULL) AS _first"))
             .where("_first IS NOT NULL")
         )
-        same_key = [F.col(ours).eqNullSafe(F.col(theirs)) for ours, theirs in zip(key, others)]
         later = F.when(F.expr("_rank > _first"), ",".join(key))
-        joined = marked.join(contested, same_key, "left")
-        marked = _fail(joined, DUPLICATES, later).drop(*others, "_first")
+        marked = _fail(attach(marked, contested, key), DUPLICATES, later).drop("_first")
     return marked
 
 
@@ -220,7 +218,7 @@ def _broken_value_rules(rules: TableRules) -> Column:
 
 
 def _parent_ids(tables: Tables, key: ForeignKey) -> DataFrame:
-    return tables[key.parent].select(key.parent_key).toDF("_parent")
+    return tables[key.parent].select(key.parent_key).toDF(key.column)
 
 
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketches are merged in this many groups first, so that no task merges one per input partition.
 _MERGE_GROUPS = 256
 
 
@@ -42,7 +41,7 @@ def heavy_hitters(rows: DataFrame, key: Column, min_share: float, error_share: f
     cut = min_share - error_share / 2
     listed = math.ceil(1 / (min_share - error_share))
     sketches = (
-        rows.select(key.alias("item"), _merge_group())
+        rows.select(key.alias("item"), merge_group())
         .groupBy("_merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(item, {max(counters, listed)}) AS sketch"),
@@ -69,7 +68,7 @@ def distinct_estimates(rows: DataFrame, by: str, value: Column, precision: int =
     the total is their union. It is there even for an empty input.
     """
     sketches = (
-        rows.select(by, value.alias("_value"), _merge_group())
+        rows.select(by, value.alias("_value"), merge_group())
         .groupBy(by, "_merge_group")
         .agg(F.hll_sketch_agg("_value", precision).alias("sketch"), F.expr("count(*) AS row_count"))
     )
@@ -82,5 +81,9 @@ def distinct_estimates(rows: DataFrame, by: str, value: Column, precision: int =
     )
 
 
-def _merge_group() -> Column:
+def merge_group() -> Column:
+    """Give ``_merge_group``, by which to merge sketches in a first stage.
+
+    Without it, one task would have to merge a sketch from every partition of the input.
+    """
     return F.expr(f"spark_partition_id() % {_MERGE_GROUPS} AS _merge_group")

@@ -54,18 +54,9 @@ class PreparedFeatures(Model, DefaultParamsReadable, DefaultParamsWritable):
         Params._dummy(), "learned", "scales and levels as JSON", TypeConverters.toString
     )
 
-    def feature_names(self) -> list[str]:
-        """Name the slots of ``features``, with ``column=level`` for an indicator."""
-        scales, levels = self._scales_and_levels()
-        spelled = [
-            f"{name}={'null' if level is None else level}"
-            for name, known in levels.items()
-            for level in known
-        ]
-        return [*scales, *spelled]
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scales, levels = self._scales_and_levels()
+        learned = json.loads(self.getOrDefault(self.learned))
+        scales, levels = learned["scales"], learned["levels"]
         types = dict(dataset.dtypes)
         scores = {f"z_{name}": _standardized(name, scale) for name, scale in scales.items()}
         flags = [_indicators(name, types[name], known) for name, known in levels.items()]
@@ -75,10 +66,6 @@ class PreparedFeatures(Model, DefaultParamsReadable, DefaultParamsWritable):
         inputs = F.concat(F.array(*map(F.zeroifnull, scores)), "indicators")
         return prepared.withColumn("features", array_to_vector(inputs))
 
-    def _scales_and_levels(self) -> tuple[dict[str, Any], dict[str, list[Any]]]:
-        learned = json.loads(self.getOrDefault(self.learned))
-        return learned["scales"], learned["levels"]
-
 
 def _learn_scales(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, float] | None]:
     numbers = rows.select(*(_number(name).alias(name) for name in columns))

@@ -2,8 +2,7 @@
 
 Every node keeps a pointer to an ancestor, and each pass replaces it with that ancestor's own
 pointer. The distance covered doubles, so a chain of a million nodes takes twenty joins. Each pass
-is written to shared storage, which keeps the plan short and lets adaptive execution split an
-ancestor that very many nodes point to.
+is written to shared storage, which keeps the plan short and makes the loss of an executor cheap.
 
 Ids must be unique and not null. A root is a node whose parent is null.
 """
@@ -14,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup, with_match
 from tallyhouse.workspace import materialize
 
 
@@ -117,8 +117,7 @@ def _double(state: DataFrame, cargo: _Cargo) -> DataFrame:
         **cargo.merged,
     }
     moved = (
-        state.where("state = 'climbing'")
-        .join(ancestors, "above", "left")
+        lookup(state.where("state = 'climbing'"), ancestors, "above")
         .selectExpr(
             "*",
             """CASE WHEN up.state IS NULL THEN 'lost'
@@ -155,13 +154,9 @@ def _cycle_members(endless: DataFrame) -> DataFrame:
     """
     pointers, size_before = endless.selectExpr("id", "parent AS above"), None
     while True:
-        targets = pointers.selectExpr("above AS id").distinct()
-        doubled = (
-            pointers.join(targets, "id", "left_semi")
-            .join(pointers.toDF("above", "further"), "above")
-            .selectExpr("id", "further AS above")
-        )
-        pointers = materialize(doubled)
+        pointed_at = with_match(pointers, pointers.selectExpr("above AS id"), "id")
+        doubled = lookup(pointed_at, pointers.toDF("above", "further"), "above", "inner")
+        pointers = materialize(doubled.selectExpr("id", "further AS above"))
         size = pointers.count()
         if size in (0, size_before):
             return pointers

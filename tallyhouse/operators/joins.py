@@ -1,69 +1,112 @@
-"""Joins in shapes that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a hot partition only in inner and one-sided joins whose two inputs come
-straight from a shuffle. The joins here keep to that shape. None of them forces a broadcast: Spark
-chooses one when the measured size of a side allows it.
+A side is broadcast only after its size has been checked. Beyond that size, the rows of the hottest
+keys are still joined where they lie, and only the others are shuffled. What skew is left among
+those, adaptive execution splits.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import check
+from tallyhouse.functions.text import quote_name
+from tallyhouse.operators.counting import heavy_hitters
 from tallyhouse.operators.rows import expand
+from tallyhouse.session import fits_broadcast, shuffle_partitions
 from tallyhouse.workspace import materialize
 
+# A key with this share of the rows is sure to count as hot, and one with under half of it is not.
+# There are thus at most 1,000 hot keys.
+HOT_KEY_SHARE = 0.002
+
 VALUES_PER_BLOCK = 10_000
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows to a stored table that has at most one row per ``key``. Null matches nothing.
+
+    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Pass only the columns of ``table`` that
+    are needed, since its size decides how it is joined.
+    """
+    joined = _join_around_hot_keys(rows, table, [key], lambda a, b: a.join(b, key, how))
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
 def attach(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Add the columns of a table that has one row per group. Null is a group like any other."""
+    """Add the columns of an aggregate with one row per group. Null is a group like any other.
+
+    An aggregate is mostly far smaller than Spark's estimate, so one that seems large is stored
+    first to learn its true size.
+    """
+    if not fits_broadcast(per_group):
+        per_group = materialize(per_group)
+    return _join_around_hot_keys(rows, per_group, keys, lambda a, b: join_groups(a, b, keys, how))
+
+
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join on ``keys`` with null equal to null, where no group has many rows to shuffle."""
     others = {key: f"_other_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return rows.join(per_group.withColumnsRenamed(others), same_group, how).drop(*others.values())
+    same_group = " AND ".join(f"{quote_name(a)} <=> {quote_name(b)}" for a, b in others.items())
+    joined = left.join(right.withColumnsRenamed(others), F.expr(same_group), how)
+    return joined.drop(*others.values())
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Add SQL aggregates of each row's group, or of the whole table if there are no ``keys``.
 
-    This does the work of an unordered window without moving a group into one task: the groups
-    are pre-aggregated, and the rows stay in place whenever the result is small enough to broadcast.
+    Only ordinary groups go through a window. Hot ones are aggregated and broadcast instead, so
+    their rows never meet in one task.
     """
     columns = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    if keys:
-        return attach(rows, materialize(rows.groupBy(*keys).agg(*columns)), keys)
-    overall = rows.agg(F.struct(*columns)).scalar()
-    return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
+    if not keys:
+        overall = rows.agg(F.struct(*columns)).scalar()
+        return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
 
+    def in_place(part: DataFrame) -> DataFrame:
+        return join_groups(part, F.broadcast(part.groupBy(*keys).agg(*columns)), keys)
 
-def with_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in ``other``, which may repeat it any number of times."""
-    return rows.join(other.select(key).distinct(), key, "left_semi")
+    if fits_broadcast(rows):
+        return in_place(rows)
+    is_hot, group = _hot_key_test(rows, keys), Window.partitionBy(*keys)
+    windowed = {name: F.expr(sql).over(group) for name, sql in aggregates.items()}
+    return in_place(rows.where(is_hot)).union(rows.where(~is_hot).withColumns(windowed))
 
 
-def without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` does not occur in ``other``. A null key matches nothing."""
-    return rows.join(other.select(key).distinct(), key, "left_anti")
+def with_match(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Keep the parents whose ``key`` occurs in ``children``, however often."""
+    return parents.join(children.select(key).distinct(), key, "left_semi")
 
 
-def full_join(
-    parents: DataFrame, children: DataFrame, parent_key: str, child_key: str
-) -> DataFrame:
-    """Join two tables with distinct column names, keeping the unmatched rows of both.
+def without_match(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Keep the parents whose ``key`` does not occur in ``children``. Null matches nothing."""
+    return parents.join(children.select(key).distinct(), key, "left_anti")
+
 
-    Spark can neither broadcast nor split a full outer join, so this is a left join from the
-    children plus the childless parents.
+def with_parents(parents: DataFrame, children: DataFrame, key: str, child_key: str) -> DataFrame:
+    """Put its parent before each child, as a right join does.
+
+    The child's ``key`` is renamed to ``child_key``, and the parent's is null for an orphan.
+    """
+    keyed = parents.withColumn(child_key, F.col(key))
+    own = children.withColumnRenamed(key, child_key)
+    return lookup(own, keyed, child_key).select(*parents.columns, *own.columns)
+
+
+def full_join(parents: DataFrame, children: DataFrame, key: str, child_key: str) -> DataFrame:
+    """Add the childless parents to :func:`with_parents`.
+
+    Spark's own full outer join can be neither broadcast nor split at a hot key.
     """
-    matched = children.join(parents, F.col(child_key) == F.col(parent_key), "left")
-    used = children.select(F.col(child_key).alias(parent_key))
-    childless = without_match(parents, used, parent_key)
-    both = matched.unionByName(childless, allowMissingColumns=True)
-    return both.select(*parents.columns, *children.columns)
+    matched = with_parents(parents, children, key, child_key)
+    return matched.unionByName(without_match(parents, children, key), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -76,14 +119,13 @@ class AuditedLookup:
     unmatched: int
 
 
-def audited_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> AuditedLookup:
-    """Add the columns of ``lookup`` to every row, and fail if that changes the row count."""
+def audited_lookup(rows: DataFrame, table: DataFrame, key: str) -> AuditedLookup:
+    """Add the columns of ``table`` to every row, and fail if that changes the row count."""
     before = rows.count()
-    joined = rows.join(lookup.withColumn("_found", F.lit(True)), key, "left")
+    joined = lookup(rows, table.withColumn("_found", F.lit(True)), key)
     after, found = joined.selectExpr("count(*)", "count(_found)").first()
     check(after == before, f"The lookup on {key} turned {before} rows into {after}")
-    result = joined.select(*rows.columns, *lookup.drop(key).columns)
-    return AuditedLookup(result, before, after, after - found)
+    return AuditedLookup(joined.drop("_found"), before, after, after - found)
 
 
 def fan_out(
@@ -101,11 +143,36 @@ def fan_out(
     if blocks <= 1:
         listed = rows.withColumn("_values", values.agg(as_list).scalar())
     else:
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows.sparkSession)
         block = (F.pmod(F.xxhash64(column), blocks) + 1).alias("_block")
         lists = expand(values.groupBy(block).agg(as_list), F.lit(salts), "_salt")
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts) + 1)
         listed = expand(salted, F.lit(blocks), "_block").join(
-            lists.hint("shuffle_hash"), ["_block", "_salt"]
+            lists.hint("merge"), ["_block", "_salt"]
         )
     return listed.select(*rows.columns, F.explode("_values").alias(column))
+
+
+def _join_around_hot_keys(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    if fits_broadcast(table):
+        return join(rows, F.broadcast(table))
+    is_hot = _hot_key_test(rows, keys)
+    in_place = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
+    return in_place.union(join(rows.where(~is_hot), table.where(~is_hot)))
+
+
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Sketch the key columns of ``rows``, and give a condition that holds for their hot keys.
+
+    It only decides which way a key is handled, so results are exact whatever the sketch reports.
+    """
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quote_name(k)} AS {types[k]})' for k in keys)})"
+    hot = heavy_hitters(rows, F.expr(key_hash), HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
+    listed = ", ".join(f"{found.item}L" for found in hot)
+    return F.expr(f"{key_hash} IN ({listed})" if hot else "false")

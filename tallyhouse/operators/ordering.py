@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.ranges import Ranges, SortKey
 
 
@@ -138,7 +138,7 @@ def _add_earlier_ranges(
     ]
     # At most two groups per range touch a cut, which bounds the broadcast.
     carried = F.broadcast(cut_groups.groupBy("_range", *by).agg(*before))
-    return attach(result, carried, ["_range", *by]).withColumns(
+    return join_groups(result, carried, ["_range", *by]).withColumns(
         {name: _add(name, f"_before_{name}").cast(result.schema[name].dataType) for name in addends}
     )
 

@@ -1,15 +1,18 @@
 """Exact quantiles at any scale, and sketched ones for when a small rank error will do."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.counting import merge_group
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import accumulate
 from tallyhouse.workspace import materialize
 
+RANK_ERROR = 0.0003
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # Spark's own percentile holds all distinct values of a group in the memory of one task.
@@ -91,9 +94,8 @@ class Frequencies:
         known = self.table.where("value IS NOT NULL")
         if self.size > in_memory:
             return _ranked_quantiles(known, self.by, probabilities)
-        points = ", ".join(f"{p!r}d" for p in probabilities.values())
         found = known.groupBy(*self.by).agg(
-            F.expr(f"percentile(value, array({points}), frequency) AS _found")
+            F.expr(f"percentile(value, {_as_array(probabilities)}, frequency) AS _found")
         )
         return _spread_list(found, probabilities)
 
@@ -104,17 +106,32 @@ def approximate_quantiles(
     value: str,
     probabilities: Mapping[str, float],
     *,
-    rank_error: float = 0.0001,
+    rank_error: float = RANK_ERROR,
 ) -> DataFrame:
     """Estimate quantiles for each group that has values, from mergeable sketches of fixed size.
 
-    Each estimate is an observed value whose rank is off by at most ``rank_error`` of the group.
+    Each estimate is an observed value. Its rank is off by more than ``rank_error`` of the group in
+    about one case out of a hundred, and practically never by three times as much.
     """
-    sketch = F.percentile_approx(value, list(probabilities.values()), round(1 / rank_error))
-    found = rows.dropna(subset=[value]).groupBy(*by).agg(sketch.alias("_found"))
+    # The rank error of a KLL sketch of size k, as published with Apache DataSketches.
+    size = math.ceil((2.296 / rank_error) ** (1 / 0.9723))
+    sketches = (
+        rows.dropna(subset=[value])
+        .select(*by, F.col(value).cast("double").alias("_value"), merge_group())
+        .groupBy(*by, "_merge_group")
+        .agg(F.expr(f"kll_sketch_agg_double(_value, {size}) AS sketch"))
+    )
+    merged = f"kll_merge_agg_double(sketch, {size})"
+    found = sketches.groupBy(*by).agg(
+        F.expr(f"kll_sketch_get_quantile_double({merged}, {_as_array(probabilities)}) AS _found")
+    )
     return _spread_list(found, probabilities)
 
 
+def _as_array(probabilities: Mapping[str, float]) -> str:
+    return f"array({', '.join(f'{p!r}d' for p in probabilities.values())})"
+
+
 def _spread_list(found: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     columns = {name: F.expr(f"_found[{i}]") for i, name in enumerate(probabilities)}
     return found.withColumns(columns).drop("_found")
@@ -139,7 +156,7 @@ def _ranked_quantiles(
         .where(holds_a_position)
     )
     # Values may all crowd into one bin, so even these are ranked by as many tasks as they need.
-    near = materialize(attach(binned, materialize(wanted_bins), [*by, "_bin"], "inner"))
+    near = materialize(attach(binned, wanted_bins, [*by, "_bin"], "inner"))
     ranked = accumulate(near, ["value"], {"_upto": "frequency"}, by=[*by, "_bin"])
 
     def interpolated(at: str) -> str:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -38,7 +40,7 @@ def repeat(rows: DataFrame, copies: str, *, chunk: int = COPIES_PER_CHUNK) -> Da
     A row's copies are made in chunks that go to different tasks, so the count may be huge.
     """
     chunks = expand(rows, F.ceil(F.col(copies) / chunk), "_chunk")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     size = F.least(F.col(copies) - (F.col("_chunk") - 1) * chunk, F.lit(chunk))
     repeated = expand(chunks.repartition(tasks, *chunks.columns), size, "_copy")
     return repeated.drop(copies, "_chunk", "_copy")

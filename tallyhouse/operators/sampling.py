@@ -1,20 +1,22 @@
 """Repeatable splits into training and test rows."""
 
 import math
+from collections import defaultdict
 from fractions import Fraction
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import check
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.workspace import materialize
 
 TEST_SHARE = Fraction(1, 5)
+MAX_CLASSES = 200
 
-# The hash space is cut into bins of about this many rows, and only one bin per class is sorted.
-_ROWS_PER_BIN = 1_000
-_MAX_BIN_BITS = 20
+_BIN_BITS = 9
 
 
 def stratified_split(
@@ -27,44 +29,56 @@ def stratified_split(
     """Add ``subset``, 'train' or 'test', with exact sizes and equal class shares in both.
 
     The test set is ``test_share`` of the rows, rounded up, and each class is within one row of
-    its fair part. A class's test rows are those with the lowest seeded hash of their unique
-    ``key``. A histogram of the hashes shows where to cut, so the rows themselves are never
-    shuffled, and the split does not depend on their order or partitioning.
+    its fair part. A class's test rows are those with the lowest lot, a seeded hash of their unique
+    ``key``. A histogram of the lots shows where to cut, so only the one bin in 512 that holds the
+    cut is sorted. The split is then a plain test on each row, whatever its order or partition.
     """
-    total = rows.count()
-    test_total = math.ceil(total * test_share)
-    bin_bits = min(max((total // _ROWS_PER_BIN).bit_length(), 1), _MAX_BIN_BITS)
-    drawn = rows.withColumn("_lot", F.struct(Draws(key, seed).bits("split").alias("bits"), key))
-    binned = drawn.select(label, "_lot", F.expr(f"shiftright(_lot.bits, {64 - bin_bits}) AS _bin"))
-
-    in_bin = Window.partitionBy(label).orderBy("_lot")
-    last_test_lots = (
-        attach(binned, _cut_bins(binned, label, total, test_total), [label, "_bin"], "inner")
-        .withColumn("_position", F.row_number().over(in_bin))
-        .where("_position = _needed")
-        .select(label, F.expr("_lot AS _last"))
+    lot = Draws(key, seed).bits("split")
+    binned = rows.select(
+        label, key, lot.alias("_lot"), F.shiftright(lot, 64 - _BIN_BITS).alias("_bin")
     )
-    subset = F.expr("if(_lot <= _last, 'test', 'train') AS subset")
-    return attach(drawn, materialize(last_test_lots), [label]).select(*rows.columns, subset)
+    cuts = _cut_bins(_histograms(binned, label), test_share)
+    cut_bin = _per_class(label, {value: F.lit(number) for value, (number, _) in cuts.items()})
+    needed = _per_class(label, {value: F.lit(count) for value, (_, count) in cuts.items()})
 
+    near_cut = materialize(binned.where(F.col("_bin") == cut_bin))
+    ranked = number_rows(near_cut, ["_lot", key], "_place", by=[label])
+    is_test = {
+        value: (lot < last_lot) | ((lot == last_lot) & (F.col(key) <= last_key))
+        for value, last_key, last_lot, *_ in ranked.where(F.col("_place") == needed).collect()
+    }
+    chosen = _per_class(label, is_test).eqNullSafe(True)
+    return rows.withColumn("subset", F.when(chosen, "test").otherwise("train"))
 
-def _cut_bins(binned: DataFrame, label: str, total: int, test_total: int) -> DataFrame:
-    """Find for each class the bin in which its quota runs out, and the rows ``_needed`` from it."""
-    in_class = Window.partitionBy(label)
-    histogram = binned.groupBy(label, "_bin").agg(F.expr("count(*) AS _rows"))
-    size = F.sum("_rows")
-    # Rounding the running share down hands out quotas that add up to the test total exactly.
-    share = f"cast({{}} AS decimal(19,0)) * {test_total} div {max(total, 1)}"
-    quota = f"{share.format('_classes_upto')} - {share.format('_classes_upto - _class_rows')}"
-    cut_bins = (
-        histogram.withColumns(
-            {
-                "_classes_upto": size.over(Window.orderBy(label)),
-                "_class_rows": size.over(in_class),
-                "_bins_upto": size.over(in_class.orderBy("_bin")),
-            }
-        )
-        .withColumn("_needed", F.expr(f"{quota} - (_bins_upto - _rows)"))
-        .where("_needed BETWEEN 1 AND _rows")
-    )
-    return materialize(cut_bins.select(label, "_bin", "_needed"))
+
+def _histograms(binned: DataFrame, label: str) -> dict[Any, dict[int, int]]:
+    limit = MAX_CLASSES << _BIN_BITS
+    histograms: dict[Any, dict[int, int]] = defaultdict(dict)
+    for value, number, size in binned.groupBy(label, "_bin").count().limit(limit + 1).collect():
+        histograms[value][number] = size
+    check(len(histograms) <= MAX_CLASSES, f"{label} has more than {MAX_CLASSES} classes")
+    return histograms
+
+
+def _cut_bins(
+    histograms: dict[Any, dict[int, int]], test_share: Fraction
+) -> dict[Any, tuple[int, int]]:
+    """Give for each class the bin in which its quota runs out, and the rows needed from it."""
+    total = sum(sum(bins.values()) for bins in histograms.values())
+    test_total = math.ceil(total * test_share)
+    cuts, rows_before = {}, 0
+    for value in sorted(histograms, key=repr):
+        # Rounding the running share down gives quotas that add up to the test total exactly.
+        rows_upto = rows_before + sum(histograms[value].values())
+        quota = rows_upto * test_total // total - rows_before * test_total // total
+        rows_before = rows_upto
+        for number, size in sorted(histograms[value].items()):
+            if 0 < quota <= size:
+                cuts[value] = (number, quota)
+            quota -= size
+    return cuts
+
+
+def _per_class(label: str, values: dict[Any, Column]) -> Column:
+    cases = (F.when(F.col(label).eqNullSafe(value), result) for value, result in values.items())
+    return F.coalesce(*cases, F.lit(None))

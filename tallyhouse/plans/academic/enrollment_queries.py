@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out, full_join
+from tallyhouse.operators.joins import fan_out, full_join, lookup, with_parents, without_match
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranges import nulls_last
 from tallyhouse.plans.academic.owners import assign_owners
@@ -15,29 +15,30 @@ from tallyhouse.workspace import materialize
 def student_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the course and grade of every enrollment that belongs to a known student."""
     students, enrollments = _both_sides(spark, data_dir)
-    matched = students.join(enrollments, F.expr("student_id = enroll_student_id"))
-    return matched.drop("enroll_student_id")
+    matched = lookup(enrollments, students, "student_id", "inner")
+    return matched.select("student_id", "name", "course_id", "grade")
 
 
 def students_with_any_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every student's courses and grades, with one empty line for a student who has none."""
-    # A left join from the students could not be split where one of them has very many rows.
-    everything = full_join(*_both_sides(spark, data_dir), "student_id", "enroll_student_id")
-    return everything.where("student_id IS NOT NULL").drop("enroll_student_id")
+    without_any = without_match(*_both_sides(spark, data_dir), "student_id")
+    return student_courses(spark, data_dir).unionByName(without_any, allowMissingColumns=True)
 
 
 def enrollments_with_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the student to every enrollment, keeping orphan enrollments visible."""
-    students, enrollments = _both_sides(spark, data_dir)
-    return students.join(enrollments, F.expr("student_id = enroll_student_id"), "right")
+    return with_parents(*_both_sides(spark, data_dir), "student_id", "enroll_student_id")
 
 
 def student_enrollment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """List students and enrollments side by side in id order, with the unmatched of both."""
-    everything = full_join(*_both_sides(spark, data_dir), "student_id", "enroll_student_id")
+    students, enrollments = _both_sides(spark, data_dir)
+    # A row's position in its file is the same in a retried task. As the last sort key, it lets
+    # the sort cut through the rows of a single id, even if they are all alike.
+    placed = enrollments.withColumn("position", F.monotonically_increasing_id())
+    everything = full_join(students, placed, "student_id", "enroll_student_id")
     either_id = F.coalesce("student_id", "enroll_student_id").asc_nulls_last()
-    # The further keys let the sort cut through the rows of a single id.
-    return everything.orderBy(either_id, "course_id", "grade")
+    return everything.orderBy(either_id, "position").drop("position")
 
 
 def academic_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +49,16 @@ def academic_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
     professors = staff.selectExpr("emp_id AS professor_id", "name AS professor_name")
     # Stored, the taught courses have a known size and can be broadcast however large the staff is.
     taught = materialize(courses.join(professors, "professor_id"))
-    return (
-        _resolved(enrollments, students, taught)
-        .join(majors.selectExpr("major_id", "name AS major_name"), "major_id", "left")
-        .selectExpr(
-            "student_id",
-            "course_id",
-            "student_no",
-            "student_name",
-            "coalesce(major_name, 'unassigned') AS major_name",
-            "course_title",
-            "professor_name",
-            "coalesce(string(score), 'not entered') AS score_text",
-        )
+    major_names = majors.selectExpr("major_id", "name AS major_name")
+    return lookup(_resolved(enrollments, students, taught), major_names, "major_id").selectExpr(
+        "student_id",
+        "course_id",
+        "student_no",
+        "student_name",
+        "coalesce(major_name, 'unassigned') AS major_name",
+        "course_title",
+        "professor_name",
+        "coalesce(string(score), 'not entered') AS score_text",
     )
 
 
@@ -78,9 +76,9 @@ def academic_grade_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct known students per course, with a row for those who are not enrolled."""
     students, enrollments = _both_sides(spark, data_dir)
-    pairs = enrollments.select("enroll_student_id", "course_id").distinct()
+    pairs = enrollments.select("student_id", "course_id").distinct()
     counts = (
-        students.join(pairs, F.expr("student_id = enroll_student_id"), "left")
+        students.join(pairs, "student_id", "left")
         .groupBy("course_id")
         .agg(F.expr("count(*) AS student_count"))
     )
@@ -118,15 +116,11 @@ def course_owner_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     students, enrollments = load_tables(spark, data_dir, "students", "enrollments")
-    return (
-        students.select("student_id", "name"),
-        enrollments.selectExpr("student_id AS enroll_student_id", "course_id", "grade"),
-    )
+    return students.select("student_id", "name"), enrollments.drop("enrolled_at", "score")
 
 
 def _resolved(enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    """Join the small course table first, so that only the students need a shuffle."""
-    with_course = enrollments.drop("grade").join(
-        courses.withColumnRenamed("title", "course_title"), "course_id"
-    )
-    return with_course.join(students.withColumnRenamed("name", "student_name"), "student_id")
+    """Add the student and the course to the enrollments that have both."""
+    who = students.selectExpr("student_id", "student_no", "name AS student_name", "major_id")
+    what = courses.withColumnRenamed("title", "course_title")
+    return lookup(lookup(enrollments, who, "student_id", "inner"), what, "course_id", "inner")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import round_ratio
-from tallyhouse.operators.joins import attach, with_group_values
+from tallyhouse.operators.joins import join_groups, lookup, with_group_values
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.rows import repeat
 from tallyhouse.plans.academic.student_queries import in_major, with_major_code
@@ -16,6 +16,8 @@ from tallyhouse.sources.tables import load_table, load_tables
 # The points that a letter grade is worth. Any other letter has none.
 GRADE_POINTS = {"A": 4, "B": 3, "C": 2, "D": 1}
 
+_LISTED = ("student_id", "name", "major_id", "gpa")
+
 
 def students_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the students whose grade average is above the mean of all students."""
@@ -70,16 +72,14 @@ def top_students_per_major(spark: SparkSession, data_dir: str, *, k: int = 3) ->
 
     Everyone who outranks a top student is a top student too, so the ranks need only those rows.
     """
-    students = load_table(spark, data_dir, "students").select(
-        "student_id", "name", "major_id", "gpa"
-    )
+    students = load_table(spark, data_dir, "students").select(*_LISTED)
     by_gpa = Window.partitionBy("major_id").orderBy(F.desc_nulls_last("gpa"))
     best = top_per_group(students, ["major_id"], [F.desc_nulls_last("gpa"), "student_id"], k)
     ranked = best.withColumns(
         {"gpa_rank": F.rank().over(by_gpa), "gpa_dense_rank": F.dense_rank().over(by_gpa)}
     )
     sizes = students.groupBy("major_id").agg(F.expr("count(*) AS total_in_major"))
-    return attach(ranked, sizes, ["major_id"])
+    return join_groups(ranked, sizes, ["major_id"])
 
 
 def grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     student = Window.partitionBy("student_id")
     in_order = student.orderBy(F.asc_nulls_last("course_code"), F.asc_nulls_last("grade"))
     steps = (
-        enrollments.join(courses.selectExpr("course_id", "code AS course_code"), "course_id", "left")
+        lookup(enrollments, courses.selectExpr("course_id", "code AS course_code"), "course_id")
         .groupBy("student_id", "course_code", "grade")
         .agg(F.expr("count(*) - 1 AS repeats"))
         .withColumn("points", F.try_element_at(points, "grade"))
@@ -116,13 +116,10 @@ def grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _against_mean(students: DataFrame, by: list[str]) -> DataFrame:
     """Add the group's ``total`` and ``graded``; ``excess / graded`` is the gap to its mean."""
-    hundredths = students.withColumn("hundredths", F.expr("bigint(gpa * 100)"))
-    summed = with_group_values(
-        hundredths, by, total="sum(hundredths)", graded="nullif(count(hundredths), 0)"
-    )
+    hundredths = students.selectExpr(*_LISTED, "bigint(gpa * 100) AS hundredths")
+    summed = with_group_values(hundredths, by, total="sum(hundredths)", graded="count(hundredths)")
     return summed.withColumn("excess", F.expr("hundredths * graded - total"))
 
 
 def _above_mean(students: DataFrame, by: list[str]) -> DataFrame:
-    above = _against_mean(students, by).where("excess > 0")
-    return above.select("student_id", "name", "major_id", "gpa")
+    return _against_mean(students, by).where("excess > 0").select(*_LISTED)

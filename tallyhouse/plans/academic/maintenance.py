@@ -73,7 +73,7 @@ def move_intake(
 
 def create_register(namespace: Namespace, students: DataFrame) -> DataFrame:
     """Start the student register from students who keep their ids and creation times."""
-    rows = students.selectExpr("student_id AS id", "student_id AS source_id", "* EXCEPT (student_id)")
+    rows = students.withColumnRenamed("student_id", "id").withColumn("source_id", F.col("id"))
     return namespace.replace_table(REGISTER_TABLE, _REGISTER_COLUMNS, rows)
 
 
@@ -87,7 +87,8 @@ def register_students(
     """
     order = [nulls_last("student_no"), "source_id"]
     keyed = with_identity(applicants, namespace.table(REGISTER_TABLE), "id", order)
-    defaults = {"created_at": F.lit(run_time or datetime.now(timezone.utc)), "appended": F.lit(True)}
+    now = run_time or datetime.now(timezone.utc)
+    defaults = {"created_at": F.lit(now), "appended": F.lit(True)}
     namespace.insert(REGISTER_TABLE, with_defaults(keyed, defaults))
     return namespace.table(REGISTER_TABLE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_date
-from tallyhouse.operators.joins import with_match, without_match
+from tallyhouse.operators.joins import lookup, with_match, without_match
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranges import descending, nulls_last
 from tallyhouse.sources.tables import load_tables
@@ -83,7 +83,7 @@ def directory(students: DataFrame, majors: DataFrame, as_of: date | None = None)
     """Give major, phone, year label and time since joining, counted to ``as_of`` or today (UTC)."""
     today = F.lit(as_of) if as_of else utc_date(F.current_timestamp())
     return (
-        students.join(majors.selectExpr("major_id", "name AS major_name"), "major_id", "left")
+        lookup(students, majors.selectExpr("major_id", "name AS major_name"), "major_id")
         .withColumns({"joined": utc_date(F.col("created_at")), "today": today})
         .selectExpr(
             "student_id",
@@ -102,14 +102,14 @@ def directory(students: DataFrame, majors: DataFrame, as_of: date | None = None)
 
 def in_major(students: DataFrame, majors: DataFrame, code: str) -> DataFrame:
     """Keep the students of any major with this code."""
-    return students.join(majors.where(F.col("code") == code), "major_id", "left_semi")
+    return lookup(students, majors.where(F.col("code") == code), "major_id", "left_semi")
 
 
 def in_course(enrollments: DataFrame, courses: DataFrame, code: str) -> DataFrame:
     """Keep the enrollments in any course with this code."""
-    return enrollments.join(courses.where(F.col("code") == code), "course_id", "left_semi")
+    return lookup(enrollments, courses.where(F.col("code") == code), "course_id", "left_semi")
 
 
 def with_major_code(students: DataFrame, majors: DataFrame) -> DataFrame:
     """Add ``major_code``, which is null if the student's major is null or unknown."""
-    return students.join(majors.selectExpr("major_id", "code AS major_code"), "major_id", "left")
+    return lookup(students, majors.selectExpr("major_id", "code AS major_code"), "major_id")

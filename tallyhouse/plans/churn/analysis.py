@@ -60,7 +60,8 @@ def contract_crosstab(customers: DataFrame) -> DataFrame:
 
 def charges_test(customers: DataFrame) -> DataFrame:
     """Test whether churned and retained customers differ in their mean monthly charges."""
-    tested = welch_t_test(labelled(customers), finite(F.col("monthly_charges")), F.expr("churn = 1"))
+    charges = finite(F.col("monthly_charges"))
+    tested = welch_t_test(labelled(customers), charges, F.expr("churn = 1"))
     return tested.withColumnsRenamed(
         {
             "first_size": "churned",

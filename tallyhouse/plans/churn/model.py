@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import check
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.operators.features import FeaturePreparation
+from tallyhouse.operators.rows import spread
 from tallyhouse.operators.sampling import stratified_split
 from tallyhouse.plans.churn.analysis import CATEGORICAL_INPUTS, NUMERIC_INPUTS, labelled
 from tallyhouse.workspace import cached
@@ -28,7 +29,7 @@ class ForestSettings:
     """The shape of the forest. Limiting the depth bounds the model's size whatever the data's."""
 
     trees: int = 200
-    max_depth: int = 6
+    max_depth: int = 5
     min_rows_per_leaf: int = 20
     seed: int = DEFAULT_SEED
 
@@ -73,8 +74,10 @@ def train(split_rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
 def score(customers: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``probability`` of churn and the ``predicted`` label to raw customer rows."""
     probability = vector_to_array(F.col("class_probabilities"))[1].alias("probability")
-    scored = model.transform(customers).select(*customers.columns, probability)
-    return scored.selectExpr("*", "int(probability > 0.5) AS predicted")
+    scored = model.transform(spread(customers, "customer_id"))
+    return scored.select(*customers.columns, probability).selectExpr(
+        "*", "int(probability > 0.5) AS predicted"
+    )
 
 
 def _drop_training_summary(forest: RandomForestClassificationModel, spark: SparkSession) -> None:

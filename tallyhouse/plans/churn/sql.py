@@ -65,9 +65,9 @@ CHURN_ROC_AUC = " UNION ALL ".join(
            (sum(mean_rank) FILTER (churn = 1) - positives * (positives + 1) / 2)
                / nullif(positives * negatives, 0) AS auc
     FROM (
-        SELECT churn,
-               (rank() OVER (ORDER BY {column}) + count(*) OVER (ORDER BY {column})) / 2 AS mean_rank
+        SELECT churn, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank
         FROM {_LABELLED} WHERE isfinite({column}::DOUBLE)
+        WINDOW rising AS (ORDER BY {column})
     )
     """
     for column in _NUMERIC_INPUTS

@@ -25,15 +25,6 @@ def summarize(events: DataFrame) -> DataFrame:
     return ranked.selectExpr("place", "* EXCEPT (place)")
 
 
-def summarize_distinct(events: DataFrame) -> DataFrame:
-    """Summarize a table or a stream so that an event delivered several times counts once.
-
-    Only events with a positive amount are remembered, which keeps a stream's state small.
-    """
-    once = events.where(POSITIVE_AMOUNT).select("event_id", "event_type", "amount")
-    return _amounts(once.dropDuplicates(["event_id"]), "event_type")
-
-
 def reconcile_with_ledger(events: DataFrame) -> DataFrame:
     """List the users and event types on which the quick summary and a strict ledger disagree.
 

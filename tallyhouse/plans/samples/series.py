@@ -23,7 +23,8 @@ def enrollments(students: DataFrame) -> DataFrame:
     """Give odd student ids three enrollments and even ones two, but every tenth id none."""
     slots = F.expr("if(student_id % 10 = 0, 0, 2 + int(pmod(student_id, 2)))")
     # The patterns below repeat after 420 steps. Reducing the id first keeps the sum in range.
-    steps = expand(students, slots, "slot").withColumn("step", F.expr("pmod(student_id, 420) + slot"))
+    step = F.expr("pmod(student_id, 420) + slot")
+    steps = expand(students, slots, "slot").withColumn("step", step)
     return steps.selectExpr(
         "student_id",
         "slot",

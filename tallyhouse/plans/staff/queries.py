@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import hierarchy
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import load_table
 
 
@@ -11,7 +12,7 @@ def staff_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every employee with the name of their manager, null if there is none."""
     staff = load_table(spark, data_dir, "staff")
     managers = staff.selectExpr("emp_id AS manager_id", "name AS manager_name")
-    joined = staff.join(managers, "manager_id", "left")
+    joined = lookup(staff, managers, "manager_id")
     return joined.selectExpr("emp_id", "name AS employee_name", "manager_name")
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import WEEKDAY_NAMES, is_weekend, weekday_name
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import with_group_values
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.pivots import sum_into_columns
 from tallyhouse.operators.ranges import SortKey, descending
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.significance import chi_square_uniform, welch_t_test
+from tallyhouse.plans.viewing.parsing import has_episode_marker, show_key
 from tallyhouse.workspace import materialize
 
 TOP_TITLES = 10
@@ -43,19 +44,13 @@ def show_counts(views: DataFrame) -> DataFrame:
     return counts.selectExpr("viewer_id", "show_key", _CATEGORY, "views")
 
 
-def classify(views: DataFrame) -> DataFrame:
-    """Add the ``category`` of :func:`show_counts` to every row.
-
-    Most rows are settled by their title alone. Only the others are shuffled, to meet the list of
-    shows that are films.
-    """
-    films = show_counts(views).where("category = 'film'").drop("views")
-    settled = F.expr("show_key = '' OR marked")
-    looked_up = attach(views.where(~settled), films, ["viewer_id", "show_key"])
-    rows = views.where(settled).unionByName(looked_up, allowMissingColumns=True)
-    return rows.withColumn(
-        "category", F.expr("coalesce(category, if(show_key = '', 'unknown', 'series'))")
-    )
+def classify(history: DataFrame) -> DataFrame:
+    """Give every row of a raw history its ``show_key`` and the category of that show."""
+    keyed = history.fillna({"title": ""}).withColumn("show_key", show_key(F.col("title")))
+    counted = with_group_values(keyed, ["viewer_id", "show_key"], views="count(*)")
+    # Left until now, the costly search for a marker runs only on shows that occur once.
+    marked = counted.withColumn("marked", has_episode_marker(F.col("title")))
+    return marked.selectExpr(*keyed.columns, _CATEGORY)
 
 
 def top_titles(shows: DataFrame, k: int = TOP_TITLES) -> DataFrame:
@@ -127,9 +122,8 @@ def calendar_matrix(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     There are seven rows for each group that has a dated view, or seven in all without ``by``.
     """
-    cells = _dated_counts(
-        views, *by, F.expr("weekday(watched_on) AS weekday_no"), F.expr("month(watched_on) AS month")
-    )
+    weekday, month = F.weekday("watched_on"), F.month("watched_on")
+    cells = _dated_counts(views, *by, weekday.alias("weekday_no"), month.alias("month"))
     groups = cells.groupBy(*by).agg(F.expr("0 * sum(views) AS views"))
     every_weekday = groups.selectExpr("*", "explode(sequence(0, 6)) AS weekday_no")
     padded = cells.unionByName(every_weekday, allowMissingColumns=True)

@@ -20,8 +20,7 @@ def viewing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewing_classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the show from every viewed title and label the row as series, film or unknown."""
-    rows = analysis.classify(with_shows(_history(spark, data_dir).fillna({"title": ""})))
-    return rows.select("viewer_id", "title", "view_date", "show_key", "category")
+    return analysis.classify(_history(spark, data_dir))
 
 
 def viewing_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:

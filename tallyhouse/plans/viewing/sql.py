@@ -5,8 +5,8 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 _VIEWS = rf"""
 WITH parsed AS (
     SELECT viewer_id, coalesce(title, '') AS title, view_date,
-           regexp_replace(split_part(coalesce(title, ''), ': ', 1), '^{_SPACE}+|{_SPACE}+$', '', 'g')
-               AS show_key,
+           regexp_replace(split_part(coalesce(title, ''), ': ', 1),
+                          '^{_SPACE}+|{_SPACE}+$', '', 'g') AS show_key,
            CASE WHEN regexp_full_match(view_date, '\d\d?/\d\d?/\d\d')
                 THEN try_strptime(view_date, '%m/%d/%y')::DATE END AS watched_on
     FROM viewing_history

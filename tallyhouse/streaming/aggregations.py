@@ -6,28 +6,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.plans.events.analysis import summarize_distinct
 from tallyhouse.plans.viewing.analysis import binges
 from tallyhouse.plans.viewing.parsing import with_dates, with_shows
 from tallyhouse.plans.weblogs.analysis import hourly_error_rate, request_counts
 from tallyhouse.sources.tables import stream_table
+from tallyhouse.streaming import runner
 from tallyhouse.streaming.current_table import CurrentTable
+from tallyhouse.streaming.events import add_to_summary, first_deliveries
 
 
 @dataclass(frozen=True)
 class LiveAggregation:
-    """An aggregation of the input ``table``, whose result has one row per ``keys``."""
+    """An aggregation whose stored result follows the files of an input table.
+
+    Attributes:
+        table: The input table.
+        aggregate: Turns its stream into the rows that each batch changes.
+        keys: The result has one row for each value of these columns.
+        fold: If given, a second step from a batch's rows and the stored result, or None at first,
+            to the changed result rows.
+    """
 
     table: str
     aggregate: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    fold: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None
 
     def start(
         self, spark: SparkSession, data_dir: str, output_dir: str, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume following the table's files, with the result kept in ``output_dir``."""
+
+        def store_batch(rows: DataFrame, batch: int) -> None:
+            result = CurrentTable(rows.sparkSession, output_dir, self.keys)
+            if self.fold:
+                rows = self.fold(rows, result.read() if result.exists() else None)
+            result.apply(rows, batch)
+
         updates = self.aggregate(stream_table(spark, data_dir, self.table))
-        return CurrentTable(spark, output_dir, self.keys).follow(updates, interval)
+        return runner.start(updates, store_batch, output_dir, interval)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """Read the result as of the last finished batch."""
@@ -40,7 +57,7 @@ def _raw_binges(history: DataFrame) -> DataFrame:
 
 LOG_COUNTS = LiveAggregation("web_logs", request_counts, ("dimension", "label"))
 LOG_ERROR_RATE = LiveAggregation("web_logs", hourly_error_rate, ("hour_start",))
-EVENT_SUMMARY = LiveAggregation("shop_events", summarize_distinct, ("event_type",))
+EVENT_SUMMARY = LiveAggregation("shop_events", first_deliveries, ("event_type",), add_to_summary)
 VIEWING_BINGE = LiveAggregation(
     "viewing_history", _raw_binges, ("viewer_id", "show_key", "watched_on")
 )

@@ -5,10 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.folders import FolderSeries
-from tallyhouse.streaming import runner
 
 
 @dataclass(frozen=True)
@@ -25,9 +23,9 @@ class CurrentTable:
     keys: Sequence[str]
     changes_per_snapshot: int = 50
 
-    def follow(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume keeping the table current. See :func:`runner.start`."""
-        return runner.start(updates, self.apply, self.folder, interval)
+    def exists(self) -> bool:
+        """Tell whether any batch has been stored yet."""
+        return bool(self._snapshots.completed())
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         """Store the changed rows of a batch. A batch that is stored already stays as it is."""

@@ -46,7 +46,8 @@ class LiveIntake:
         """Read the three tables as of the last finished batch."""
         tables = _tables(spark, output_dir)
         finished = tables["files"].completed_numbers()
-        return Intake(**{name: table.read(finished).drop("batch") for name, table in tables.items()})
+        stored = {name: table.read(finished).drop("batch") for name, table in tables.items()}
+        return Intake(**stored)
 
 
 def _tables(spark: SparkSession, output_dir: str) -> dict[str, FolderSeries]:

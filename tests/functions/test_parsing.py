@@ -31,9 +31,10 @@ def test_numbers_are_decimal_text_only(check):
 
 
 def test_integers_are_whole_and_keep_every_digit(check):
-    good = {"12": 12, "12.0": 12, "1.2e1": 12, "-0.0": 0, "0e99": 0, str(-(2**63)): -(2**63)}
-    bad = ["12.5", "1e-30", "12." + "0" * 30 + "1", str(2**63), "1e19", "twelve", None]
-    check(numbers.parse_integer, "string", {**good, str(2**53 + 1): 2**53 + 1, **dict.fromkeys(bad)})
+    good = {"12": 12, "12.0": 12, "1.2e1": 12, "-0.0": 0, "0e99": 0}
+    bad = ["12.5", "1e-999999999", "12." + "0" * 30 + "1", str(2**63), "1e19", "twelve", None]
+    large = {str(number): number for number in (2**53 + 1, -(2**63))}
+    check(numbers.parse_integer, "string", {**good, **large, **dict.fromkeys(bad)})
 
 
 def test_money_rounds_the_written_number_half_away_from_zero(check):
@@ -80,8 +81,8 @@ def test_labels_lose_unicode_padding_and_case(check):
 
 
 def test_white_space_is_exactly_the_unicode_property(spark):
-    characters = spark.range(0xD800).selectExpr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') c")
-    spaces = characters.where(F.col("c").rlike(r"\p{IsWhite_Space}"))
+    character = "decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') AS c"
+    spaces = spark.range(0xD800).selectExpr(character).where(F.col("c").rlike(r"\p{IsWhite_Space}"))
     assert "".join(sorted(c for (c,) in spaces.collect())) == text.WHITE_SPACE
 
 

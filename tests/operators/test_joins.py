@@ -22,7 +22,8 @@ def test_group_values_treat_null_as_a_group(table):
 
 def test_lookup_counts_unmatched_rows(table):
     rows = table("key string", [("a",), ("a",), ("b",), ("c",), (None,)])
-    result = audited_lookup(rows, table("key string, owner string", [("a", "x"), ("b", None)]), "key")
+    owners = table("key string, owner string", [("a", "x"), ("b", None)])
+    result = audited_lookup(rows, owners, "key")
     assert (result.rows_before, result.rows_after, result.unmatched) == (5, 5, 2)
 
 

@@ -1,6 +1,5 @@
 """Range-split sequences must equal plain windows, however they are cut."""
 
-from fractions import Fraction
 from itertools import accumulate as running
 from random import Random
 
@@ -88,4 +87,4 @@ def test_first_crossing_with_negative_and_missing_values(table, values):
     totals = list(running(value for _, value in known))
     crossings = [(*row, t, totals[-1]) for row, t in zip(known, totals) if 2 * t > totals[-1]]
     rows = table("id int, value bigint", enumerate(values))
-    assert_same_rows(first_to_exceed(rows, ["id"], "value", Fraction(1, 2), ranges=6), crossings[:1])
+    assert_same_rows(first_to_exceed(rows, ["id"], "value", ranges=6), crossings[:1])

@@ -48,7 +48,7 @@ def test_moments_lose_no_digits_far_from_zero(table):
 
 
 def test_sketches_keep_their_rank_error(values, groups):
-    found = approximate_quantiles(values, ["name"], "value", {"q": 0.3}, rank_error=0.01)
+    found = approximate_quantiles(values, ["name"], "value", {"q": 0.3}, rank_error=0.003)
     for name, estimate in found.collect():
         listed = np.array(groups[name])
         assert np.sum(listed < estimate) <= 0.31 * len(listed)

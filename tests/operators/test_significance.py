@@ -47,13 +47,15 @@ def test_welch_test_per_group(table):
 )
 def test_independence_counts_empty_cells_and_corrects_small_tables(table, counts):
     pairs = [(a, b) for a, row in enumerate(counts) for b, n in enumerate(row) for _ in range(n)]
-    tested = chi_square_independence(table("x int, y int", [*pairs, (None, 0), (0, None)]), "x", "y")
+    rows = table("x int, y int", [*pairs, (None, 0), (0, None)])
+    tested = chi_square_independence(rows, "x", "y")
     assert_same_rows(tested, [plain_statistics.independence(pairs)])
 
 
 def test_uniformity_stays_exact_for_huge_counts(table):
     counts = table("n bigint", [(10**12 + 3,), (10**12 - 3,)])
-    assert chi_square_uniform(counts, "n", 2).first().chi2 == pytest.approx(18e-12, rel=1e-12, abs=0)
+    tested = chi_square_uniform(counts, "n", 2).first()
+    assert tested.chi2 == pytest.approx(18e-12, rel=1e-12, abs=0)
 
 
 def test_auc_over_many_distinct_scores(table):

@@ -81,8 +81,8 @@ def test_new_ids_start_at_one_and_go_on_without_gaps(spark, raw, table):
     columns = "source_id bigint, student_no string"
     with scratch_namespace(spark, "trial") as namespace:
         maintenance.create_register(namespace, raw["students"].limit(0))
-        for applicants in ([(7, "b"), (8, None), (9, "B"), (6, "b")], [(1, "a")]):
-            register = maintenance.register_students(namespace, table(columns, applicants), RUN_TIME)
+        for rows in ([(7, "b"), (8, None), (9, "B"), (6, "b")], [(1, "a")]):
+            register = maintenance.register_students(namespace, table(columns, rows), RUN_TIME)
     assert_same_rows(
         register.select("id", "source_id", "created_at", "appended"),
         [(new, old, RUN_TIME, True) for new, old in enumerate([9, 6, 7, 8, 1], start=1)],

@@ -1,21 +1,37 @@
 """Every query that has a SQL statement beside it must give the same rows as that statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from tallyhouse.registry import named_queries
-from tests.support.comparison import assert_matches_sql
+from tallyhouse.session import temporary_settings
+from tests.support.comparison import assert_matches_sql, sql_beside
+from tests.support.plans import NOTHING_IS_SMALL
+
+STATEMENTS = {
+    name: statement for name, query in named_queries().items() if (statement := sql_beside(query))
+}
 
 
-def _pairs():
-    for name, query in named_queries().items():
-        module = query.__module__.replace("queries", "sql")
-        if find_spec(module) and (statement := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(query, statement, id=name)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("query, statement", list(_pairs()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "academic_cascade_delete",
+        "academic_foreign_key_checks",
+        "academic_load",
+        "academic_transcript",
+        "churn_box_stats",
+        "org_team_sizes",
+        "sales_high_value_flags",
+        "student_enrollment_overview",
+        "students_above_major_average",
+        "viewing_classify_titles",
+    ],
+)
+def test_the_way_for_large_tables_gives_the_same_rows(spark, sample_dir, name):
+    with temporary_settings(spark, NOTHING_IS_SMALL):
+        assert_matches_sql(named_queries()[name](spark, sample_dir), sample_dir, STATEMENTS[name])

@@ -51,8 +51,9 @@ def test_errors_of_users(spark, data_dir):
 
 def test_kinds_of_values(spark, data_dir):
     objects = [record for *_, record in _records(data_dir) if isinstance(record, dict)]
-    kinds = Counter((key, KINDS[type(value)]) for record in objects for key, value in record.items())
-    assert_same_rows(queries.users_json_profile(spark, data_dir), [(*k, n) for k, n in kinds.items()])
+    kinds = Counter((key, KINDS[type(record[key])]) for record in objects for key in record)
+    expected = [(key, kind, count) for (key, kind), count in kinds.items()]
+    assert_same_rows(queries.users_json_profile(spark, data_dir), expected)
 
 
 def test_monthly_sales(spark, data_dir):

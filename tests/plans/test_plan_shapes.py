@@ -1,24 +1,22 @@
 """The properties of query plans that decide whether they hold up on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.registry import named_queries
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.tables import load_table, save_table
-from tests.support.plans import executed_plan, physical_plan
+from tests.support.comparison import rows_of
+from tests.support.plans import NOTHING_IS_SMALL, physical_plan
 
 QUERIES = named_queries()
 
-# No table counts as small, and a partition of a few kilobytes counts as skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-}
+# Without adaptive execution to fall back on, a query has to deal with a hot key by itself.
+UNAIDED = {**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false"}
+FLOOD_ROWS = 20_000
 
 
 @pytest.fixture(scope="module")
@@ -28,14 +26,14 @@ def skewed_dir(spark, sample_dir, tmp_path_factory):
     floods = {
         "students": None,
         "courses": None,
-        "enrollments": ["5L AS student_id", "id % 40 AS course_id", "string(hash(id)) AS grade"],
-        "staff": ["id + 10000 AS emp_id", "2L AS manager_id", "string(hash(id)) AS name"],
-        "viewing_history": ["1L AS viewer_id", "'Film' AS title", "string(hash(id)) AS view_date"],
+        "enrollments": ["5L AS student_id", "1L AS course_id"],
+        "staff": ["id + 10000 AS emp_id", "2L AS manager_id"],
+        "viewing_history": ["1L AS viewer_id", "'Film' AS title"],
     }
     for name, flood in floods.items():
         rows = load_table(spark, sample_dir, name)
         if flood:
-            extra = spark.range(20_000, numPartitions=8).selectExpr(*flood)
+            extra = spark.range(FLOOD_ROWS, numPartitions=8).selectExpr(*flood)
             rows = rows.unionByName(extra, allowMissingColumns=True)
         save_table(rows, folder, name)
     return folder
@@ -101,6 +99,8 @@ def test_each_document_is_parsed_once(spark, sample_dir):
         "viewing_classify_titles",
     ],
 )
-def test_a_hot_join_key_is_split(spark, skewed_dir, name):
-    with temporary_settings(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(QUERIES[name](spark, skewed_dir))
+def test_no_task_gets_most_rows_of_a_hot_key(spark, skewed_dir, name):
+    with temporary_settings(spark, UNAIDED):
+        tasks = Counter(rows_of(QUERIES[name](spark, skewed_dir).select(F.spark_partition_id())))
+    assert tasks.total() > FLOOD_ROWS
+    assert max(tasks.values()) < 0.6 * FLOOD_ROWS

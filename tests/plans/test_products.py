@@ -64,7 +64,7 @@ def test_retries_ask_only_for_the_dead_letter_until_it_is_empty(spark, tmp_path)
         (calls / f"{key}-{call}").touch(exist_ok=False)
         if call <= 3 * key:
             raise CallFailed("busy")
-        return f"record {key}"
+        return f"body {key}"
 
     collection = Collection(spark, str(tmp_path), lookup, NO_WAITS)
     collection.start(_ids(spark, 3))
@@ -73,7 +73,8 @@ def test_retries_ask_only_for_the_dead_letter_until_it_is_empty(spark, tmp_path)
     assert_same_rows(collection.dead_letter(), [(2, 6, "busy")])
     collection.retry()
 
-    assert_same_rows(collection.state(), [(k, k + 1, 3 * k + 1, None, f"record {k}") for k in range(3)])
+    collected = [(0, 1, 1, None, "body 0"), (1, 2, 4, None, "body 1"), (2, 3, 7, None, "body 2")]
+    assert_same_rows(collection.state(), collected)
     assert len(list(calls.iterdir())) == 1 + 4 + 7
     assert sorted(path.name for path in (tmp_path / "dead_letter").iterdir()) == ["run=1", "run=2"]
     with pytest.raises(CheckFailedError, match="started already"):

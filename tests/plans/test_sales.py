@@ -28,9 +28,9 @@ def test_estimated_limits_keep_their_rank_error(spark, data_dir):
     for category, prices in orders.dropna(subset="unit_price").groupby("category").unit_price:
         medians[category] = limits.pop(("median", category))
         _assert_near_rank(medians[category], prices, 0.5)
-    filled = [medians.get(c) if math.isnan(p) else p for c, p in orders[["category", "unit_price"]].values]
-    columns = {"quantity": orders.quantity.dropna(), "unit_price": [p for p in filled if p is not None]}
-    for subject, values in columns.items():
+    orders["unit_price"] = orders.unit_price.fillna(orders.category.map(medians))
+    for subject in ("quantity", "unit_price"):
+        values = orders[subject].dropna()
         if len(values):
             q1, q3, low, high = (limits.pop((s, subject)) for s in ("q1", "q3", "low", "high"))
             _assert_near_rank(q1, values, 0.25)

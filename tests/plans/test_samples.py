@@ -83,7 +83,8 @@ def test_defects_change_only_what_their_flags_say(spark, data_dir):
         elif row.blank_price:
             price = None
         size = min(max(row.p_size, 500), 2000) if row.huge_size else part["p_size"]
-        expected.append((row[0], None if row.blank_brand else part["p_brand"], size, price, *row[4:]))
+        brand = None if row.blank_brand else part["p_brand"]
+        expected.append((row.p_partkey, brand, size, price, *row[4:]))
     assert_same_rows(spoiled, expected)
 
     flags = spoiled.toPandas()

@@ -43,7 +43,9 @@ def test_summary_agrees_with_its_parts(spark, data_dir):
     for viewer, rows in _by_viewer(data_dir, sql.VIEWING_CLASSIFY_TITLES).items():
         kinds = Counter(category for *_, category in rows)
         shows = Counter(show for *_, show, _ in rows if show)
-        p_values = (weekends[viewer][-1], weekdays[viewer][0][-1]) if weekdays[viewer] else [None] * 2
+        p_values = (None, None)
+        if viewer in weekends:
+            p_values = (weekends[viewer][-1], weekdays[viewer][0][-1])
         expected.append(
             (
                 viewer,

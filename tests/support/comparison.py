@@ -1,8 +1,10 @@
 """Comparing results as multisets of rows, with a tolerance for floats."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from typing import Any
 
@@ -18,6 +20,14 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sql_beside(query: Callable) -> str | None:
+    """Find the statement of the same name in the SQL module next to a query's own."""
+    module = query.__module__.replace("queries", "sql")
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the tables of a data folder, and give the column names and rows."""
     with duckdb.connect() as connection:

@@ -2,13 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def physical_plan(frame: DataFrame) -> str:
-    """Give the plan as text. After an action on ``frame``, it shows what was chosen at run time."""
+    """Give the plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-def executed_plan(frame: DataFrame) -> str:
-    """Run the query and give only its final plan."""
-    frame.collect()
-    return physical_plan(frame).partition("== Initial Plan ==")[0]
