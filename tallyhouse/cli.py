@@ -24,6 +24,7 @@ from tallyhouse.plans.products.collection import Collection
 from tallyhouse.plans.products.etl import run_load
 from tallyhouse.plans.sales.cleaning import read_orders, run_cleaning
 from tallyhouse.plans.sales.report import TOP_CATEGORIES, ReportSettings, run_report
+from tallyhouse.plans.samples.campus import write_campus
 from tallyhouse.plans.samples.synthetic import write_samples
 from tallyhouse.plans.viewing.parsing import read_exports
 from tallyhouse.plans.viewing.report import publish_review
@@ -79,8 +80,9 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
-    """Write sample logs, events, orders, customers and user responses to a new data folder."""
+    """Write sample logs, events, sales, subscribers, users and a campus to a new data folder."""
     write_samples(spark, args.data_dir, args.rows, args.seed)
+    write_campus(spark, args.data_dir, args.rows)
 
 
 def _traffic_report(spark: SparkSession, args: Arguments) -> DataFrame:

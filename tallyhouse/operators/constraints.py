@@ -51,8 +51,8 @@ class TableRules:
         checks: Column to a SQL condition that may not be false. As in SQL, null passes.
         unique: Keys, each a tuple of columns. Rows with a null in a key never collide on it.
         foreign_keys: References to other tables or to this one.
-        keep_lowest: Of rows that collide, the one lowest in this column stays, nulls last. By
-            default it is ``row_id``.
+        keep_lowest: Of rows that collide, one that is lowest in this column stays, nulls last.
+            Without it the lowest ``row_id`` stays, which must then be unique and not null.
     """
 
     name: str
@@ -171,15 +171,16 @@ def _mark_duplicates(judged: DataFrame, rules: TableRules) -> DataFrame:
     """Fail all but the first of the passing rows that share a unique key.
 
     The first row of a key is found by aggregation, not by a window, so a key may repeat any
-    number of times. Equal rows are told apart by a serial number, which is frozen by storing it.
+    number of times.
     """
-    if not rules.unique:
-        return judged
-    order = rules.keep_lowest or rules.row_id
-    rank = F.struct(
-        F.isnull(order).alias("missing"), order, F.monotonically_increasing_id().alias("serial")
-    )
-    marked = ranked = materialize(judged.withColumn("_rank", rank))
+    if rules.keep_lowest is None:
+        ranked = judged.withColumn("_rank", F.col(rules.row_id))
+    else:
+        # Equal rows are told apart by a serial number, which is frozen by storing it.
+        serial = F.monotonically_increasing_id().alias("serial")
+        rank = F.struct(F.isnull(rules.keep_lowest).alias("missing"), rules.keep_lowest, serial)
+        ranked = materialize(judged.withColumn("_rank", rank))
+    marked = ranked
     for key in rules.unique:
         contested = (
             ranked.where("reason IS NULL")

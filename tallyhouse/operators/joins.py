@@ -75,9 +75,16 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: str) -
 
     if fits_broadcast(rows):
         return in_place(rows)
-    is_hot, group = _hot_key_test(rows, keys), Window.partitionBy(*keys)
+    hot, ordinary = split_hot_keys(rows, keys)
+    group = Window.partitionBy(*keys)
     windowed = {name: F.expr(sql).over(group) for name, sql in aggregates.items()}
-    return in_place(rows.where(is_hot)).union(rows.where(~is_hot).withColumns(windowed))
+    return in_place(hot).union(ordinary.withColumns(windowed))
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the rows of hot keys from all others, at the cost of a scan of the key columns."""
+    is_hot = _hot_key_test(rows, keys)
+    return rows.where(is_hot), rows.where(~is_hot)
 
 
 def with_match(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import round_ratio
-from tallyhouse.operators.joins import join_groups, lookup, with_group_values
+from tallyhouse.operators.joins import join_groups, lookup, split_hot_keys, with_group_values
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.rows import repeat
 from tallyhouse.plans.academic.student_queries import in_major, with_major_code
@@ -85,32 +85,37 @@ def top_students_per_major(spark: SparkSession, data_dir: str, *, k: int = 3) ->
 def grade_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each student's letter grades from course to course: change, direction and spread.
 
-    Equal rows are counted before the window and restored after it. However many enrollments a
-    student has, their window then holds at most one row per course code and letter.
+    For a student with very many rows, equal ones are counted before the window and restored after
+    it. That leaves the window at most one row per course code and letter.
     """
     enrollments, courses = load_tables(spark, data_dir, "enrollments", "courses")
-    points = F.map_from_arrays(F.lit(list(GRADE_POINTS)), F.lit(list(GRADE_POINTS.values())))
-    student = Window.partitionBy("student_id")
-    in_order = student.orderBy(F.asc_nulls_last("course_code"), F.asc_nulls_last("grade"))
-    steps = (
-        lookup(enrollments, courses.selectExpr("course_id", "code AS course_code"), "course_id")
-        .groupBy("student_id", "course_code", "grade")
-        .agg(F.expr("count(*) - 1 AS repeats"))
-        .withColumn("points", F.try_element_at(points, "grade"))
-        .withColumn("prev_points", F.lag("points").over(in_order))
-        .withColumn("points_range", F.max("points").over(student) - F.min("points").over(student))
+    graded = lookup(enrollments, courses.select("course_id", "code"), "course_id").selectExpr(
+        "student_id", "code AS course_code", "grade"
     )
-    repeats = repeat(steps.withColumn("prev_points", F.col("points")), "repeats")
-    return (
-        steps.drop("repeats")
-        .unionByName(repeats)
-        .selectExpr(
-            "* EXCEPT (points_range)",
-            "points - prev_points AS diff",
-            """CASE WHEN prev_points IS NULL THEN 'first' WHEN points > prev_points THEN 'up'
-                    WHEN points = prev_points THEN 'same' ELSE 'down' END AS trend""",
-            "points_range",
-        )
+    hot, ordinary = split_hot_keys(graded, ["student_id"])
+    firsts = _with_history(hot.groupBy(*hot.columns).agg(F.expr("count(*) - 1 AS repeats")))
+    repeats = repeat(firsts.withColumn("prev_points", F.col("points")), "repeats")
+    steps = _with_history(ordinary).union(firsts.drop("repeats")).union(repeats)
+    return steps.selectExpr(
+        "* EXCEPT (points_range)",
+        "points - prev_points AS diff",
+        """CASE WHEN prev_points IS NULL THEN 'first' WHEN points > prev_points THEN 'up'
+                WHEN points = prev_points THEN 'same' ELSE 'down' END AS trend""",
+        "points_range",
+    )
+
+
+def _with_history(graded: DataFrame) -> DataFrame:
+    """Add a grade's ``points``, those of the course before, and the student's spread of points."""
+    worth = F.map_from_arrays(F.lit(list(GRADE_POINTS)), F.lit(list(GRADE_POINTS.values())))
+    order = F.asc_nulls_last("course_code"), F.asc_nulls_last("grade")
+    student = Window.partitionBy("student_id").orderBy(*order)
+    whole = student.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return graded.withColumn("points", F.try_element_at(worth, "grade")).withColumns(
+        {
+            "prev_points": F.lag("points").over(student),
+            "points_range": F.max("points").over(whole) - F.min("points").over(whole),
+        }
     )
 
 

@@ -7,7 +7,11 @@ from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.metrics import roc_auc
 from tallyhouse.operators.pivots import sum_into_columns
 from tallyhouse.operators.profiling import box_statistics
-from tallyhouse.operators.significance import chi_square_independence, welch_t_test
+from tallyhouse.operators.significance import (
+    SIGNIFICANCE_LEVEL,
+    chi_square_independence,
+    welch_t_test,
+)
 from tallyhouse.sources.files import CsvLayout, read_csv
 from tallyhouse.sources.inline import inline_table
 from tallyhouse.sources.tables import SCHEMAS
@@ -78,6 +82,18 @@ def contract_test(customers: DataFrame) -> DataFrame:
     return tested.withColumnRenamed("total", "customers")
 
 
+def findings(charges: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Set the results of the two tests side by side, as they are printed in a report."""
+    tests = charges.selectExpr(
+        "'monthly_charges' AS factor", "'t' AS test", "t_stat AS statistic", "p_value"
+    ).union(contracts.selectExpr("'contract'", "'chi-square'", "chi2", "p_value"))
+    return tests.selectExpr(
+        "*",
+        "if(p_value IS NULL, NULL, format_string('%.2e', p_value)) AS p_text",
+        f"p_value < {SIGNIFICANCE_LEVEL} AS significant",
+    )
+
+
 def single_input_aucs(customers: DataFrame) -> DataFrame:
     """Measure how well each numeric input ranks churners by itself."""
     inputs = labelled(customers).unpivot("churn", list(NUMERIC_INPUTS), "score_column", "score")

@@ -53,6 +53,12 @@ def churn_contract_chi2(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.contract_test(_customers(spark, data_dir))
 
 
+def churn_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for the bill and for the contract whether it is significantly associated with churn."""
+    customers = _customers(spark, data_dir)
+    return analysis.findings(analysis.charges_test(customers), analysis.contract_test(customers))
+
+
 def churn_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact area under the ROC curve of each numeric input as a churn predictor."""
     return analysis.single_input_aucs(_customers(spark, data_dir))

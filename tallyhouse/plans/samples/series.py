@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.rows import expand
 from tallyhouse.sources.inline import numbered_rows
 
+CUSTOMERS = 500
+
 ORDER_COLUMNS = "order_id bigint, customer_id bigint, amount decimal(10,2)"
 ENROLLMENT_COLUMNS = "student_id bigint, slot int, course string, grade string"
 
 
 def orders(spark: SparkSession, size: int) -> DataFrame:
-    """Make orders 1 to ``size``, spread evenly over 500 customers."""
+    """Make orders 1 to ``size``, spread evenly over the customers."""
     return numbered_rows(spark, "order_id", size, first=1).selectExpr(
         "order_id",
-        "order_id % 500 + 1 AS customer_id",
+        f"order_id % {CUSTOMERS} + 1 AS customer_id",
         "cast(5 + 13 * order_id % 5000 + order_id % 100 * 0.01 AS decimal(10,2)) AS amount",
     )
 

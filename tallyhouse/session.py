@@ -66,13 +66,6 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> lis
 
     They keep the caller's job group and scheduler pool. The results come in the order given.
     """
-
-    def run(step: Callable[[], Any]) -> Any:
-        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(
-            spark._jsparkSession
-        )
-        return step()
-
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -5,6 +5,7 @@ files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
@@ -77,9 +78,10 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def save_table(rows: DataFrame, data_dir: str, name: str, file_format: str = "parquet") -> None:
-    """Add a new table to a data folder, with the columns and types that are declared for it."""
+    """Add a new table to a data folder, in its declared types. Absent columns become null."""
     declared = StructType.fromDDL(SCHEMAS[name])
-    typed = rows.select(*(rows[column.name].cast(column.dataType) for column in declared))
+    filled = rows.withColumns({c: F.lit(None) for c in declared.names if c not in rows.columns})
+    typed = filled.select(*(F.col(column.name).cast(column.dataType) for column in declared))
     store(typed, f"{data_dir}/{name}.{file_format}", file_format)
 
 

@@ -38,6 +38,16 @@ def test_contract_test(spark, data_dir):
     assert_same_rows(queries.churn_contract_chi2(spark, data_dir), [_contract_test(data_dir)])
 
 
+def test_findings_print_tiny_p_values(spark, sample_dir):
+    assert_same_rows(
+        queries.churn_findings(spark, sample_dir).select("factor", "p_text", "significant"),
+        [
+            ("monthly_charges", f"{_charges_test(sample_dir)[-1]:.2e}", True),
+            ("contract", f"{_contract_test(sample_dir)[-1]:.2e}", True),
+        ],
+    )
+
+
 def test_shape(spark, odd_dir):
     columns = load_table(spark, odd_dir, "churn_customers").dtypes
     expected = [(i, *column, len(CHURN_CUSTOMERS)) for i, column in enumerate(columns, start=1)]
