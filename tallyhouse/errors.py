@@ -10,7 +10,7 @@ class MissingInputError(TallyhouseError, FileNotFoundError):
 
 
 class ConfigurationError(TallyhouseError):
-    """The Spark session lacks a setting that a job needs."""
+    """A setting that a job needs is absent or malformed."""
 
 
 class CheckFailedError(TallyhouseError):

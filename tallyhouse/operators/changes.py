@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.ranges import SortKey
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.sizing import fits_broadcast
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -48,8 +49,19 @@ def upsert(
     """Insert new keys and replace the rows of known ones whole, even by nulls.
 
     Both tables have one row per key and no null in a key. The columns in ``keep`` are set on
-    insert only.
+    insert only. If the changes are few enough to broadcast, only the rows they touch are shuffled.
     """
+    if not fits_broadcast(changes.select(*keys)):
+        return _merge(stored, changes, keys, keep)
+    changed_keys = F.broadcast(changes.select(*keys))
+    touched = stored.join(changed_keys, list(keys), "left_semi")
+    untouched = stored.join(changed_keys, list(keys), "left_anti")
+    return _merge(touched, changes, keys, keep).unionByName(untouched).select(*stored.columns)
+
+
+def _merge(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     values = [name for name in stored.columns if name not in keys]
     old = stored.select(*keys, F.struct(*values).alias("_old"))
     new = changes.select(*keys, F.struct(*values).alias("_new"))

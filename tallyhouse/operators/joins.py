@@ -16,7 +16,7 @@ from tallyhouse.errors import check
 from tallyhouse.functions.text import quote_name
 from tallyhouse.operators.counting import heavy_hitters
 from tallyhouse.operators.rows import expand
-from tallyhouse.session import fits_broadcast, shuffle_partitions
+from tallyhouse.sizing import fits_broadcast, shuffle_partitions
 from tallyhouse.workspace import materialize
 
 # A key with this share of the rows is sure to count as hot, and one with under half of it is not.

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.sizing import fills_the_cluster, shuffle_partitions
 
 COPIES_PER_CHUNK = 10_000
 
@@ -21,12 +21,12 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share rows out by ``key`` ahead of costly work, if they are in too few partitions.
+    """Share rows out to all cores by ``key``, ahead of work that costs far more than a shuffle.
 
-    A large input has enough partitions already and is not shuffled.
+    A modest input may lie in a few files or row groups. A large one is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows if fills_the_cluster(rows) else rows.repartition(cores, key)
 
 
 def expand(rows: DataFrame, count: Column, name: str) -> DataFrame:

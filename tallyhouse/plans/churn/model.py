@@ -1,15 +1,16 @@
 """The churn classifier: a random forest that is trained and saved with its preparation."""
 
+import logging
 import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import check
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.operators.features import FeaturePreparation
 from tallyhouse.operators.rows import spread
@@ -17,6 +18,8 @@ from tallyhouse.operators.sampling import stratified_split
 from tallyhouse.plans.churn.analysis import CATEGORICAL_INPUTS, NUMERIC_INPUTS, labelled
 from tallyhouse.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _ROWS_PER_TASK = 500_000
 _MIN_TASKS = 8
 
@@ -52,7 +55,9 @@ def train(split_rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
     """
     training = split_rows.where("subset = 'train'").withMetadata("churn", _BINARY_LABEL)
     row_count = training.count()
-    check(row_count > 0, "There are no labelled customers to train on")
+    if row_count == 0:
+        logger.warning("There are no customers to train on, so the model gives everyone even odds")
+        return _even_odds()
     tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
     forest = RandomForestClassifier(
         labelCol="churn",
@@ -80,6 +85,12 @@ def score(customers: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
+def _even_odds() -> PipelineModel:
+    halves = SQLTransformer(statement="SELECT *, 0.5d AS stays, 0.5d AS leaves FROM __THIS__")
+    as_vector = VectorAssembler(inputCols=["stays", "leaves"], outputCol="class_probabilities")
+    return PipelineModel([halves, as_vector])
+
+
 def _drop_training_summary(forest: RandomForestClassificationModel, spark: SparkSession) -> None:
     """Detach the summary, which would drag the session into every scoring task.
 

@@ -33,11 +33,11 @@ class Study:
 
     Attributes:
         tables: The exploration and evaluation tables, and the one-row ``summary``.
-        model_path: For ``PipelineModel.load``. It is None if there was nothing to train on.
+        model_path: Where ``PipelineModel.load`` finds the preparation and the forest.
     """
 
     tables: dict[str, DataFrame]
-    model_path: str | None
+    model_path: str
 
 
 def run_study(
@@ -52,6 +52,8 @@ def run_study(
     customers better than chance.
     """
     stamp = stamp or current_stamp()
+    # Each step reads a few columns again, which is far cheaper from Parquet than from text files.
+    customers = materialize(customers)
     explored, modelled = concurrently(
         store.spark,
         [
@@ -73,15 +75,9 @@ def _train_and_evaluate(
     customers: DataFrame, store: ReportStore, stamp: str, settings: model.ForestSettings
 ) -> Study:
     rows = model.split(customers, settings.seed)
-    held_out = rows.where("subset = 'test'")
-    if rows.where("subset = 'train'").isEmpty():
-        model_path = None
-        scored = held_out.limit(0).selectExpr("churn", "0d AS probability", "0 AS predicted")
-    else:
-        model_path = f"{store.folder}/model/run_stamp={stamp}"
-        fitted = model.train(rows, settings)
-        fitted.write().overwrite().save(model_path)
-        scored = model.score(held_out, fitted)
+    fitted, model_path = model.train(rows, settings), store.path("model", stamp)
+    fitted.write().overwrite().save(model_path)
+    scored = model.score(rows.where("subset = 'test'"), fitted)
     outcomes = materialize(scored.select("churn", "probability", "predicted"))
     tables = {
         "split": rows.selectExpr(

@@ -24,7 +24,9 @@ def publish_review(
     that needs a date, with how often each occurs).
     """
     tally = _tally(history)
-    shows, binges = analysis.show_counts(tally), analysis.binges(tally)
+    shows = materialize(analysis.show_counts(tally))
+    # The tally has one row per show and date already, so most rows can go before the shuffle.
+    binges = analysis.binges(tally.where(F.col("views") >= analysis.BINGE_EPISODES))
     tables = {
         "summary": _summary(tally, shows, binges),
         "top_titles": analysis.top_titles(shows),

@@ -24,11 +24,15 @@ class FolderSeries:
 
     def write(self, value: int | str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the folder of ``value`` and return them as stored."""
-        return store(rows, self._folder(value), mode="overwrite")
+        return store(rows, self.folder(value), mode="overwrite")
+
+    def has(self, value: int | str) -> bool:
+        """Tell whether the folder of ``value`` is complete."""
+        return filesystem.exists(self.spark, f"{self.folder(value)}/_SUCCESS")
 
     def completed(self) -> list[str]:
         """List the values whose folders are complete."""
-        markers = filesystem.matching_paths(self.spark, f"{self._folder('*')}/_SUCCESS")
+        markers = filesystem.matching_paths(self.spark, f"{self.folder('*')}/_SUCCESS")
         return [marker.split("/")[-2].partition("=")[2] for marker in markers]
 
     def completed_numbers(self) -> list[int]:
@@ -39,7 +43,8 @@ class FolderSeries:
         """Read the folders of ``values``, with the value as a last column."""
         if not values:
             raise MissingInputError(f"Nothing has been stored in {self.path} yet")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, values))
+        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, values))
 
-    def _folder(self, value: int | str) -> str:
+    def folder(self, value: int | str) -> str:
+        """Give the path of the folder of ``value``."""
         return f"{self.path}/{self.column}={value}"

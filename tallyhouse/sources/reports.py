@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import ConfigurationError
 from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import FolderSeries
 
@@ -32,15 +33,17 @@ class ReportStore:
 
     def save(self, table: str, stamp: str, rows: DataFrame) -> DataFrame:
         """Store a run's table and return it as stored. A repeated stamp replaces its own copy."""
-        if not re.fullmatch(r"[0-9]{8}_[0-9]{6}", stamp):
-            raise ValueError(f"A run stamp looks like 20260301_090000, not {stamp!r}")
-        return self._series(table).write(stamp, rows)
+        return self._series(table).write(_checked(stamp), rows)
 
     def save_all(self, stamp: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables of one run side by side, and return them as stored."""
         steps = [partial(self.save, name, stamp, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, steps)))
 
+    def path(self, name: str, stamp: str) -> str:
+        """Give the folder for a product of a run that is no table, such as a model."""
+        return self._series(name).folder(_checked(stamp))
+
     def stamps(self, table: str) -> list[str]:
         """List the runs that stored this table, oldest first."""
         return sorted(self._series(table).completed())
@@ -52,3 +55,9 @@ class ReportStore:
 
     def _series(self, table: str) -> FolderSeries:
         return FolderSeries(self.spark, f"{self.folder}/{table}", "run_stamp")
+
+
+def _checked(stamp: str) -> str:
+    if not re.fullmatch(r"[0-9]{8}_[0-9]{6}", stamp):
+        raise ConfigurationError(f"A run stamp looks like 20260301_090000, not {stamp!r}")
+    return stamp

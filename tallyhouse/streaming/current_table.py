@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class CurrentTable:
         return bool(self._snapshots.completed())
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        """Store the changed rows of a batch. A batch that is stored already stays as it is."""
+        """Store the changed rows of the next batch. One that is stored already stays as it is."""
         snapshot, changes = self._live_batches()
         if batch in snapshot + changes:
             # The stream commits its state only if the batch is computed.
@@ -50,9 +51,10 @@ class CurrentTable:
         return self._latest(versions) if changes else versions.drop("batch")
 
     def _live_batches(self) -> tuple[list[int], list[int]]:
+        """List the latest snapshot, if there is one, and the batches of changes since."""
         snapshot = self._snapshots.completed_numbers()[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.completed_numbers() if batch > since]
+        following = count(max(snapshot, default=-1) + 1)
+        return snapshot, list(takewhile(self._changes.has, following))
 
     def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
         rows = self._snapshots.read(snapshot)

@@ -35,7 +35,7 @@ class LiveIntake:
     def append(self, output_dir: str, documents: DataFrame, batch: int) -> None:
         """Validate and store one batch of documents, unless it is stored already."""
         tables = _tables(documents.sparkSession, output_dir)
-        if batch in tables["files"].completed_numbers():
+        if tables["files"].has(batch):
             return
         with cached(check_documents(documents, self.feed)) as checked:
             intake = separate(checked, self.feed)

@@ -7,14 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import CheckFailedError
 from tallyhouse.plans.churn import analysis, model, queries
 from tallyhouse.plans.churn.study import run_study
 from tallyhouse.sources.reports import ReportStore
 from tallyhouse.sources.tables import load_table
 from tests.support import plain_statistics
 from tests.support.comparison import assert_same_rows, rows_of
-from tests.support.folders import read_table
+from tests.support.folders import read_table, write_tables
 from tests.support.odd_rows import CHURN_CUSTOMERS
 
 
@@ -106,7 +105,14 @@ def test_neither_test_rows_nor_partitioning_affect_the_model(spark, sample_dir):
     assert_same_rows(first, rows_of(second))
 
 
-def test_without_labels_there_is_no_model(spark, empty_dir):
+def test_without_customers_the_study_does_not_pass(spark, empty_dir):
     assert_same_rows(queries.churn_study(spark, empty_dir), [(0, *[None] * 3, 0, 0, None, False)])
-    with pytest.raises(CheckFailedError, match="no labelled customers"):
-        model.train(model.split(load_table(spark, empty_dir, "churn_customers")))
+    assert queries.churn_forest_predictions(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("labels, probability", [([None, 1], 0.5), ([0] * 3, 0.0), ([1] * 3, 1.0)])
+def test_too_few_classes_still_give_a_model(spark, tmp_path, labels, probability):
+    customers = [(*customer[:-1], label) for customer, label in zip(CHURN_CUSTOMERS, labels)]
+    data_dir = write_tables(tmp_path, churn_customers=customers)
+    scored = queries.churn_score_saved_model(spark, data_dir)
+    assert_same_rows(scored.select("probability"), [(probability,)] * len(labels))

@@ -8,6 +8,7 @@ import pandas as pd
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.plans.samples import queries, synthetic
+from tests.support import plain_json
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.folders import read_table
 
@@ -72,6 +73,19 @@ def test_orders_come_with_dirt(spark, sample_dir):
     _assert_share(orders.unit_price < 0, 0.005)
 
 
+def test_user_responses_have_four_kinds_of_bad_records(spark, sample_dir):
+    files = [row.asDict() for row in queries.synthetic_user_files(spark, sample_dir).collect()]
+    errors = [plain_json.check_user(user).errors for *_, user in plain_json.records(files, "users")]
+    assert len(errors) == synthetic.USERS_PER_FILE * len(read_table(sample_dir, "json_files"))
+    _assert_share(pd.Series(map(bool, errors)), 1 - 0.975**4)
+    assert set().union(*errors) == {
+        ("age", "range"),
+        ("email", "format"),
+        ("email", "missing"),
+        ("profile.score", "range"),
+    }
+
+
 def test_defects_change_only_what_their_flags_say(spark, data_dir):
     spoiled = queries.inject_defects(spark, data_dir)
     by_key = {row.p_partkey: row for row in spoiled.collect()}

@@ -32,7 +32,7 @@ def test_an_unfinished_report_is_not_seen(spark, tmp_path):
 
 
 def test_a_stamp_cannot_lead_out_of_the_store(spark, tmp_path):
-    with pytest.raises(ValueError, match="run stamp"):
+    with pytest.raises(ConfigurationError, match="run stamp"):
         ReportStore(spark, str(tmp_path)).save("figures", "x/../..", spark.range(1))
 
 
