@@ -9,6 +9,10 @@ class MissingInputError(TallyhouseError, FileNotFoundError):
     """An input file, folder or table does not exist."""
 
 
+class OutputExistsError(TallyhouseError, FileExistsError):
+    """Something that a job may not replace lies where it was asked to write."""
+
+
 class ConfigurationError(TallyhouseError):
     """A setting that a job needs is absent or malformed."""
 

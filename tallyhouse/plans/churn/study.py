@@ -12,6 +12,7 @@ from tallyhouse.operators.profiling import profile_typed
 from tallyhouse.operators.significance import SIGNIFICANCE_LEVEL
 from tallyhouse.plans.churn import analysis, model
 from tallyhouse.session import concurrently
+from tallyhouse.sources.filesystem import overwriting
 from tallyhouse.sources.reports import ReportStore, current_stamp
 from tallyhouse.workspace import materialize
 
@@ -76,7 +77,8 @@ def _train_and_evaluate(
 ) -> Study:
     rows = model.split(customers, settings.seed)
     fitted, model_path = model.train(rows, settings), store.path("model", stamp)
-    fitted.write().overwrite().save(model_path)
+    with overwriting(store.spark, model_path) as target:
+        fitted.save(target)
     scored = model.score(rows.where("subset = 'test'"), fitted)
     outcomes = materialize(scored.select("churn", "probability", "predicted"))
     tables = {

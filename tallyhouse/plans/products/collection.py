@@ -67,7 +67,7 @@ class Collection:
         path = f"{self.folder}/dead_letter/run={latest[0]}"
         if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
             return self.spark.read.json(path, failed.schema)
-        return failed if failed.isEmpty() else store(failed, path, "json", mode="overwrite")
+        return failed if failed.isEmpty() else store(failed, path, "json", overwrite=True)
 
     @property
     def _outcomes(self) -> FolderSeries:

@@ -83,7 +83,7 @@ def run_load(
     products, as_csv, rejects, failures = concurrently(
         requests.sparkSession,
         (
-            partial(store, rows, f"{output_dir}/{name}.{kind}", kind, mode="overwrite")
+            partial(store, rows, f"{output_dir}/{name}.{kind}", kind, overwrite=True)
             for name, kind, rows in outputs
         ),
     )

@@ -9,7 +9,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import OutputExistsError
 from tallyhouse.functions.text import quote_name, quote_text
+from tallyhouse.sources.filesystem import make_folder
 from tallyhouse.workspace import scratch_path
 
 
@@ -28,15 +30,18 @@ class Namespace:
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> "Namespace":
         """Create the namespace unless it exists."""
-        home = quote_text(f"{location}/_namespace")
+        home = quote_text(make_folder(spark, f"{location}/_namespace"))
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} LOCATION {home}")
         return cls(spark, name, location)
 
     def recreate_table(self, table: str, columns: str) -> None:
         """Drop the table if it exists and create it empty, with ``columns`` given as DDL."""
-        folder = quote_text(f"{self.location}/{table}/{uuid4().hex[:12]}")
-        name = self._qualify(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        name, catalog = self._qualify(table), self.spark.catalog
+        if catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise OutputExistsError(f"{name} exists and cannot be dropped without losing data")
+            self.spark.sql(f"DROP TABLE {name}")
+        folder = quote_text(make_folder(self.spark, f"{self.location}/{table}/{uuid4().hex[:12]}"))
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {folder}")
 
     def insert(self, table: str, rows: DataFrame) -> None:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import OutputExistsError
 from tallyhouse.sources import filesystem
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
@@ -75,15 +76,19 @@ def read_csv(
 
 
 def store(
-    rows: DataFrame, path: str, file_format: str = "parquet", *, mode: str = "errorifexists"
+    rows: DataFrame, path: str, file_format: str = "parquet", *, overwrite: bool = False
 ) -> DataFrame:
     """Write 'parquet', 'csv' with a header or 'json' lines, and return the rows as stored.
 
-    All three formats give the same values back, including padded, empty and null text.
+    All three formats give the same values back, including padded, empty and null text. Unless
+    ``overwrite`` is set, the path must be new; see :func:`filesystem.overwriting`.
     """
-    rows.write.save(path, file_format, mode, **_WRITE_OPTIONS[file_format])
-    reader = rows.sparkSession.read
-    return reader.load(path, file_format, rows.schema, **READ_OPTIONS[file_format])
+    spark = rows.sparkSession
+    if not overwrite and filesystem.exists(spark, path):
+        raise OutputExistsError(f"Output already exists: {path}")
+    with filesystem.overwriting(spark, path) as target:
+        rows.write.save(target, file_format, **_WRITE_OPTIONS[file_format])
+    return spark.read.load(path, file_format, rows.schema, **READ_OPTIONS[file_format])
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Path operations that work on every file system Spark can read."""
 
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +29,13 @@ def require(spark: SparkSession, pattern: str) -> str:
     return pattern
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it exists, and give its absolute path."""
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    return system.makeQualified(path).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new random name. It is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
@@ -35,6 +45,32 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def overwriting(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a block a new path to write to, and have what it wrote at ``path`` afterwards.
+
+    Spark's overwrite mode deletes the old output first, so a failed run leaves nothing. Here the
+    old output stays in place until the new one is complete. It is then kept in ``_replaced`` next
+    to it, a name that Spark's readers skip.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    token = uuid4().hex[:12]
+    incoming = posixpath.join(parent, f"_incoming-{token}")
+    yield incoming
+    shelf = make_folder(spark, posixpath.join(parent, "_replaced", token))
+    _rename(spark, path, f"{shelf}/{name}")
+    _rename(spark, incoming, path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    system, path = _resolve(spark, source)
+    if not system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

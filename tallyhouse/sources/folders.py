@@ -24,7 +24,7 @@ class FolderSeries:
 
     def write(self, value: int | str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the folder of ``value`` and return them as stored."""
-        return store(rows, self.folder(value), mode="overwrite")
+        return store(rows, self.folder(value), overwrite=True)
 
     def has(self, value: int | str) -> bool:
         """Tell whether the folder of ``value`` is complete."""

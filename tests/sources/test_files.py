@@ -7,7 +7,7 @@ from math import inf, nan
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tallyhouse.errors import MissingInputError
+from tallyhouse.errors import MissingInputError, OutputExistsError
 from tallyhouse.sources.files import CsvLayout, read_csv, read_documents, store
 from tallyhouse.sources.tables import load_table, register_views, save_table
 from tests.support.comparison import assert_same_rows
@@ -25,6 +25,11 @@ def test_every_format_gives_the_same_values_back(table, tmp_path, file_format):
     assert_same_rows(store(table(schema, rows), str(tmp_path / "out"), file_format), rows)
 
 
+def test_an_existing_path_is_not_written_to_unasked(spark, tmp_path):
+    with pytest.raises(OutputExistsError):
+        store(spark.range(1), str(tmp_path))
+
+
 def test_files_from_other_tools(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_bytes('Name,Count\r\n"a ""b""",1\r\n봄,x\r\ncut\r\n,4,extra\r\n'.encode("utf-8-sig"))

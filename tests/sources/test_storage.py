@@ -1,11 +1,13 @@
 """Report histories, catalog tables and scratch space."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tallyhouse.errors import ConfigurationError, MissingInputError
-from tallyhouse.sources.catalog import scratch_namespace
+from tallyhouse.errors import ConfigurationError, MissingInputError, OutputExistsError
+from tallyhouse.sources.catalog import Namespace, scratch_namespace
 from tallyhouse.sources.reports import ReportStore
 from tallyhouse.workspace import materialize, scratch_path
 from tests.support.comparison import assert_same_rows
@@ -18,6 +20,16 @@ def test_a_repeated_stamp_replaces_only_its_own_report(spark, tmp_path):
     for stamp, size in ((MARCH, 1), (MAY, 3), (MAY, 2)):
         store.save("figures", stamp, spark.range(size))
     assert_same_rows(store.history("figures"), [(MARCH, 0), (MAY, 0), (MAY, 1)])
+    assert spark.read.parquet(f"{tmp_path}/figures").count() == 3
+    assert len(list(tmp_path.glob(f"figures/_replaced/*/run_stamp={MAY}/_SUCCESS"))) == 1
+
+
+def test_a_failed_repeat_leaves_the_report_in_place(spark, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    store.save("figures", MAY, spark.range(1))
+    with pytest.raises(PySparkException, match="stopped"):
+        store.save("figures", MAY, spark.range(1).selectExpr("int(raise_error('stopped')) AS id"))
+    assert_same_rows(store.history("figures"), [(MAY, 0)])
 
 
 def test_an_unfinished_report_is_not_seen(spark, tmp_path):
@@ -50,6 +62,19 @@ def test_tables_are_recreated_appended_to_and_counted(spark, table):
     assert earlier.count() == 5
 
 
+def test_a_managed_table_is_never_dropped(spark):
+    with scratch_namespace(spark, "trial") as namespace:
+        spark.range(2).write.saveAsTable(f"{namespace.name}.items")
+        with pytest.raises(OutputExistsError, match="losing data"):
+            namespace.recreate_table("items", "id bigint")
+
+
+def test_a_relative_location_starts_at_the_working_directory(spark, tmp_path):
+    namespace = Namespace.create(spark, "relative", os.path.relpath(tmp_path))
+    namespace.replace_table("items", "id bigint", spark.range(1))
+    assert list(tmp_path.glob("items/*/*.parquet"))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
