@@ -5,6 +5,7 @@ sample deviation and lump null with unseen levels.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -70,12 +71,18 @@ class PreparedFeatures(Model, DefaultParamsReadable, DefaultParamsWritable):
 def _learn_scales(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, float] | None]:
     numbers = rows.select(*(_number(name).alias(name) for name in columns))
     counts = Frequencies.of(numbers.unpivot([], None, "name", "value"), ["name"])
-    filled = counts.filled(counts.quantiles({"median": 0.5}), "median")
-    summary = filled.regrouped(["name", "median"]).moments()
+    summary = counts.moments().join(counts.quantiles({"median": 0.5}), "name")
     scales: dict[str, dict[str, float] | None] = dict.fromkeys(columns)
-    for found in summary.collect():
-        deviation = (found.squares / found.size) ** 0.5
-        scales[found.name] = {"median": found.median, "mean": found.mean, "deviation": deviation}
+    for known in summary.collect():
+        # Filling pools the known values with a block of copies of their median.
+        total = known.size + known.nulls
+        filled_share, gap = known.nulls / total, known.median - known.mean
+        variance = known.squares / total + gap * gap * filled_share * (1 - filled_share)
+        scales[known.name] = {
+            "median": known.median,
+            "mean": known.mean + gap * filled_share,
+            "deviation": math.sqrt(variance),
+        }
     return scales
 
 

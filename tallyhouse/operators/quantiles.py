@@ -64,19 +64,20 @@ class Frequencies:
         return replace(self, table=joined.withColumn("value", F.coalesce("value", column)))
 
     def moments(self) -> DataFrame:
-        """Give ``size``, ``mean``, ``squares``, ``lowest`` and ``highest`` per group with values.
+        """Describe the values of each group that has any.
 
-        ``squares`` sums the squared distances from the mean. It is taken in a second step, which
-        loses no digits to cancellation and gives exactly 0 if all values are equal.
+        The columns are ``mean``, ``size``, the number of ``nulls`` left out, ``squares``,
+        ``lowest`` and ``highest``. ``squares`` sums the squared distances from the mean. It is
+        taken in a second step, which loses no digits and is exactly 0 if all values are equal.
         """
-        known = self.table.where("value IS NOT NULL")
         mean = "if(min(value) = max(value), min(value), sum(value * frequency) / sum(frequency))"
-        means = known.groupBy(*self.by).agg(F.expr(f"{mean} AS mean"))
+        means = self._known.groupBy(*self.by).agg(F.expr(f"{mean} AS mean"))
         return (
-            attach(known, means, self.by)
+            attach(self.table, means, self.by, "inner")
             .groupBy(*self.by, "mean")
             .agg(
-                F.expr("sum(frequency) AS size"),
+                F.expr("sum(if(value IS NULL, 0, frequency)) AS size"),
+                F.expr("sum(if(value IS NULL, frequency, 0)) AS nulls"),
                 F.expr("sum(frequency * (value - mean) * (value - mean)) AS squares"),
                 F.expr("min(value) AS lowest"),
                 F.expr("max(value) AS highest"),
@@ -91,14 +92,17 @@ class Frequencies:
         ``probabilities`` maps the name of a result column to its probability. A table of more
         than ``in_memory`` rows is ranked by many tasks.
         """
-        known = self.table.where("value IS NOT NULL")
         if self.size > in_memory:
-            return _ranked_quantiles(known, self.by, probabilities)
-        found = known.groupBy(*self.by).agg(
+            return _ranked_quantiles(self._known, self.by, probabilities)
+        found = self._known.groupBy(*self.by).agg(
             F.expr(f"percentile(value, {_as_array(probabilities)}, frequency) AS _found")
         )
         return _spread_list(found, probabilities)
 
+    @property
+    def _known(self) -> DataFrame:
+        return self.table.where("value IS NOT NULL")
+
 
 def approximate_quantiles(
     rows: DataFrame,

@@ -1,9 +1,11 @@
 """Every query that has a SQL statement beside it must give the same rows as that statement."""
 
+from functools import partial
+
 import pytest
 
 from tallyhouse.registry import named_queries
-from tallyhouse.session import temporary_settings
+from tallyhouse.session import concurrently, temporary_settings
 from tests.support.comparison import assert_matches_sql, sql_beside
 from tests.support.plans import NOTHING_IS_SMALL
 
@@ -12,11 +14,16 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
+def _compare(spark, data_dir, name):
     assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    folders = (sample_dir, odd_dir, empty_dir)
+    concurrently(spark, (partial(_compare, spark, folder, name) for folder in folders))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -34,4 +41,4 @@ def test_query_matches_its_sql(spark, data_dir, name):
 )
 def test_the_way_for_large_tables_gives_the_same_rows(spark, sample_dir, name):
     with temporary_settings(spark, NOTHING_IS_SMALL):
-        assert_matches_sql(named_queries()[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+        _compare(spark, sample_dir, name)

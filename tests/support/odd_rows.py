@@ -68,8 +68,8 @@ SALES_RAW = [
     ("6", "2026-02-28", "Norvale", "Samples", "1", "", "0"),
     ("7", None, "Sudholm", "", "2", "1d", "0"),
     ("8", "0000-01-01", "Sudholm", None, "1", "5", "0.5"),
-    ("9", "2024-02-29", "Westrow", "region", "1", "7", "0.5"),
-    ("10", "2026-01-09", "Westrow", "a.b `c`", "3", "1e999", "2"),
+    ("9", "0001-01-01", "Westrow", "region", "1", "7", "0.5"),
+    ("10", "1582-10-10", "Westrow", "a.b `c`", "3", "1e999", "2"),
     ("11", "2026-01-09", "Midlark", "a.b `c`", "5", "0", "2"),
     ("12", "2026-04-01", "Norvale", "Gadgets", "8", "900000", "0"),
     ("13", "2026-04-02", "Estmere", "Gadgets", "\t8", "700000", None),
