@@ -7,7 +7,7 @@ is written to shared storage, which keeps the plan short and makes the loss of a
 Ids must be unique and not null. A root is a node whose parent is null.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup, with_match
 from tallyhouse.workspace import materialize
 
+# Enough to settle a hierarchy that is under 32 levels deep.
+_SHALLOW_PASSES = 6
+
 
 @dataclass(frozen=True)
 class _Cargo:
@@ -40,8 +43,14 @@ def root_paths(
     # Each label brings the separator that stands before it, so that pieces simply concatenate.
     lead = F.when(F.isnull(parent), "").otherwise(separator)
     nodes = rows.select(key, parent, label, F.concat(lead, label))
-    cargo = _Cargo({"path": "if(result IN ('lost', 'looping'), NULL, concat(up.path, path))"})
-    climbed = _climb(nodes.toDF("id", "parent", "label", "path"), cargo)
+    nodes = nodes.toDF("id", "parent", "label", "path")
+    cargo = _Cargo({"path": "concat(up.path, path)"})
+    for passes, climbed in enumerate(_passes(nodes, cargo)):
+        if passes > _SHALLOW_PASSES:
+            # Long chains that lead nowhere would gather huge paths, so they are sorted out first.
+            rooted = _climb(nodes.select("id", "parent")).where("state = 'rooted'")
+            climbed = _climb(nodes.join(rooted, "id", "left_semi"), cargo)
+            break
     reached = climbed.where("state = 'rooted'").selectExpr("id", "label", "int(depth)", "path")
     return reached.toDF(key, label, "depth", "path")
 
@@ -62,7 +71,7 @@ def unreached(rows: DataFrame, key: str, parent: str) -> DataFrame:
     The cause is 'missing_parent' if the chain ends at an unknown id, 'in_cycle' if it comes back
     to the node, and 'below_cycle' if it runs into a cycle of other nodes.
     """
-    climbed = _climb(rows.select(key, parent).toDF("id", "parent"), _Cargo())
+    climbed = _climb(rows.select(key, parent).toDF("id", "parent"))
     members = _cycle_members(climbed.where("state IN ('climbing', 'looping')"))
     return (
         climbed.where("state != 'rooted'")
@@ -78,8 +87,13 @@ def unreached(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _climb(nodes: DataFrame, cargo: _Cargo) -> DataFrame:
-    """Double the pointers until each node's ``state`` is settled.
+def _climb(nodes: DataFrame, cargo: _Cargo = _Cargo()) -> DataFrame:
+    *_, settled = _passes(nodes, cargo)
+    return settled
+
+
+def _passes(nodes: DataFrame, cargo: _Cargo) -> Iterator[DataFrame]:
+    """Yield the nodes at the start and after each pass, until every ``state`` is settled.
 
     A node covers the stretch of its chain from itself to just below ``above``. It is 'rooted'
     once the stretch holds a root, 'lost' if it ends at an unknown id, and 'looping' if the next
@@ -96,11 +110,12 @@ def _climb(nodes: DataFrame, cargo: _Cargo) -> DataFrame:
     ended_before = None
     while True:
         state = materialize(state)
+        yield state
         climbing, ended = state.selectExpr(
             "count_if(state = 'climbing')", "count_if(state IN ('rooted', 'lost'))"
         ).first()
         if not climbing or ended == ended_before:
-            return state
+            return
         ended_before = ended
         state = _double(state, cargo)
 
@@ -111,20 +126,15 @@ def _double(state: DataFrame, cargo: _Cargo) -> DataFrame:
         state = cargo.before_pass(state)
     merged = {
         "above": "up.above",
-        "state": "result",
+        "state": """CASE WHEN up.state IS NULL THEN 'lost'
+                         WHEN up.lowest = lowest THEN 'looping'
+                         ELSE up.state END""",
         "depth": "depth + up.depth",
         "lowest": "least(lowest, up.lowest)",
         **cargo.merged,
     }
-    moved = (
-        lookup(state.where("state = 'climbing'"), ancestors, "above")
-        .selectExpr(
-            "*",
-            """CASE WHEN up.state IS NULL THEN 'lost'
-                    WHEN up.lowest = lowest THEN 'looping'
-                    ELSE up.state END AS result""",
-        )
-        .selectExpr(*(f"{merged.get(name, name)} AS {name}" for name in state.columns))
+    moved = lookup(state.where("state = 'climbing'"), ancestors, "above").selectExpr(
+        *(f"{merged.get(name, name)} AS {name}" for name in state.columns)
     )
     return state.where("state != 'climbing'").unionByName(moved)
 

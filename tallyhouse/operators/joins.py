@@ -59,16 +59,19 @@ def join_groups(
     return joined.drop(*others.values())
 
 
+def with_overall_values(rows: DataFrame, overall: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row, as a subquery and without a join."""
+    packed = overall.select(F.struct("*")).scalar()
+    return rows.withColumn("_overall", packed).select(*rows.columns, "_overall.*")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Add SQL aggregates of each row's group, or of the whole table if there are no ``keys``.
+    """Add SQL aggregates of each row's group, where the groups are too many to broadcast.
 
     Only ordinary groups go through a window. Hot ones are aggregated and broadcast instead, so
     their rows never meet in one task.
     """
     columns = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
-    if not keys:
-        overall = rows.agg(F.struct(*columns)).scalar()
-        return rows.withColumn("_overall", overall).select(*rows.columns, "_overall.*")
 
     def in_place(part: DataFrame) -> DataFrame:
         return join_groups(part, F.broadcast(part.groupBy(*keys).agg(*columns)), keys)

@@ -17,14 +17,15 @@ def sum_into_columns(
 ) -> DataFrame:
     """Sum ``value`` into one column for each value of ``across`` that ``headings`` names.
 
-    Empty cells are 0. This is one pre-aggregated shuffle, where Spark's ``pivot`` needs two.
+    Empty cells are 0. This takes one shuffle where Spark's ``pivot`` needs two, but it tests every
+    row for every column, so it is meant for a few dozen of them.
     """
     column, zero = F.col(across), F.lit(0)
     cells = [
         F.coalesce(F.sum(F.when(column == level, value)), zero).alias(heading)
         for level, heading in headings.items()
     ]
-    return rows.groupBy(*by).agg(*cells) if cells else rows.select(*by).distinct()
+    return rows.groupBy(*by).agg(*cells)
 
 
 def full_grid(cells: DataFrame, down: str, across: str, value: str) -> DataFrame:
@@ -42,17 +43,19 @@ def widen(cells: DataFrame, down: str, across: str, value: str) -> DataFrame:
     found = cells.select(across).dropna().distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
     check(len(found) <= MAX_WIDE_COLUMNS, f"{across} has too many values to make each a column")
     levels = sorted(level for (level,) in found)
-    return sum_into_columns(cells, [down], across, _headings(levels, down), F.col(value))
+    if not levels:
+        return cells.select(down).distinct()
+    wide = cells.groupBy(down).pivot(across, levels).sum(value)
+    return wide.toDF(*_headings([down, *levels])).fillna(0)
 
 
-def _headings(levels: Sequence[Any], first_column: str) -> dict[Any, str]:
-    headings, taken = {}, {first_column.casefold()}
-    for level in levels:
-        stem = str(level) or "_"
+def _headings(values: Sequence[Any]) -> list[str]:
+    taken: dict[str, str] = {}
+    for value in values:
+        stem = str(value) or "_"
         heading, suffix = stem, 1
         while heading.casefold() in taken:
             suffix += 1
             heading = f"{stem}_{suffix}"
-        taken.add(heading.casefold())
-        headings[level] = heading
-    return headings
+        taken[heading.casefold()] = heading
+    return list(taken.values())

@@ -20,7 +20,7 @@ MAX_VALUES_IN_MEMORY = 200_000
 
 # Bins that rise with the value and are 0.4% wide. They need no knowledge of the value's range,
 # and all doubles fit into under a million of them. The logarithm of a double is above -750.
-_LOG_BIN = "if(value = 0, 0, bigint(signum(value) * 256 * (ln(abs(value)) + 750)))"
+_LOG_BIN = "if(value = 0, 0, floor(signum(value) * 256 * (ln(abs(value)) + 750)))"
 
 
 @dataclass(frozen=True)

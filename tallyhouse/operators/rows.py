@@ -20,13 +20,15 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share rows out to all cores by ``key``, ahead of work that costs far more than a shuffle.
+def spread(rows: DataFrame, *keys: str, origin: DataFrame | None = None) -> DataFrame:
+    """Share rows out to all cores by ``keys``, ahead of work that costs far more than a shuffle.
 
-    A modest input may lie in a few files or row groups. A large one is not shuffled.
+    A modest input may lie in a few files or row groups. A large one is not shuffled. Rows that
+    were unpacked from others are judged by the size of that ``origin``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if fills_the_cluster(rows) else rows.repartition(cores, key)
+    if fills_the_cluster(rows if origin is None else origin):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def expand(rows: DataFrame, count: Column, name: str) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import round_ratio
-from tallyhouse.operators.joins import join_groups, lookup, split_hot_keys, with_group_values
+from tallyhouse.operators.joins import (
+    attach,
+    join_groups,
+    lookup,
+    split_hot_keys,
+    with_overall_values,
+)
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.rows import repeat
 from tallyhouse.plans.academic.student_queries import in_major, with_major_code
@@ -122,7 +128,10 @@ def _with_history(graded: DataFrame) -> DataFrame:
 def _against_mean(students: DataFrame, by: list[str]) -> DataFrame:
     """Add the group's ``total`` and ``graded``; ``excess / graded`` is the gap to its mean."""
     hundredths = students.selectExpr(*_LISTED, "bigint(gpa * 100) AS hundredths")
-    summed = with_group_values(hundredths, by, total="sum(hundredths)", graded="count(hundredths)")
+    sums = hundredths.groupBy(*by).agg(
+        F.expr("sum(hundredths) AS total"), F.expr("count(hundredths) AS graded")
+    )
+    summed = attach(hundredths, sums, by) if by else with_overall_values(hundredths, sums)
     return summed.withColumn("excess", F.expr("hundredths * graded - total"))
 
 

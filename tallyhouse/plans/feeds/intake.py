@@ -74,7 +74,9 @@ def key_kinds(documents: DataFrame, feed: Feed) -> DataFrame:
 
 def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """Parse and validate in one pass, giving the rows that :func:`separate` sorts into tables."""
-    checked = validate(unpack_records(spread(documents, "file_id"), feed.records_path), feed.fields)
+    records = unpack_records(spread(documents, "file_id"), feed.records_path)
+    # One document may hold most of the records, so they are shared out again once parsed.
+    checked = validate(spread(records, "file_id", "record_index", origin=documents), feed.fields)
     return checked.selectExpr(
         "* EXCEPT (record)", "if(size(errors) > 0, to_json(record), NULL) AS input"
     )

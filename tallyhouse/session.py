@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job of many steps generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,16 +8,49 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailedError
 from tallyhouse.operators import pivots
-from tallyhouse.operators.joins import audited_lookup, fan_out, with_group_values
+from tallyhouse.operators.changes import upsert
+from tallyhouse.operators.joins import attach, audited_lookup, fan_out, lookup, with_group_values
 from tallyhouse.operators.reconcile import differences
 from tallyhouse.operators.rows import repeat
-from tests.support.comparison import assert_same_rows
+from tallyhouse.session import temporary_settings
+from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.plans import NOTHING_IS_SMALL
 
 
-def test_group_values_treat_null_as_a_group(table):
-    rows = table("team string, value int", [("a", 1), ("a", 3), (None, 5), (None, 7), ("", 0)])
-    expected = [("a", 1, 4), ("a", 3, 4), (None, 5, 12), (None, 7, 12), ("", 0, 0)]
-    assert_same_rows(with_group_values(rows, ["team"], total="sum(value)"), expected)
+@pytest.fixture(params=[{}, NOTHING_IS_SMALL], ids=["small", "large"])
+def either_size(spark, request):
+    """Run a test once as it is, and once as if no table were small enough to broadcast."""
+    with temporary_settings(spark, request.param):
+        yield
+
+
+@pytest.fixture
+def skewed(spark):
+    """Rare keys beside three hot ones: null, one that is looked up in vain, and one that is not."""
+    key = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN 4 ELSE int(id div 2) END AS key"
+    return spark.range(6000).selectExpr("id % 7 AS value", key)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_equals_a_plain_join(spark, skewed, either_size, how):
+    names = spark.range(0, 2000, 2).selectExpr("id AS key", "string(id) AS name")
+    joined = lookup(skewed, names, "key", how)
+    assert joined.columns[:2] == skewed.columns
+    assert_same_rows(joined, rows_of(skewed.join(names, "key", how).select(*joined.columns)))
+
+
+def test_group_values_equal_a_plain_window(skewed, either_size):
+    expected = rows_of(skewed.selectExpr("*", "sum(value) OVER (PARTITION BY key)"))
+    assert_same_rows(with_group_values(skewed, ["key"], total="sum(value)"), expected)
+    totals = skewed.groupBy("key").agg(F.sum("value").alias("total"))
+    assert_same_rows(attach(skewed, totals, ["key"]), expected)
+
+
+def test_upsert_replaces_whole_rows_but_keeps_chosen_columns(table, either_size):
+    schema = "since int, key int, value string"
+    stored = table(schema, [(1, 1, "kept"), (1, 2, "old")])
+    merged = upsert(stored, table(schema, [(2, 2, None), (2, 3, "new")]), ["key"], keep=["since"])
+    assert_same_rows(merged, [(1, 1, "kept"), (1, 2, None), (2, 3, "new")])
 
 
 def test_lookup_counts_unmatched_rows(table):
