@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.counting import merge_group
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordering import accumulate
+from tallyhouse.operators.rows import compact
 from tallyhouse.workspace import materialize
 
 RANK_ERROR = 0.0003
@@ -160,7 +161,7 @@ def _ranked_quantiles(
         .where(holds_a_position)
     )
     # Values may all crowd into one bin, so even these are ranked by as many tasks as they need.
-    near = materialize(attach(binned, wanted_bins, [*by, "_bin"], "inner"))
+    near = materialize(compact(attach(binned, wanted_bins, [*by, "_bin"], "inner")))
     ranked = accumulate(near, ["value"], {"_upto": "frequency"}, by=[*by, "_bin"])
 
     def interpolated(at: str) -> str:

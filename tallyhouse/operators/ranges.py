@@ -81,18 +81,20 @@ class Ranges:
         found = _choose_cuts(all_keys, count)
         if not found:
             return cls(rows.withColumn("_range", F.lit(0)), None)
-        cuts = F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(all_keys.schema[0].dataType))
 
-        # A binary search with one projection per step. Comparing whole structs keeps each step's
-        # generated code so small that the JVM still compiles it for the deepest search.
-        search = with_columns_once(rows, {"_key": as_struct}).withColumns(
-            {"_cuts": cuts, "_range": F.lit(0)}
-        )
+        def as_array(cuts: list[str]) -> Column:
+            return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(all_keys.schema[0].dataType))
+
+        # A binary search in which each projection decides one bit of the range, and holds only its
+        # own level of the search tree. Comparing whole structs keeps the generated code so small
+        # that the JVM still compiles it for the deepest search.
+        search = with_columns_once(rows, {"_key": as_struct}).withColumn("_range", F.lit(0))
         for bit in reversed(range(len(found).bit_length())):
-            further = f"if(get(_cuts, _range | {2**bit - 1}) < _key, _range | {2**bit}, _range)"
-            search = search.withColumn("_range", F.expr(further))
-        ranged = with_columns_once(search.drop("_key", "_cuts"), {"_range": F.col("_range")})
-        return cls(ranged, cuts)
+            level = as_array(found[2**bit - 1 :: 2 ** (bit + 1)])
+            beyond = F.when(F.get(level, "_range") < F.col("_key"), 1).otherwise(0)
+            search = search.withColumn("_range", F.expr("2 * _range") + beyond)
+        ranged = with_columns_once(search.drop("_key"), {"_range": F.col("_range")})
+        return cls(ranged, as_array(found))
 
     def in_cut_groups(self, by: Sequence[str]) -> DataFrame:
         """Keep the rows whose group may go on beyond their range. ``by`` are the leading keys."""

@@ -31,6 +31,11 @@ def spread(rows: DataFrame, *keys: str, origin: DataFrame | None = None) -> Data
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Gather the few rows left by a filter, so that storing them makes no heap of tiny files."""
+    return rows.hint("rebalance")
+
+
 def expand(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Turn each row into ``count`` rows, numbered from 1 in ``name``. Below 1 there are none."""
     return rows.withColumn(name, F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import check
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.rows import compact
 from tallyhouse.workspace import materialize
 
 TEST_SHARE = Fraction(1, 5)
@@ -41,7 +42,7 @@ def stratified_split(
     cut_bin = _per_class(label, {value: F.lit(number) for value, (number, _) in cuts.items()})
     needed = _per_class(label, {value: F.lit(count) for value, (_, count) in cuts.items()})
 
-    near_cut = materialize(binned.where(F.col("_bin") == cut_bin))
+    near_cut = materialize(compact(binned.where(F.col("_bin") == cut_bin)))
     ranked = number_rows(near_cut, ["_lot", key], "_place", by=[label])
     is_test = {
         value: (lot < last_lot) | ((lot == last_lot) & (F.col(key) <= last_key))

@@ -20,6 +20,7 @@ from tallyhouse.operators.changes import (
 )
 from tallyhouse.operators.constraints import Tables, delete_cascading
 from tallyhouse.operators.ranges import nulls_last
+from tallyhouse.operators.rows import compact
 from tallyhouse.plans.academic.schema import RULES
 from tallyhouse.session import concurrently
 from tallyhouse.sources.catalog import Namespace
@@ -117,7 +118,7 @@ class EnrollmentTable:
         check(all(number > done for done in merged), f"Batch {number} comes after a later one")
 
         has_key = F.expr("student_id IS NOT NULL AND course_id IS NOT NULL")
-        self._keyless.write(number, batch.where(~has_key))
+        self._keyless.write(number, compact(batch.where(~has_key)))
         best_first = [F.desc("enrolled_at"), F.desc("score"), F.asc_nulls_last("grade")]
         rows = first_per_key(batch.where(has_key), _ENROLLMENT_KEY, best_first).selectExpr(
             "*", f"{number:d} AS first_batch", f"{number:d} AS last_batch"

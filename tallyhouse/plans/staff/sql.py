@@ -15,8 +15,9 @@ WITH RECURSIVE chart AS (
 """
 
 STAFF_MANAGERS = """
-SELECT e.emp_id, e.name AS employee_name, m.name AS manager_name
-FROM staff e LEFT JOIN staff m ON e.manager_id = m.emp_id
+SELECT emp_id, name AS employee_name,
+       (SELECT name FROM staff WHERE emp_id = person.manager_id) AS manager_name
+FROM staff person
 """
 
 STAFF_DIRECT_REPORTS = """

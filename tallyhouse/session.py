@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job of many steps generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one session there is nothing to isolate, and the extra class loader slows compiling.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -25,6 +25,7 @@ def generated(spark, tmp_path_factory):
         ("query {data} churn_contract_crosstab", "biennial"),
         ("query {data} users_validation_errors", "profile.score"),
         ("sql {data} 'SELECT * FROM web_logs'", "user_agent"),
+        ("load-academic {data} {out} --namespace generated", "bad_references"),
         ("stream {data} {out} log-error-rate", ""),
     ],
 )
@@ -34,6 +35,20 @@ def test_jobs_run_on_generated_files(generated, tmp_path, capsys, command, print
     assert printed in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "content, command, printed",
+    [
+        ('[{"region": "", "amount": 1}]', "validate --feed monthly_sales", "blank"),
+        ("who,what,when\n1,Harbor,3/7/24\n", "viewing-review --by-position", "Harbor"),
+        ("product_id\n1\n", "load-products --url data:,[{product_id}]", "invalid_records"),
+    ],
+)
+def test_jobs_run_on_a_single_file(spark, tmp_path, capsys, content, command, printed):
+    (tmp_path / "input").write_text(content)
+    assert main([*command.split(), f"{tmp_path}/input", f"{tmp_path}/out"]) == 0
+    assert printed in capsys.readouterr().out
+
+
 def test_a_second_collection_picks_up_what_failed(spark, tmp_path, capsys):
     (tmp_path / "ids.csv").write_text("product_id\n1\n2\n")
     (tmp_path / "1.json").write_text(json.dumps({"name": "first"}))
