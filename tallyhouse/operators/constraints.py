@@ -173,14 +173,13 @@ def _mark_duplicates(judged: DataFrame, rules: TableRules) -> DataFrame:
     The first row of a key is found by aggregation, not by a window, so a key may repeat any
     number of times.
     """
-    if rules.keep_lowest is None:
-        ranked = judged.withColumn("_rank", F.col(rules.row_id))
-    else:
-        # Equal rows are told apart by a serial number, which is frozen by storing it.
+    rank = F.col(rules.row_id)
+    if rules.keep_lowest:
         serial = F.monotonically_increasing_id().alias("serial")
         rank = F.struct(F.isnull(rules.keep_lowest).alias("missing"), rules.keep_lowest, serial)
-        ranked = materialize(judged.withColumn("_rank", rank))
-    marked = ranked
+    # Storing the rows saves repeating the earlier tests for each key, and freezes the serial
+    # numbers that tell equal rows apart.
+    marked = ranked = materialize(judged.withColumn("_rank", rank))
     for key in rules.unique:
         contested = (
             ranked.where("reason IS NULL")

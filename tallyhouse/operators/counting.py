@@ -15,15 +15,18 @@ def count_by_each(rows: DataFrame, dimensions: Mapping[str, Column], name: str)
     The result has ``dimension``, ``label`` and the count as ``name``. The dimension 'total', with
     an empty label, counts all rows. A table has it even if it is empty.
     """
-    labels = {"total": F.lit(""), **dimensions}
-    cells = (
-        rows.select(*(label.alias(dimension) for dimension, label in labels.items()))
-        .unpivot([], None, "dimension", "label")
-        .selectExpr("*", "1L AS weight")
-    )
+    labels = F.array(F.lit(""), *dimensions.values())
+    weighted = rows.select(labels.alias("labels"), F.expr("1L AS weight"))
     if not rows.isStreaming:
-        cells = cells.union(rows.sparkSession.sql("VALUES ('total', '', 0L)"))
-    return cells.groupBy("dimension", "label").agg(F.sum("weight").alias(name))
+        weighted = weighted.union(rows.sparkSession.sql("VALUES (array(''), 0L)"))
+    # Dimensions are numbered while counting and named afterwards, which keeps the keys short.
+    counts = (
+        weighted.selectExpr("posexplode(labels) AS (number, label)", "weight")
+        .groupBy("number", "label")
+        .agg(F.sum("weight").alias(name))
+    )
+    dimension = F.get(F.lit(["total", *dimensions]), "number")
+    return counts.select(dimension.alias("dimension"), "label", name)
 
 
 def heavy_hitters(rows: DataFrame, key: Column, min_share: float, error_share: float) -> DataFrame:

@@ -1,6 +1,5 @@
 """Loading raw academic records into tables that keep every constraint."""
 
-from contextlib import ExitStack
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -13,7 +12,6 @@ from tallyhouse.operators.pivots import sum_into_columns
 from tallyhouse.plans.academic.schema import RULES
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.workspace import cached
 
 REJECTS_TABLE = "rejected_rows"
 _REJECTS_COLUMNS = "table_name string, reason string, detail string, record string"
@@ -29,14 +27,13 @@ def load_all(raw: Tables, namespace: Namespace, run_time: datetime | None = None
     now = (run_time or datetime.now(timezone.utc)).astimezone(timezone.utc)
     defaults = {"created_at": F.lit(now), "enrolled_at": F.lit(now.date())}
     loaded, rejects = {}, []
-    with ExitStack() as caches:
-        for rules in RULES:
-            judged = caches.enter_context(cached(enforce(raw[rules.name], rules, loaded)))
-            passed = fill_nulls(judged.where("reason IS NULL").drop("reason", "detail"), defaults)
-            columns = column_definitions(SCHEMAS[rules.name], rules)
-            loaded[rules.name] = namespace.replace_table(rules.name, columns, passed)
-            rejects.append(_as_rejects(judged, rules.name))
-        namespace.replace_table(REJECTS_TABLE, _REJECTS_COLUMNS, reduce(DataFrame.union, rejects))
+    for rules in RULES:
+        judged = enforce(raw[rules.name], rules, loaded)
+        passed = fill_nulls(judged.where("reason IS NULL").drop("reason", "detail"), defaults)
+        columns = column_definitions(SCHEMAS[rules.name], rules)
+        loaded[rules.name] = namespace.replace_table(rules.name, columns, passed)
+        rejects.append(_as_rejects(judged, rules.name))
+    namespace.replace_table(REJECTS_TABLE, _REJECTS_COLUMNS, reduce(DataFrame.union, rejects))
     return _account(raw, namespace)
 
 
