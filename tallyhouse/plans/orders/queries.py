@@ -1,4 +1,4 @@
-"""Queries over the tables ``orders`` and ``customer``. Amounts are exact decimals in cents."""
+"""Queries over the tables ``orders`` and ``customer``. Amounts are decimals, exact to the cent."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -11,6 +11,7 @@ from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.operators.cleaning import CleaningLimits, CleaningRecipe
 from tallyhouse.sources.files import CsvLayout, read_csv, store
+from tallyhouse.sources.inline import inline_table
 from tallyhouse.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
@@ -83,20 +84,27 @@ def run_cleaning(raw: DataFrame, output_path: str, *, exact: bool = True) -> Cle
 def audit(raw: DataFrame) -> DataFrame:
     """Give missing values and extremes in two rows, with ``stage`` 'before' and 'after'."""
     orders = coerce(raw)
-    stages = {"before": orders, "after": repair(orders, RECIPE.learn(orders))}
-    before, after = (
-        rows.selectExpr(
-            f"'{stage}' AS stage",
-            "count(*) AS row_count",
-            "count(*) - count(region) AS missing_regions",
-            "count(*) - count(unit_price) AS missing_prices",
-            "min(unit_price) AS min_price",
-            "max(unit_price) AS max_price",
-            "max(quantity) AS max_quantity",
+    watched = F.struct("region", "unit_price", "quantity")
+    # Each row carries its old values through the repair, so one pass describes both stages.
+    repaired = repair(orders.withColumn("before", watched), RECIPE.learn(orders))
+    stages = repaired.selectExpr(
+        """stack(2, 'before', before.region, before.unit_price, before.quantity,
+                    'after', region, unit_price, quantity) AS (stage, region, price, quantity)""",
+        "true AS counted",
+    )
+    both_stages = inline_table(raw.sparkSession, "stage string", [("before",), ("after",)])
+    return (
+        stages.unionByName(both_stages, allowMissingColumns=True)
+        .groupBy("stage")
+        .agg(
+            F.expr("count(counted) AS row_count"),
+            F.expr("count(counted) - count(region) AS missing_regions"),
+            F.expr("count(counted) - count(price) AS missing_prices"),
+            F.expr("min(price) AS min_price"),
+            F.expr("max(price) AS max_price"),
+            F.expr("max(quantity) AS max_quantity"),
         )
-        for stage, rows in stages.items()
     )
-    return before.union(after)
 
 
 def list_limits(limits: CleaningLimits) -> DataFrame:

@@ -109,6 +109,12 @@ def yearly_counts(views: DataFrame) -> DataFrame:
     return _dated_counts(views, "viewer_id", F.expr("year(watched_on) AS view_year"))
 
 
+def unreadable_dates(views: DataFrame) -> DataFrame:
+    """Count the raw rows that every calendar figure leaves out because of their date."""
+    undated = views.where("watched_on IS NULL")
+    return undated.groupBy("viewer_id", "title", "view_date").agg(_view_count(views))
+
+
 def date_spans(views: DataFrame) -> DataFrame:
     """Give each viewer's first and last date and the days between, null without any date."""
     ends = views.groupBy("viewer_id").agg(

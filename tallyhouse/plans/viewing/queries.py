@@ -56,6 +56,11 @@ def viewing_date_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.date_spans(_dated(spark, data_dir))
 
 
+def viewing_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows whose date cannot be read, with how often each occurs."""
+    return analysis.unreadable_dates(_dated(spark, data_dir))
+
+
 def viewing_calendar_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the numbers behind the weekday by month heat map of all viewing."""
     return analysis.calendar_matrix(_dated(spark, data_dir))

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.rows import compact
 from tallyhouse.operators.significance import SIGNIFICANCE_LEVEL
 from tallyhouse.plans.viewing import analysis
 from tallyhouse.plans.viewing.parsing import with_dates, with_shows
@@ -28,13 +27,12 @@ def publish_review(
     shows = materialize(analysis.show_counts(tally))
     # The tally has one row per show and date already, so most rows can go before the shuffle.
     binges = analysis.binges(tally.where(F.col("views") >= analysis.BINGE_EPISODES))
-    undated = tally.where("watched_on IS NULL").select("viewer_id", "title", "view_date", "views")
     tables = {
         "summary": _summary(tally, shows, binges),
         "top_titles": analysis.top_titles(shows),
         "top_binges": analysis.top_binges(binges),
         "calendar": analysis.calendar_matrix(tally, ["viewer_id"]),
-        "unreadable_dates": compact(undated),
+        "unreadable_dates": analysis.unreadable_dates(tally),
     }
     return store.save_all(stamp or current_stamp(), tables)
 

@@ -4,7 +4,7 @@ _SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 _VIEWS = rf"""
 WITH parsed AS (
-    SELECT viewer_id, coalesce(title, '') AS title, view_date,
+    SELECT viewer_id, title AS raw_title, coalesce(title, '') AS title, view_date,
            regexp_replace(split_part(coalesce(title, ''), ': ', 1),
                           '^{_SPACE}+|{_SPACE}+$', '', 'g') AS show_key,
            CASE WHEN regexp_full_match(view_date, '\d\d?/\d\d?/\d\d')
@@ -89,6 +89,11 @@ SELECT viewer_id, min(watched_on) AS first_date, max(watched_on) AS last_date,
 FROM parsed GROUP BY viewer_id
 """
 
+VIEWING_UNREADABLE_DATES = f"""{_VIEWS}
+SELECT viewer_id, raw_title AS title, view_date, count(*) AS views
+FROM parsed WHERE watched_on IS NULL GROUP BY 1, 2, 3
+"""
+
 VIEWING_CALENDAR_MATRIX = f"""{_VIEWS}
 SELECT {_CALENDAR_COLUMNS}
 FROM (SELECT unnest([0, 1, 2, 3, 4, 5, 6]) AS weekday_no) LEFT JOIN dated USING (weekday_no)
