@@ -2,17 +2,17 @@
 
 import asyncio
 import math
-import sys
 from collections.abc import Awaitable, Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
+from tallyhouse.workspace import ship_package
+
 # A lookup gets the request's row and the number of this call for that key, counted from 1. It
 # returns the record's text or raises. Spark repeats the work of a lost executor, so a lookup must
 # be safe to call again.
@@ -77,8 +77,7 @@ def fetch_by_key(
                 columns = map(pa.array, zip(*outcomes), types)
                 yield pa.record_batch([batch.column(key), *columns], names=names)
 
-    # The executors then get this code with the task and need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+    ship_package(requests.sparkSession)
     schema = StructType([requests.schema[key], *_OUTCOME_FIELDS])
     return requests.repartition(tasks, key).mapInArrow(fetch_batches, schema)
 

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A side is broadcast only after its size has been checked. Beyond that size, the rows of the hottest
-keys are still joined where they lie, and only the others are shuffled. What skew is left among
-those, adaptive execution splits.
+A side is broadcast only after its size has been checked. Beyond that size there is one shuffled
+join, in which only the hottest keys are salted. What skew is left among the others, adaptive
+execution splits.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import check
 from tallyhouse.functions.text import quote_name
 from tallyhouse.operators.counting import heavy_hitters
-from tallyhouse.operators.rows import expand
+from tallyhouse.operators.rows import expand, unused_name
 from tallyhouse.sizing import fits_broadcast, shuffle_partitions
 from tallyhouse.workspace import materialize
 
@@ -26,14 +26,23 @@ HOT_KEY_SHARE = 0.002
 VALUES_PER_BLOCK = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    *,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to a stored table that has at most one row per ``key``. Null matches nothing.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Pass only the columns of ``table`` that
-    are needed, since its size decides how it is joined.
+    are needed, since its size decides how it is joined. In a chain of lookups, name the ``origin``
+    of the key, so that the search for hot keys does not run the earlier joins.
     """
-    joined = _join_around_hot_keys(rows, table, [key], lambda a, b: a.join(b, key, how))
-    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+    keys = [key] if isinstance(key, str) else list(key)
+    joined = _salted_join(rows, table, keys, lambda a, b, on: a.join(b, on, how), origin)
+    return joined.select(*map(quote_name, dict.fromkeys([*rows.columns, *joined.columns])))
 
 
 def attach(
@@ -46,7 +55,7 @@ def attach(
     """
     if not fits_broadcast(per_group):
         per_group = materialize(per_group)
-    return _join_around_hot_keys(rows, per_group, keys, lambda a, b: join_groups(a, b, keys, how))
+    return _salted_join(rows, per_group, [*keys], lambda a, b, on: join_groups(a, b, on, how))
 
 
 def join_groups(
@@ -163,17 +172,22 @@ def fan_out(
     return listed.select(*rows.columns, F.explode("_values").alias(column))
 
 
-def _join_around_hot_keys(
+def _salted_join(
     rows: DataFrame,
     table: DataFrame,
-    keys: Sequence[str],
-    join: Callable[[DataFrame, DataFrame], DataFrame],
+    keys: list[str],
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
+    origin: DataFrame | None = None,
 ) -> DataFrame:
+    """Broadcast a small table. Copy a large one's hot rows to every task, and shuffle the rest."""
     if fits_broadcast(table):
-        return join(rows, F.broadcast(table))
-    is_hot = _hot_key_test(rows, keys)
-    in_place = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
-    return in_place.union(join(rows.where(~is_hot), table.where(~is_hot)))
+        return join(rows, F.broadcast(table), keys)
+    is_hot = _hot_key_test(rows if origin is None else origin, keys)
+    salt, salts = unused_name("_salt", rows, table), shuffle_partitions(rows.sparkSession)
+    # The partition number spreads even identical rows, and a retried task finds it unchanged.
+    salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return join(salted, table.withColumn(salt, F.explode(every_salt)), [*keys, salt]).drop(salt)
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -75,15 +75,18 @@ class Ranges:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[SortKey], count: int | None = None) -> "Ranges":
         """Cut ``rows`` into about ``count`` ranges, or as many as suit their number."""
-        parts = [part for key in keys for part in key.rising_parts()]
-        as_struct = F.expr(f"struct({', '.join(f'{p} AS k{i}' for i, p in enumerate(parts))})")
-        all_keys = rows.select(as_struct.alias("key"))
-        found = _choose_cuts(all_keys, count)
+        return cls.at(rows, keys, choose_cuts(rows, keys, count))
+
+    @classmethod
+    def at(cls, rows: DataFrame, keys: Sequence[SortKey], found: Sequence[str]) -> "Ranges":
+        """Cut ``rows`` where :func:`choose_cuts` has said, for them or for keys of their types."""
         if not found:
             return cls(rows.withColumn("_range", F.lit(0)), None)
+        as_struct = _as_struct(keys)
+        array_type = ArrayType(rows.select(as_struct).schema[0].dataType)
 
-        def as_array(cuts: list[str]) -> Column:
-            return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(all_keys.schema[0].dataType))
+        def as_array(cuts: Sequence[str]) -> Column:
+            return F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type)
 
         # A binary search in which each projection decides one bit of the range, and holds only its
         # own level of the search tree. Comparing whole structs keeps the generated code so small
@@ -107,8 +110,11 @@ class Ranges:
         return self.rows.withColumn("_cuts", self.cuts).where(at_either_end).drop("_cuts")
 
 
-def _choose_cuts(keys: DataFrame, count: int | None) -> list[str]:
+def choose_cuts(
+    rows: DataFrame, order_by: Sequence[SortKey], count: int | None = None
+) -> list[str]:
     """Pick evenly spaced keys from a sample of bounded size, in order and spelled as JSON."""
+    keys = rows.select(_as_struct(order_by).alias("key"))
     row_count = keys.count()
     if count is None:
         cores = keys.sparkSession.sparkContext.defaultParallelism
@@ -127,3 +133,8 @@ def _choose_cuts(keys: DataFrame, count: int | None) -> list[str]:
     spaced = f"i -> to_json(get(sample, int(i * size(sample) div {count})))"
     cuts = sample.selectExpr(f"transform(sequence(1L, {count - 1}), {spaced})").first()[0]
     return [cut for cut in dict.fromkeys(cuts) if cut]
+
+
+def _as_struct(keys: Sequence[SortKey]) -> Column:
+    parts = [part for key in keys for part in key.rising_parts()]
+    return F.expr(f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})")

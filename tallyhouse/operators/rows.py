@@ -10,6 +10,14 @@ from tallyhouse.sizing import fills_the_cluster, shuffle_partitions
 COPIES_PER_CHUNK = 10_000
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """Lengthen the name of a helper column until none of the frames has it, in any case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add or replace costly columns so that a later filter does not compute them again.
 

@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -45,6 +45,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> str:
+    """Write a small new file, and give its absolute path."""
+    system, path = _resolve(spark, file)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+    return system.makeQualified(path).toString()
+
+
 @contextmanager
 def overwriting(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a block a new path to write to, and have what it wrote at ``path`` afterwards.

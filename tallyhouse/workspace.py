@@ -4,10 +4,13 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 application makes one subfolder of its own there, and that subfolder goes when the application ends.
 """
 
+import io
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from tallyhouse.errors import ConfigurationError
 from tallyhouse.sources import files, filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
+_shipped_to: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -45,6 +49,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package without having it installed. Call it before any UDF."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    # A package that was itself imported from an archive came with --py-files and is there already.
+    if package.is_dir():
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        file = f"{scratch_path(spark, package.name)}.zip"
+        context.addPyFile(filesystem.write_bytes(spark, file, content.getvalue()))
+    _shipped_to.add(context.applicationId)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -11,8 +11,6 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.tables import SCHEMAS
-
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Fetch a result as plain tuples, with timestamps that do not depend on the local zone."""
@@ -31,11 +29,9 @@ def sql_beside(query: Callable) -> str | None:
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB SQL over the tables of a data folder, and give the column names and rows."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
