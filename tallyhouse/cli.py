@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.operators.fetch import FetchPolicy
+from tallyhouse.operators.profiling import diagnose
 from tallyhouse.plans.academic.loading import load_all
 from tallyhouse.plans.academic.schema import load_records
 from tallyhouse.plans.churn.analysis import read_customers
@@ -26,6 +27,7 @@ from tallyhouse.plans.sales.cleaning import read_orders, run_cleaning
 from tallyhouse.plans.sales.report import TOP_CATEGORIES, ReportSettings, run_report
 from tallyhouse.plans.samples.campus import write_campus
 from tallyhouse.plans.samples.synthetic import write_samples
+from tallyhouse.plans.viewing.analysis import TOP_TITLES
 from tallyhouse.plans.viewing.parsing import read_exports
 from tallyhouse.plans.viewing.report import publish_review
 from tallyhouse.plans.weblogs.analysis import read_logs, traffic_report
@@ -35,7 +37,7 @@ from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.files import CsvLayout, read_csv, read_documents, store
 from tallyhouse.sources.lookups import http_lookup
 from tallyhouse.sources.reports import ReportStore
-from tallyhouse.sources.tables import register_views
+from tallyhouse.sources.tables import load_unknown, register_views
 from tallyhouse.streaming import aggregations
 from tallyhouse.streaming.intake import LiveIntake
 
@@ -74,11 +76,19 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a Spark SQL statement on the tables of a data folder."""
-    register_views(spark, args.data_dir)
+    """Run a Spark SQL statement on the tables of a data folder, or on any other files."""
+    if args.data_dir:
+        register_views(spark, args.data_dir)
+    for name, path in args.table:
+        load_unknown(spark, path).createOrReplaceTempView(name)
     return spark.sql(args.statement)
 
 
+def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the types, missing values and distributions of an unknown CSV, Parquet or JSON table."""
+    return diagnose(load_unknown(spark, args.input))
+
+
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Write sample logs, events, sales, subscribers, users and a campus to a new data folder."""
     write_samples(spark, args.data_dir, args.rows, args.seed)
@@ -110,7 +120,7 @@ def _sales_report(spark: SparkSession, args: Arguments) -> DataFrame:
 def _viewing_review(spark: SparkSession, args: Arguments) -> DataFrame:
     """Review every account in CSV viewing exports."""
     history = read_exports(spark, args.input, _layout(args))
-    return publish_review(history, ReportStore(spark, args.output), args.stamp)["summary"]
+    return publish_review(history, ReportStore(spark, args.output), args.stamp, args.top)["summary"]
 
 
 def _churn_study(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,7 +150,7 @@ def _collect_products(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load_products(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fetch, validate and save the products whose ids are in CSV files."""
     lookup, policy = http_lookup(args.url), FetchPolicy(args.in_flight)
-    return run_load(_product_ids(spark, args), lookup, args.output, policy).summary
+    return run_load(_product_ids(spark, args), lookup, args.output, policy, args.resume_dir).summary
 
 
 def _load_academic(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -155,7 +165,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _layout(args: Arguments) -> CsvLayout:
-    return CsvLayout(multiline=args.multiline, check_header=not args.by_position)
+    return CsvLayout(args.multiline, not args.by_position, dict(args.heading))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _product_ids(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -177,15 +192,29 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")
         return command
 
+    def add_pairs(command: argparse.ArgumentParser, flag: str, form: str, purpose: str) -> None:
+        command.add_argument(
+            flag, action="append", default=[], type=_assignment, metavar=form, help=purpose
+        )
+
     def add_csv_job(run: Command, *positionals: str) -> argparse.ArgumentParser:
         command = add(run, "input", *positionals)
-        command.add_argument("--multiline", action="store_true", help="fields may span lines")
+        command.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            help="whether fields span lines; by default a quick pass finds out",
+        )
+        add_pairs(command, "--heading", "HEADING=COLUMN", "another name that the header uses")
         command.add_argument("--by-position", action="store_true", help="ignore the header's names")
         return command
 
     query = add(_query, "data_dir")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    add(_sql, "data_dir", "statement")
+    sql = add(_sql)
+    sql.add_argument("data_dir", nargs="?")
+    sql.add_argument("statement")
+    add_pairs(sql, "--table", "NAME=PATH", "CSV, Parquet or JSON files to query under a name")
+    add(_profile, "input")
 
     generate = add(_generate, "data_dir")
     generate.add_argument("--rows", type=int, default=100_000, help="records per table")
@@ -199,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add_csv_job(_sales_report, "output")
     report.add_argument("--top", type=int, default=TOP_CATEGORIES, help="categories to list")
     review = add_csv_job(_viewing_review, "output")
+    review.add_argument("--top", type=int, default=TOP_TITLES, help="titles to list per viewer")
     study = add_csv_job(_churn_study, "output")
     for stamped in (report, review, study):
         stamped.add_argument("--stamp", help="such as 20260301_090000; by default the present time")
@@ -208,8 +238,9 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("--feed", choices=_FEEDS, default=USERS.name)
     validate.add_argument("--valid-format", choices=("parquet", "csv"), default="parquet")
 
-    for run in (_collect_products, _load_products):
-        fetch = add_csv_job(run, "output")
+    collect, load = (add_csv_job(run, "output") for run in (_collect_products, _load_products))
+    load.add_argument("--resume-dir", help="keep what is fetched here, and go on from it")
+    for fetch in (collect, load):
         fetch.add_argument("--url", required=True, help="with {product_id} as a placeholder")
         fetch.add_argument("--in-flight", type=int, default=FetchPolicy.max_in_flight)
 

@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|([0-9]{18})[0-9]++'
-
-
-def shorten_numbers(text: Column) -> Column:
-    """Cut digit runs outside JSON strings to 18 digits, so that every integer fits a bigint."""
-    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
-    return F.when(text.rlike("[0-9]{19}"), shortened).otherwise(text)
-
 
 def json_kind(value: Column) -> Column:
-    """Name a value's kind: null, boolean, integer, float, string, array or object.
-
-    An integer beyond 64 bits reads as a float unless its text went through ``shorten_numbers``.
-    """
+    """Name a value's kind: null, boolean, integer, float, string, array or object."""
     kinds = F.expr(
         "map('VOI', 'null', 'BOO', 'boolean', 'BIG', 'integer', 'DEC', 'float', 'DOU', 'float',"
         " 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')"

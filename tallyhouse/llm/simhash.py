@@ -82,7 +82,9 @@ def drop_near_duplicates(
     """
     document_id, text = F.col(id_column), F.col(text_column)
     identity = F.struct(
-        document_id.isNull().alias("unnamed"), document_id.alias("id"), F.xxhash64(text).alias("text")
+        document_id.isNull().alias("unnamed"),
+        document_id.alias("id"),
+        F.xxhash64(text).alias("text"),
     ).alias("key")
     groups = simhash_groups(
         documents.select(identity, text.alias("text")),

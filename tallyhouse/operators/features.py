@@ -7,21 +7,26 @@ sample deviation and lump null with unseen levels.
 import json
 import math
 from collections.abc import Sequence
-from typing import Any
+from functools import partial
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.errors import check
 from tallyhouse.functions.numbers import finite
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.quantiles import Frequencies
+from tallyhouse.operators.ranges import SortKey, nulls_last
+from tallyhouse.session import concurrently
+from tallyhouse.workspace import materialize
 
-# Each level is one input of the model, which bounds how many there can sensibly be.
-MAX_LEVELS = 10_000
+# Up to this many levels travel with the plan. More are kept as a table and looked up there.
+_LISTED_LEVELS = 256
 
 
 class FeaturePreparation(Estimator):
@@ -33,39 +38,82 @@ class FeaturePreparation(Estimator):
         self.categorical = list(categorical)
 
     def _fit(self, dataset: DataFrame) -> "PreparedFeatures":
+        scales, levels = concurrently(
+            dataset.sparkSession,
+            [
+                partial(_learn_scales, dataset, self.numeric) if self.numeric else dict,
+                partial(_learn_levels, dataset, self.categorical) if self.categorical else list,
+            ],
+        )
+        model, is_listed = PreparedFeatures(), isinstance(levels, list)
+        model.level_table = None if is_listed else levels
         learned = {
-            "scales": _learn_scales(dataset, self.numeric) if self.numeric else {},
-            "levels": _learn_levels(dataset, self.categorical) if self.categorical else {},
+            "scales": scales,
+            "categorical": self.categorical,
+            "levels": levels if is_listed else None,
+            "level_count": len(levels) if is_listed else levels.count(),
         }
-        model = PreparedFeatures()
         model.set(model.learned, json.dumps(learned))
         return model
 
 
-class PreparedFeatures(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Turns raw rows into model inputs without a shuffle, and without dropping any.
+class PreparedFeatures(Model, MLReadable, MLWritable):
+    """Turns raw rows into model inputs, without dropping any.
 
     It adds ``z_NAME`` for each numeric column: the value, or the training median if it is null or
     not finite, standardized by the training mean and population deviation. ``indicators`` has a 0
-    or 1 for each training level of each categorical column. ``features`` is all of these as a
-    vector, with 0 for a numeric column that had no training values.
+    or 1 for each training level of each categorical column, however many there are. ``features``
+    is all of these as a sparse vector, with 0 for a numeric column that had no training values.
     """
 
     learned = Param(
         Params._dummy(), "learned", "scales and levels as JSON", TypeConverters.toString
     )
+    level_table: DataFrame | None = None
+
+    def write(self) -> DefaultParamsWriter:
+        """Give a writer that also saves the table of levels."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """Give a reader that also finds the table of levels."""
+        return _Reader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         learned = json.loads(self.getOrDefault(self.learned))
-        scales, levels = learned["scales"], learned["levels"]
-        types = dict(dataset.dtypes)
-        scores = {f"z_{name}": _standardized(name, scale) for name, scale in scales.items()}
-        flags = [_indicators(name, types[name], known) for name, known in levels.items()]
-        prepared = dataset.withColumns(
-            {**scores, "indicators": F.concat(F.array().cast("array<int>"), *flags)}
-        )
-        inputs = F.concat(F.array(*map(F.zeroifnull, scores)), "indicators")
-        return prepared.withColumn("features", array_to_vector(inputs))
+        scores = {f"z_{name}": _standardized(name, s) for name, s in learned["scales"].items()}
+        prepared, places = dataset.withColumns(scores), []
+        for name in learned["categorical"]:
+            places.append(place := f"_place_{name}")
+            if self.level_table is None:
+                listed = F.from_json(F.lit(json.dumps(learned["levels"])), "array<string>")
+                prepared = prepared.withColumn(place, F.array_position(listed, _level(name)))
+            else:
+                rows, origin = (r.withColumn("_level", _level(name)) for r in (prepared, dataset))
+                table = self.level_table.toDF("_level", place)
+                prepared = lookup(rows, table, "_level", origin=origin).drop("_level")
+        own = F.filter(F.array(*places).cast("array<int>"), lambda place: place > 0)
+        inputs = {
+            "indicators": _indicators(learned["level_count"]),
+            "features": _sparse_vector(list(scores), learned["level_count"]),
+        }
+        return prepared.withColumn("_places", own).withColumns(inputs).drop("_places", *places)
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.level_table is not None:
+            self.instance.level_table.write.parquet(f"{path}/levels")
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> PreparedFeatures:
+        model = super().load(path)
+        if json.loads(model.getOrDefault(model.learned))["levels"] is None:
+            model.level_table = self.sparkSession.read.parquet(f"{path}/levels")
+        return model
 
 
 def _learn_scales(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, float] | None]:
@@ -86,22 +134,23 @@ def _learn_scales(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, fl
     return scales
 
 
-def _learn_levels(rows: DataFrame, columns: list[str]) -> dict[str, list[Any]]:
-    """List each column's distinct values in rising order with null last, from one scan."""
-    found = (
-        rows.groupingSets([[name] for name in columns], *columns)
-        .agg(F.array_position(F.array(*map(F.grouping, columns)), 0).alias("_column"))
-        .limit(MAX_LEVELS + 1)
-        .collect()
+def _learn_levels(rows: DataFrame, columns: list[str]) -> list[str] | DataFrame:
+    """Put all levels in order: by column, rising, null last. Many come with their place from 1."""
+    position = F.array_position(F.array(*map(F.grouping, columns)), 0).cast("int")
+    found = rows.groupingSets([[name] for name in columns], *columns).agg(position.alias("_column"))
+    found = found.withColumn(
+        "_level", F.element_at(F.array(*map(_level, columns)), found["_column"])
     )
-    check(len(found) <= MAX_LEVELS, f"{columns} have more than {MAX_LEVELS} levels between them")
-    return {
-        name: sorted(
-            (row[name] for row in found if row["_column"] == position),
-            key=lambda level: (level is None, level),
-        )
-        for position, name in enumerate(columns, start=1)
-    }
+    order = [SortKey("_column"), *map(nulls_last, columns)]
+    first = found.orderBy(*(key.order() for key in order)).limit(_LISTED_LEVELS + 1).collect()
+    if len(first) <= _LISTED_LEVELS:
+        return [row["_level"] for row in first]
+    return materialize(number_rows(materialize(found), order, "_place").select("_level", "_place"))
+
+
+def _level(name: str) -> Column:
+    """Spell a column's value so that it differs from null and from any other column's."""
+    return F.concat_ws("=", F.lit(json.dumps(name)), F.col(name).cast("string"))
 
 
 def _number(name: str) -> Column:
@@ -115,6 +164,23 @@ def _standardized(name: str, scale: dict[str, float] | None) -> Column:
     return (filled - scale["mean"]) / (scale["deviation"] or 1.0)
 
 
-def _indicators(name: str, data_type: str, levels: list[Any]) -> Column:
-    known = F.from_json(F.lit(json.dumps(levels)), f"array<{data_type}>")
-    return F.transform(known, lambda level: level.eqNullSafe(F.col(name)).cast("int"))
+def _indicators(level_count: int) -> Column:
+    marked = "(zero, index) -> int(array_contains(_places, index + 1))"
+    return F.expr(f"transform(array_repeat(0, {level_count:d}), {marked})")
+
+
+def _sparse_vector(scores: list[str], level_count: int) -> Column:
+    """Build the vector from its stored form, by way of JSON, which needs no Python on the rows."""
+    numbers = F.array(*map(F.zeroifnull, scores)).cast("array<double>")
+    indices = (
+        f"concat(array({', '.join(map(str, range(len(scores))))}),"
+        f" transform(_places, place -> place + {len(scores) - 1}))"
+    )
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(scores) + level_count).alias("size"),
+        F.expr(indices).alias("indices"),
+        F.concat(numbers, F.expr("array_repeat(1d, size(_places))")).alias("values"),
+    )
+    as_json = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

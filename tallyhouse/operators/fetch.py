@@ -9,9 +9,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from tallyhouse.workspace import ship_package
+from tallyhouse.operators.rows import unused_name
+from tallyhouse.sources.folders import FolderSeries
+from tallyhouse.workspace import materialize, ship_package
 
 # A lookup gets the request's row and the number of this call for that key, counted from 1. It
 # returns the record's text or raises. Spark repeats the work of a lost executor, so a lookup must
@@ -39,12 +42,14 @@ class FetchPolicy:
         timeout: Seconds after which a call is given up.
         retry_waits: Seconds to wait before each retry. A waiting key holds no call slot.
         wait_after_timeout: If false, a call that timed out is retried at once.
+        bucket_keys: About how many keys :func:`fetch_resumably` fetches between two saves.
     """
 
     max_in_flight: int = 10
     timeout: float = 3.0
     retry_waits: Sequence[float] = (1.0, 2.0)
     wait_after_timeout: bool = True
+    bucket_keys: int = 250_000
 
     def __post_init__(self) -> None:
         if self.max_in_flight < 1:
@@ -82,6 +87,29 @@ def fetch_by_key(
     return requests.repartition(tasks, key).mapInArrow(fetch_batches, schema)
 
 
+def fetch_resumably(
+    requests: DataFrame, key: str, lookup: Lookup, folder: str, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
+    """Run :func:`fetch_by_key` into ``folder``, one hash bucket of the keys after the other.
+
+    Called again after a stop, it fetches only the buckets that are not complete. The call limit
+    holds throughout, and a lost task repeats no more than its share of one bucket.
+    """
+    parts = FolderSeries(requests.sparkSession, folder, "bucket")
+    done = parts.completed()
+    count = int(done[0].partition("of")[2]) if done else 1 + requests.count() // policy.bucket_keys
+    column = unused_name("bucket", requests)
+    bucketed = requests.withColumn(column, F.pmod(F.xxhash64(key), F.lit(count)))
+    if count > 1:
+        bucketed = materialize(bucketed.hint("rebalance", column), by=column)
+    names = [f"{number}of{count}" for number in range(count)]
+    for number, name in enumerate(names):
+        if name not in done:
+            due = bucketed.where(F.col(column) == number).drop(column)
+            parts.write(name, fetch_by_key(due, key, lookup, policy))
+    return parts.read(names).drop("bucket")
+
+
 async def _work_off(
     requests: list[dict[str, Any]], lookup: Lookup, policy: FetchPolicy, slots: int
 ) -> list[tuple]:

@@ -45,11 +45,12 @@ def root_paths(
     nodes = rows.select(key, parent, label, F.concat(lead, label))
     nodes = nodes.toDF("id", "parent", "label", "path")
     cargo = _Cargo({"path": "concat(up.path, path)"})
-    for passes, climbed in enumerate(_passes(nodes, cargo)):
+    for passes, climbed in enumerate(_passes(_start(nodes), cargo)):
         if passes > _SHALLOW_PASSES:
             # Long chains that lead nowhere would gather huge paths, so they are sorted out first.
-            rooted = _climb(nodes.select("id", "parent")).where("state = 'rooted'")
-            climbed = _climb(nodes.join(rooted, "id", "left_semi"), cargo)
+            rooted = _climb(climbed.drop("label", "path")).where("state = 'rooted'")
+            hopeful = climbed.where("state = 'climbing'").join(rooted, "id", "left_semi")
+            climbed = _climb(climbed.where("state = 'rooted'").union(materialize(hopeful)), cargo)
             break
     reached = climbed.where("state = 'rooted'").selectExpr("id", "label", "int(depth)", "path")
     return reached.toDF(key, label, "depth", "path")
@@ -58,7 +59,7 @@ def root_paths(
 def subtree_sizes(rows: DataFrame, key: str, parent: str) -> DataFrame:
     """Give ``key``, ``children`` and ``descendants`` for each node that a root can reach."""
     nodes = rows.select(key, parent).toDF("id", "parent")
-    start = nodes.selectExpr("*", "1L AS size", "bigint(NULL) AS children")
+    start = _start(nodes.selectExpr("*", "1L AS size", "bigint(NULL) AS children"))
     climbed = _climb(start, _Cargo(before_pass=_hand_sizes_up))
     reached = climbed.where("state = 'rooted'")
     sizes = reached.selectExpr("id", "coalesce(children, 0)", "size - 1")
@@ -71,7 +72,7 @@ def unreached(rows: DataFrame, key: str, parent: str) -> DataFrame:
     The cause is 'missing_parent' if the chain ends at an unknown id, 'in_cycle' if it comes back
     to the node, and 'below_cycle' if it runs into a cycle of other nodes.
     """
-    climbed = _climb(rows.select(key, parent).toDF("id", "parent"))
+    climbed = _climb(_start(rows.select(key, parent).toDF("id", "parent")))
     members = _cycle_members(climbed.where("state IN ('climbing', 'looping')"))
     return (
         climbed.where("state != 'rooted'")
@@ -87,12 +88,25 @@ def unreached(rows: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _climb(nodes: DataFrame, cargo: _Cargo = _Cargo()) -> DataFrame:
-    *_, settled = _passes(nodes, cargo)
+def _start(nodes: DataFrame) -> DataFrame:
+    return materialize(
+        nodes.selectExpr(
+            "*",
+            "parent AS above",
+            "if(parent IS NULL, 'rooted', 'climbing') AS state",
+            "if(parent IS NULL, 0L, 1L) AS depth",
+            "id AS lowest",
+        ),
+        by="state",
+    )
+
+
+def _climb(state: DataFrame, cargo: _Cargo = _Cargo()) -> DataFrame:
+    *_, settled = _passes(state, cargo)
     return settled
 
 
-def _passes(nodes: DataFrame, cargo: _Cargo) -> Iterator[DataFrame]:
+def _passes(state: DataFrame, cargo: _Cargo) -> Iterator[DataFrame]:
     """Yield the nodes at the start and after each pass, until every ``state`` is settled.
 
     A node covers the stretch of its chain from itself to just below ``above``. It is 'rooted'
@@ -100,30 +114,23 @@ def _passes(nodes: DataFrame, cargo: _Cargo) -> Iterator[DataFrame]:
     stretch has the same ``lowest`` id, so that the chain repeats itself. If a pass brings no
     chain to its end, those still 'climbing' have none and also run into a cycle.
     """
-    state = nodes.selectExpr(
-        "*",
-        "parent AS above",
-        "if(parent IS NULL, 'rooted', 'climbing') AS state",
-        "if(parent IS NULL, 0L, 1L) AS depth",
-        "id AS lowest",
-    )
-    ended_before = None
+    yield state
     while True:
-        state = materialize(state)
+        ancestors = state.selectExpr("id AS above", "struct(*) AS up")
+        if cargo.before_pass:
+            state = materialize(cargo.before_pass(state), by="state")
+        # Only the nodes that moved are written. Settled ones stay where an earlier pass put them.
+        moved = materialize(_double(state.where("state = 'climbing'"), ancestors, cargo), "state")
+        state = state.where("state != 'climbing'").unionByName(moved)
         yield state
-        climbing, ended = state.selectExpr(
+        climbing, ended = moved.selectExpr(
             "count_if(state = 'climbing')", "count_if(state IN ('rooted', 'lost'))"
         ).first()
-        if not climbing or ended == ended_before:
+        if not (climbing and ended):
             return
-        ended_before = ended
-        state = _double(state, cargo)
 
 
-def _double(state: DataFrame, cargo: _Cargo) -> DataFrame:
-    ancestors = state.selectExpr("id AS above", "struct(*) AS up")
-    if cargo.before_pass:
-        state = cargo.before_pass(state)
+def _double(climbing: DataFrame, ancestors: DataFrame, cargo: _Cargo) -> DataFrame:
     merged = {
         "above": "up.above",
         "state": """CASE WHEN up.state IS NULL THEN 'lost'
@@ -133,10 +140,9 @@ def _double(state: DataFrame, cargo: _Cargo) -> DataFrame:
         "lowest": "least(lowest, up.lowest)",
         **cargo.merged,
     }
-    moved = lookup(state.where("state = 'climbing'"), ancestors, "above").selectExpr(
-        *(f"{merged.get(name, name)} AS {name}" for name in state.columns)
+    return lookup(climbing, ancestors, "above").selectExpr(
+        *(f"{merged.get(name, name)} AS {name}" for name in climbing.columns)
     )
-    return state.where("state != 'climbing'").unionByName(moved)
 
 
 def _hand_sizes_up(state: DataFrame) -> DataFrame:

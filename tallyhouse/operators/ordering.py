@@ -53,14 +53,17 @@ def accumulate(
         ranges: How many ranges to cut. By default this follows from the row count.
     """
     keys = [SortKey.of(key) for key in order_by]
-    cut = Ranges.of(rows, [*map(SortKey, by), *keys], ranges)
+    cut = Ranges.of(rows, [*map(SortKey, by), *keys], ranges, preceding)
     is_split = cut.cuts is not None
     addends = {name: F.col(v) if isinstance(v, str) else v for name, v in totals.items()}
 
-    framed = cut.rows.withColumns({**addends, "_own": F.lit(True)})
+    framed = cut.rows.withColumn("_own", F.lit(True))
     if is_split and preceding:
-        lent = _lent_rows(cut.in_cut_groups(by), by, keys, preceding)
-        framed = framed.unionByName(lent, allowMissingColumns=True)
+        # The rows at the end of a range are lent to the next, for its first moving frames.
+        copies = F.expr("explode(if(_in_tail, array(true, false), array(true)))")
+        framed = framed.withColumn("_own", copies)
+        framed = framed.withColumn("_range", F.expr("if(_own, _range, _range + 1)"))
+    framed = framed.withColumns({n: F.when(F.col("_own"), value) for n, value in addends.items()})
     sequence = _sequence(["_range", *by], keys)
     columns = {name: F.sum(name).over(_so_far(sequence)) for name in totals}
     for name, aggregate in (moving or {}).items():
@@ -112,22 +115,6 @@ def first_to_exceed(
     )
 
 
-def _lent_rows(
-    cut_groups: DataFrame, by: Sequence[str], keys: Sequence[SortKey], count: int
-) -> DataFrame:
-    """Copy into each range the last ``count`` rows that its first group had before it."""
-    backwards = [SortKey(key.column, not key.descending, not key.nulls_last) for key in keys]
-    from_end = F.row_number().over(_sequence(["_range", *by], backwards))
-    reached = F.collect_set("_range").over(_sequence(by, keys).rowsBetween(1, count))
-    return (
-        cut_groups.withColumn("_from_end", from_end)
-        .where(f"_from_end <= {count:d}")
-        .withColumn("_reached", reached)
-        .withColumn("_range", F.expr("explode(array_remove(_reached, _range))"))
-        .drop("_from_end", "_reached")
-    )
-
-
 def _add_earlier_ranges(
     result: DataFrame, cut_groups: DataFrame, by: Sequence[str], addends: Mapping[str, Column]
 ) -> DataFrame:

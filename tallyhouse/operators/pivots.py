@@ -1,15 +1,16 @@
 """Cross tabulations in long and in wide form."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import check
-from tallyhouse.operators.joins import fan_out
+from tallyhouse.functions.text import quote_name
+from tallyhouse.operators.joins import fan_out, join_groups
 
-MAX_WIDE_COLUMNS = 10_000
+BLOCK_COLUMNS = 1_000
 
 
 def sum_into_columns(
@@ -40,13 +41,43 @@ def widen(cells: DataFrame, down: str, across: str, value: str) -> DataFrame:
 
     Spark ignores case in column names, so values that would clash get a suffix such as ``_2``.
     """
-    found = cells.select(across).dropna().distinct().limit(MAX_WIDE_COLUMNS + 1).collect()
-    check(len(found) <= MAX_WIDE_COLUMNS, f"{across} has too many values to make each a column")
-    levels = sorted(level for (level,) in found)
-    if not levels:
-        return cells.select(down).distinct()
-    wide = cells.groupBy(down).pivot(across, levels).sum(value)
-    return wide.toDF(*_headings([down, *levels])).fillna(0)
+    return side_by_side(list(wide_blocks(cells, down, across, value)))
+
+
+def wide_blocks(
+    cells: DataFrame, down: str, across: str, value: str, width: int = BLOCK_COLUMNS
+) -> Iterator[DataFrame]:
+    """Give the table of :func:`widen` in blocks, each with ``down`` and ``width`` columns at most.
+
+    Only one block's headings are fetched at a time. The cells are read for every block.
+    """
+    remaining = cells.select(across).dropna().distinct()
+    while True:
+        found = [level for (level,) in remaining.orderBy(across).limit(width + 1).collect()]
+        levels = found[:width]
+        if not levels:
+            yield cells.select(down).distinct()
+            return
+        wide = cells.groupBy(down).pivot(across, levels).sum(value)
+        yield wide.toDF(*_headings([down, *levels])).fillna(0)
+        if len(found) <= width:
+            return
+        remaining = cells.select(across).where(F.col(across) > levels[-1]).distinct()
+
+
+def side_by_side(blocks: Sequence[DataFrame]) -> DataFrame:
+    """Join the blocks of a wide table on their first column."""
+    if len(blocks) == 1:
+        return blocks[0]
+    down = blocks[0].columns[0]
+    packed = [
+        block.selectExpr(f"{quote_name(down)} AS _down", f"struct(*) AS block{number}")
+        for number, block in enumerate(blocks)
+    ]
+    cells = [(n, name) for n, block in enumerate(blocks) for name in block.columns[1:]]
+    joined = reduce(lambda left, right: join_groups(left, right, ["_down"]), packed)
+    whole = joined.selectExpr("_down", *(f"block{n}.{quote_name(name)}" for n, name in cells))
+    return whole.toDF(*_headings([down, *(name for _, name in cells)]))
 
 
 def _headings(values: Sequence[Any]) -> list[str]:

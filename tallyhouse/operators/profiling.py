@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.numbers import finite, parse_number
+from tallyhouse.functions.text import quote_name
 from tallyhouse.operators.cleaning import IQR_FACTOR
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.quantiles import QUARTILES, Frequencies
@@ -34,14 +35,20 @@ def profile_typed(rows: DataFrame) -> DataFrame:
     Missing means null, and in numbers also NaN or infinite.
     """
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    numbers = {name: finite(F.col(name).cast("double")) for name in numeric}
-    missing = {name: F.isnull(numbers.get(name, name)) for name in rows.columns}
+    numbers = {name: finite(F.col(quote_name(name)).cast("double")) for name in numeric}
+    missing = {name: F.isnull(numbers.get(name, quote_name(name))) for name in rows.columns}
     kind = F.when(F.col("column_name").isin(numeric), "number").otherwise("text")
     return _profile(rows, missing, numbers).select(
         "column_name", kind.alias("column_kind"), "row_count", "missing", *DISTRIBUTION_COLUMNS
     )
 
 
+def diagnose(rows: DataFrame) -> DataFrame:
+    """Give each column's position and type beside its profile, in the table's own order."""
+    profile = profile_typed(rows).drop("column_kind", "row_count")
+    return shape(rows).join(profile, "column_name").orderBy("position")
+
+
 def profile_text(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Profile a table of raw text, in which missing means null or empty.
 

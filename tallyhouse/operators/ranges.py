@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from tallyhouse.functions.text import quote_name
 from tallyhouse.operators.rows import with_columns_once
@@ -73,31 +73,36 @@ class Ranges:
     cuts: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[SortKey], count: int | None = None) -> "Ranges":
-        """Cut ``rows`` into about ``count`` ranges, or as many as suit their number."""
-        return cls.at(rows, keys, choose_cuts(rows, keys, count))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[SortKey], count: int | None = None, tail: int = 0
+    ) -> "Ranges":
+        """Cut ``rows`` into about ``count`` ranges, or as many as suit their number.
+
+        With a ``tail``, the column ``_in_tail`` marks at least that many rows before each cut.
+        """
+        found = choose_cuts(rows, keys, count, tail)
+        cut = cls.at(rows, keys, found)
+        if not (tail and found):
+            return cut
+        halved = {"_in_tail": F.expr("_range % 2 = 1"), "_range": F.expr("int(_range div 2)")}
+        return cls(cut.rows.withColumns(halved), _as_array(found[1::2], _key_type(rows, keys)))
 
     @classmethod
     def at(cls, rows: DataFrame, keys: Sequence[SortKey], found: Sequence[str]) -> "Ranges":
         """Cut ``rows`` where :func:`choose_cuts` has said, for them or for keys of their types."""
         if not found:
             return cls(rows.withColumn("_range", F.lit(0)), None)
-        as_struct = _as_struct(keys)
-        array_type = ArrayType(rows.select(as_struct).schema[0].dataType)
-
-        def as_array(cuts: Sequence[str]) -> Column:
-            return F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type)
-
+        as_struct, key_type = _as_struct(keys), _key_type(rows, keys)
         # A binary search in which each projection decides one bit of the range, and holds only its
         # own level of the search tree. Comparing whole structs keeps the generated code so small
         # that the JVM still compiles it for the deepest search.
         search = with_columns_once(rows, {"_key": as_struct}).withColumn("_range", F.lit(0))
         for bit in reversed(range(len(found).bit_length())):
-            level = as_array(found[2**bit - 1 :: 2 ** (bit + 1)])
+            level = _as_array(found[2**bit - 1 :: 2 ** (bit + 1)], key_type)
             beyond = F.when(F.get(level, "_range") < F.col("_key"), 1).otherwise(0)
             search = search.withColumn("_range", F.expr("2 * _range") + beyond)
         ranged = with_columns_once(search.drop("_key"), {"_range": F.col("_range")})
-        return cls(ranged, as_array(found))
+        return cls(ranged, _as_array(found, key_type))
 
     def in_cut_groups(self, by: Sequence[str]) -> DataFrame:
         """Keep the rows whose group may go on beyond their range. ``by`` are the leading keys."""
@@ -111,28 +116,48 @@ class Ranges:
 
 
 def choose_cuts(
-    rows: DataFrame, order_by: Sequence[SortKey], count: int | None = None
+    rows: DataFrame, order_by: Sequence[SortKey], count: int | None = None, tail: int = 0
 ) -> list[str]:
-    """Pick evenly spaced keys from a sample of bounded size, in order and spelled as JSON."""
+    """Pick evenly spaced keys from a sample of bounded size, in order and spelled as JSON.
+
+    With a ``tail``, each is preceded by the key that many places before it in the sample. At least
+    as many rows lie between the two.
+    """
+    if count == 1:
+        return []
     keys = rows.select(_as_struct(order_by).alias("key"))
     row_count = keys.count()
     if count is None:
         cores = keys.sparkSession.sparkContext.defaultParallelism
         wanted = max(4 * cores, math.ceil(row_count / TARGET_RANGE_ROWS))
         count = min(wanted, row_count // MIN_RANGE_ROWS)
-    count = min(count, MAX_RANGES, row_count)
+    per_range = max(_SAMPLES_PER_RANGE, 8 * tail)
+    count = min(count, MAX_RANGES * _SAMPLES_PER_RANGE // per_range, row_count)
     if count <= 1:
         return []
 
-    one_in = math.ceil(row_count / (count * _SAMPLES_PER_RANGE))
+    one_in = math.ceil(row_count / (count * per_range))
     # Sorting the keys as they will be read back keeps them in order even if JSON alters a value.
     read_back = F.from_json(F.to_json("key"), keys.schema[0].dataType)
     sample = keys.where(f"pmod(xxhash64(key), {one_in}) = 0").agg(
         F.sort_array(F.collect_set(read_back)).alias("sample")
     )
-    spaced = f"i -> to_json(get(sample, int(i * size(sample) div {count})))"
-    cuts = sample.selectExpr(f"transform(sequence(1L, {count - 1}), {spaced})").first()[0]
-    return [cut for cut in dict.fromkeys(cuts) if cut]
+    places = f"transform(sequence(1L, {count - 1}), i -> int(i * size(sample) div {count}))"
+    spelled = f"place -> (place, to_json(get(sample, place - {tail})), to_json(get(sample, place)))"
+    cuts, last_place = [], -1
+    for place, before, cut in sample.selectExpr(f"transform({places}, {spelled})").first()[0]:
+        if cut and place - tail > last_place:
+            cuts += [before, cut] if tail else [cut]
+            last_place = place
+    return cuts
+
+
+def _key_type(rows: DataFrame, keys: Sequence[SortKey]) -> DataType:
+    return rows.select(_as_struct(keys)).schema[0].dataType
+
+
+def _as_array(cuts: Sequence[str], key_type: DataType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type))
 
 
 def _as_struct(keys: Sequence[SortKey]) -> Column:

@@ -8,15 +8,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import check
 from tallyhouse.functions.draws import DEFAULT_SEED, Draws
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ordering import accumulate, number_rows
+from tallyhouse.operators.ranges import TARGET_RANGE_ROWS
 from tallyhouse.operators.rows import compact
 from tallyhouse.workspace import materialize
 
 TEST_SHARE = Fraction(1, 5)
-MAX_CLASSES = 200
 
+# The histograms of up to this many classes are fetched. More take another way to the same split.
+_FEW_CLASSES = 200
 _BIN_BITS = 9
 
 
@@ -33,31 +35,54 @@ def stratified_split(
     its fair part. A class's test rows are those with the lowest lot, a seeded hash of their unique
     ``key``. A histogram of the lots shows where to cut, so only the one bin in 512 that holds the
     cut is sorted. The split is then a plain test on each row, whatever its order or partition.
+    With hundreds of classes, all rows are ranked instead.
     """
     lot = Draws(key, seed).bits("split")
     binned = rows.select(
         label, key, lot.alias("_lot"), F.shiftright(lot, 64 - _BIN_BITS).alias("_bin")
     )
-    cuts = _cut_bins(_histograms(binned, label), test_share)
+    histograms = _histograms(binned, label)
+    if len(histograms) > _FEW_CLASSES:
+        return _split_by_rank(rows.withColumn("_lot", lot), key, label, test_share).drop("_lot")
+    cuts = _cut_bins(histograms, test_share)
     cut_bin = _per_class(label, {value: F.lit(number) for value, (number, _) in cuts.items()})
     needed = _per_class(label, {value: F.lit(count) for value, (_, count) in cuts.items()})
 
-    near_cut = materialize(compact(binned.where(F.col("_bin") == cut_bin)))
-    ranked = number_rows(near_cut, ["_lot", key], "_place", by=[label])
+    near_cut = binned.where(F.col("_bin") == cut_bin)
+    size = sum(histograms[value][number] for value, (number, _) in cuts.items())
+    ranges = 1 + size // TARGET_RANGE_ROWS
+    if ranges > 1:
+        near_cut = materialize(compact(near_cut))
+    ranked = number_rows(near_cut, ["_lot", key], "_place", by=[label], ranges=ranges)
     is_test = {
         value: (lot < last_lot) | ((lot == last_lot) & (F.col(key) <= last_key))
         for value, last_key, last_lot, *_ in ranked.where(F.col("_place") == needed).collect()
     }
-    chosen = _per_class(label, is_test).eqNullSafe(True)
-    return rows.withColumn("subset", F.when(chosen, "test").otherwise("train"))
+    return rows.withColumn("subset", _subset(_per_class(label, is_test)))
+
+
+def _split_by_rank(rows: DataFrame, key: str, label: str, test_share: Fraction) -> DataFrame:
+    """Rank each class by ``_lot``, against a table of the quotas that :func:`_cut_bins` uses."""
+    sizes = materialize(rows.groupBy(label).agg(F.expr("count(*) AS _size")))
+    total = sizes.agg(F.sum("_size")).first()[0]
+    share = f"{math.ceil(total * test_share)}BD div {total}"
+    quotas = accumulate(sizes, [label], {"_upto": "_size"}).select(
+        label, F.expr(f"_upto * {share} - (_upto - _size) * {share} AS _quota")
+    )
+    ranked = attach(number_rows(rows, ["_lot", key], "_place", by=[label]), quotas, [label])
+    return ranked.withColumn("subset", _subset(F.expr("_place <= _quota"))).drop("_place", "_quota")
+
+
+def _subset(is_test: Column) -> Column:
+    return F.when(is_test.eqNullSafe(True), "test").otherwise("train")
 
 
 def _histograms(binned: DataFrame, label: str) -> dict[Any, dict[int, int]]:
-    limit = MAX_CLASSES << _BIN_BITS
+    """Fetch the bins of every class, or enough of them to show that the classes are many."""
+    limit = _FEW_CLASSES << _BIN_BITS
     histograms: dict[Any, dict[int, int]] = defaultdict(dict)
     for value, number, size in binned.groupBy(label, "_bin").count().limit(limit + 1).collect():
         histograms[value][number] = size
-    check(len(histograms) <= MAX_CLASSES, f"{label} has more than {MAX_CLASSES} classes")
     return histograms
 
 
@@ -68,7 +93,7 @@ def _cut_bins(
     total = sum(sum(bins.values()) for bins in histograms.values())
     test_total = math.ceil(total * test_share)
     cuts, rows_before = {}, 0
-    for value in sorted(histograms, key=repr):
+    for value in sorted(histograms, key=lambda value: (value is not None, value)):
         # Rounding the running share down gives quotas that add up to the test total exactly.
         rows_upto = rows_before + sum(histograms[value].values())
         quota = rows_upto * test_total // total - rows_before * test_total // total

@@ -1,7 +1,7 @@
 """Declarative validation of JSON records.
 
 A record's fields are declared once, with their types and rules. They compile to column
-expressions, so validating is a map over the rows that needs neither a shuffle nor Python.
+expressions, so validating is a map over the records of :mod:`json_records` that needs no shuffle.
 
 Every failing field is reported with the first code that applies: 'missing' for an absent key,
 'type' for null or a value that cannot be read as the field's type, then the codes of its rules.
@@ -18,6 +18,7 @@ from tallyhouse.functions import json_values
 from tallyhouse.functions.dates import parse_iso_date
 from tallyhouse.functions.numbers import parse_integer, parse_number
 from tallyhouse.functions.text import quote_text
+from tallyhouse.operators.json_records import with_record
 from tallyhouse.operators.rows import with_columns_once
 
 ColumnFunction = Callable[[Column], Column]
@@ -29,28 +30,46 @@ class JsonType:
 
     Attributes:
         extract: The step that reads the variant.
+        extract_member: The same step for a record that has ``members`` instead.
         convert: A second step, kept apart so that the variant is read only once.
-        has_items: The value is a list whose null elements are each reported by position.
+        has_items: The value is a list whose null elements are each reported by position. An
+            absent list is empty, whereas a null one is an error.
     """
 
     extract: ColumnFunction
+    extract_member: ColumnFunction
     convert: ColumnFunction | None = None
     has_items: bool = False
 
 
 def _text_list(value: Column) -> Column:
-    texts = F.transform(json_values.elements(value), json_values.string_text)
-    return F.when(value.isNull(), F.array()).otherwise(texts)
+    return F.transform(json_values.elements(value), json_values.string_text)
 
 
-TEXT = JsonType(json_values.string_text)
-NUMBER = JsonType(json_values.number_text, parse_number)
-INTEGER = JsonType(json_values.number_text, parse_integer)
-BOOLEAN = JsonType(json_values.boolean_text, json_values.parse_boolean)
-DATE = JsonType(json_values.string_text, parse_iso_date)
-OBJECT = JsonType(lambda value: F.when(json_values.is_object(value), True))
-# An absent list is empty, whereas a null one is an error.
-TEXT_LIST = JsonType(_text_list, has_items=True)
+def _member_string(member: Column) -> Column:
+    return F.when(member["kind"] == "string", member["text"])
+
+
+def _member_number(member: Column) -> Column:
+    as_digit = F.when(member["text"] == "true", "1").otherwise("0")
+    return F.when(member["kind"] == "boolean", as_digit).otherwise(member["text"])
+
+
+def _member_boolean(member: Column) -> Column:
+    as_digits = parse_integer(member["text"]).cast("string")
+    return F.when(member["kind"].isin("integer", "float"), as_digits).otherwise(member["text"])
+
+
+TEXT = JsonType(json_values.string_text, _member_string)
+NUMBER = JsonType(json_values.number_text, _member_number, parse_number)
+INTEGER = JsonType(json_values.number_text, _member_number, parse_integer)
+BOOLEAN = JsonType(json_values.boolean_text, _member_boolean, json_values.parse_boolean)
+DATE = JsonType(json_values.string_text, _member_string, parse_iso_date)
+OBJECT = JsonType(
+    lambda value: F.when(json_values.is_object(value), True),
+    lambda member: F.when(member["kind"] == "object", True),
+)
+TEXT_LIST = JsonType(_text_list, lambda member: member["items"], has_items=True)
 
 
 @dataclass(frozen=True)
@@ -107,54 +126,24 @@ def value_columns(fields: Sequence[Field]) -> list[str]:
     return [field.name for field in fields if field.type is not OBJECT]
 
 
-def with_json(
-    documents: DataFrame, name: str, path: str = "$", data_type: str = "variant"
-) -> DataFrame:
-    """Add the part of each ``body`` at a JSON ``path``, or null unless the body is strict JSON.
-
-    If an object repeats a key, the last value wins. Spark offers that only as a setting of the
-    session, which is therefore turned on here and left on.
-    """
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser stops after the first value and ignores what follows. To notice such a tail,
-    # the body is parsed as the first element of an array whose second must be the body's own hash.
-    sealed = F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))")
-    intact = F.expr("try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body)")
-    part = F.when(intact, F.try_variant_get("_sealed", f"$[0]{path[1:]}", data_type))
-    return documents.withColumn("_sealed", sealed).withColumn(name, part).drop("_sealed")
-
-
-def unpack_records(documents: DataFrame, path: str = "$") -> DataFrame:
-    """Give a row for each element of the array at the JSON ``path``, and one for each document.
-
-    Element rows have ``record_index``, from 0, and the variant ``record``. In a document's own row
-    both are null. All rows have ``records``, the length of the array, which is null if the text is
-    not JSON or holds no array there. Only such an unreadable document keeps its ``body``.
-    """
-    described = with_json(documents, "_array", path, "array<variant>").selectExpr(
-        "* EXCEPT (body, _array)",
-        "if(_array IS NULL, body, NULL) AS body",
-        "bigint(array_size(_array)) AS records",
-        "concat(array(cast(NULL AS variant)), coalesce(_array, array())) AS _rows",
-    )
-    return described.selectExpr("* EXCEPT (_rows)", "posexplode_outer(_rows)").selectExpr(
-        "* EXCEPT (pos, col)", "nullif(pos, 0) - 1 AS record_index", "col AS record"
-    )
+def validate_bodies(documents: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Check each ``body`` as one record; see :func:`validate`. The rows are read twice."""
+    return validate(with_record(documents, [field.path for field in fields]), fields).drop("record")
 
 
 def validate(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Check the variant column ``record``, of a table or a stream. Extra keys are ignored.
+    """Check the column ``record``, of a table or a stream. Extra keys are ignored.
 
     This adds a typed column per field and ``errors``, a list of ``field`` and ``code`` that is
     empty for a valid record. A record that is no object has the one error 'record', 'type'.
     """
     slots = {field.path: f"_value{i}" for i, field in enumerate(fields)}
-    raw = {
-        f"{slot}_json": F.try_variant_get("record", f"$.{path}", "variant")
-        for path, slot in slots.items()
-    }
+    raw = {}
+    for path, slot in slots.items():
+        raw[f"{slot}_json"] = F.try_variant_get("record.parsed", f"$.{path}", "variant")
+        raw[f"{slot}_member"] = F.col("record.members")[path]
     typed = records.withColumns(raw).withColumns(
-        {slots[f.path]: f.type.extract(F.col(f"{slots[f.path]}_json")) for f in fields}
+        {slots[field.path]: _extract(field.type, slots[field.path]) for field in fields}
     )
     for steps in ({f.path: f.type.convert for f in fields}, {f.path: f.normalize for f in fields}):
         typed = typed.withColumns(
@@ -162,7 +151,7 @@ def validate(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         )
 
     errors = F.when(
-        json_values.is_object(F.col("record")),
+        json_values.is_object(F.col("record.parsed")) | F.isnotnull("record.members"),
         F.concat(*(_errors(field, slots) for field in fields)),
     ).otherwise(_error("record", "'type'"))
     results = {f.name: F.col(slots[f.path]) for f in fields if f.type is not OBJECT}
@@ -180,10 +169,19 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("size(errors) > 0")
 
 
+def _extract(json_type: JsonType, slot: str) -> Column:
+    from_variant = json_type.extract(F.col(f"{slot}_json"))
+    value = F.when(F.isnotnull(f"{slot}_json"), from_variant)
+    if json_type.has_items:
+        value = value.when(F.isnull(f"{slot}_member"), F.array())
+    return value.otherwise(json_type.extract_member(F.col(f"{slot}_member")))
+
+
 def _errors(field: Field, slots: dict[str, str]) -> Column:
     """List what is wrong with one field: nothing, its first error, or an error per bad item."""
     slot, nothing = slots[field.path], F.expr("array()")
-    unreadable = _error(field.path, f"if({slot}_json IS NULL, 'missing', 'type')")
+    absent = f"{slot}_json IS NULL AND {slot}_member IS NULL"
+    unreadable = _error(field.path, f"if({absent}, 'missing', 'type')")
     parent = slots.get(field.path.rpartition(".")[0])
     errors = F.when(F.expr(f"{parent} IS NULL" if parent else "false"), nothing).when(
         F.expr(f"{slot} IS NULL"), unreadable if field.required else nothing

@@ -1,16 +1,26 @@
 """Loading raw academic records into tables that keep every constraint."""
 
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import fill_nulls
-from tallyhouse.operators.constraints import REASONS, Tables, column_definitions, enforce
+from tallyhouse.operators.constraints import (
+    REASONS,
+    TableRules,
+    Tables,
+    column_definitions,
+    enforce,
+)
 from tallyhouse.operators.pivots import sum_into_columns
 from tallyhouse.plans.academic.schema import RULES
+from tallyhouse.session import concurrently
 from tallyhouse.sources.catalog import Namespace
+from tallyhouse.sources.files import store_by
+from tallyhouse.sources.inline import inline_table
 from tallyhouse.sources.tables import SCHEMAS
 
 REJECTS_TABLE = "rejected_rows"
@@ -27,18 +37,33 @@ def load_all(raw: Tables, namespace: Namespace, run_time: datetime | None = None
     now = (run_time or datetime.now(timezone.utc)).astimezone(timezone.utc)
     defaults = {"created_at": F.lit(now), "enrolled_at": F.lit(now.date())}
     loaded, rejects = {}, []
-    for rules in RULES:
-        judged = enforce(raw[rules.name], rules, loaded)
-        passed = fill_nulls(judged.where("reason IS NULL").drop("reason", "detail"), defaults)
+
+    def load(rules: TableRules) -> None:
+        """Write the passing and the rejected rows in one go, and make a table of the former."""
+        declared = StructType.fromDDL(SCHEMAS[rules.name])
+        judged = enforce(raw[rules.name].to(declared), rules, loaded)
+        passed = F.isnull("reason")
+        fills = {name: F.when(passed, value) for name, value in defaults.items()}
+        folder = namespace.new_folder(rules.name)
+        stored = store_by(fill_nulls(judged, fills).withColumn("passed", passed), folder, "passed")
         columns = column_definitions(SCHEMAS[rules.name], rules)
-        loaded[rules.name] = namespace.replace_table(rules.name, columns, passed)
-        rejects.append(_as_rejects(judged, rules.name))
+        namespace.recreate_table(rules.name, columns, f"{folder}/passed=true")
+        loaded[rules.name] = namespace.table(rules.name)
+        rejects.append(_as_rejects(stored.where("NOT passed").drop("passed"), rules.name))
+
+    while ready := [rules for rules in RULES if _is_next(rules, loaded)]:
+        concurrently(namespace.spark, [partial(load, rules) for rules in ready])
     namespace.replace_table(REJECTS_TABLE, _REJECTS_COLUMNS, reduce(DataFrame.union, rejects))
     return _account(raw, namespace)
 
 
-def _as_rejects(judged: DataFrame, table: str) -> DataFrame:
-    return judged.where("reason IS NOT NULL").selectExpr(
+def _is_next(rules: TableRules, loaded: Tables) -> bool:
+    parents = {key.parent for key in rules.foreign_keys if key.enforced}
+    return rules.name not in loaded and parents <= loaded.keys()
+
+
+def _as_rejects(rejected: DataFrame, table: str) -> DataFrame:
+    return rejected.selectExpr(
         f"'{table}' AS table_name",
         "reason",
         "detail",
@@ -48,19 +73,18 @@ def _as_rejects(judged: DataFrame, table: str) -> DataFrame:
 
 def _account(raw: Tables, namespace: Namespace) -> DataFrame:
     """Count what was read, stored and rejected, each where it lies, and check the balance."""
-    read = [
-        raw[rules.name].selectExpr(f"'{rules.name}'", "'rows_read'", "count(*)") for rules in RULES
+    read = [raw[rules.name].selectExpr(f"'{rules.name}'", "'rows_read'") for rules in RULES]
+    stored = [
+        namespace.table(name).select(F.lit(name), F.lit("rows_loaded"))
+        for name in namespace.table_names()
+        if name != REJECTS_TABLE
     ]
-    stored = namespace.row_counts().where(F.col("table_name") != REJECTS_TABLE)
-    entries = reduce(
-        DataFrame.union,
-        [
-            namespace.table(REJECTS_TABLE).groupBy("table_name", "reason").count(),
-            stored.selectExpr("table_name", "'rows_loaded'", "row_count"),
-            *read,
-        ],
-    )
+    # These entries count under no heading, but give even an empty table its line.
+    lines = [(rules.name, None) for rules in RULES]
+    blank = inline_table(namespace.spark, "table_name string, reason string", lines)
+    rejects = namespace.table(REJECTS_TABLE).select("table_name", "reason")
+    entries = reduce(DataFrame.union, [blank, rejects, *stored, *read])
     headings = {name: name for name in ("rows_read", "rows_loaded", *REASONS)}
-    counts = sum_into_columns(entries, ["table_name"], "reason", headings, F.col("count"))
+    counts = sum_into_columns(entries, ["table_name"], "reason", headings, F.lit(1))
     balanced = f"rows_read = rows_loaded + {' + '.join(REASONS)}"
     return counts.where(f"assert_true({balanced}, 'Rows were lost from ' || table_name) IS NULL")

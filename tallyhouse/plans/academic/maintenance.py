@@ -1,13 +1,14 @@
 """Changes to stored academic tables. Each writes a new copy and leaves its input untouched."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import check
 from tallyhouse.functions.dates import utc_date
@@ -23,9 +24,11 @@ from tallyhouse.operators.ranges import nulls_last
 from tallyhouse.operators.rows import compact
 from tallyhouse.plans.academic.schema import RULES
 from tallyhouse.session import concurrently
+from tallyhouse.sources import filesystem
 from tallyhouse.sources.catalog import Namespace
-from tallyhouse.sources.files import store
+from tallyhouse.sources.files import store, store_by
 from tallyhouse.sources.folders import FolderSeries
+from tallyhouse.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -98,12 +101,15 @@ def register_students(
 class EnrollmentTable:
     """A table in ``folder`` with one row per student and course, built up from numbered batches.
 
-    The whole table is stored anew after each batch, as ``table/batch=N``. A merge that is cut
-    short leaves the earlier state in force, so any batch can simply be handed in again.
+    The keys are hashed into ``buckets``, whose number the first batch fixes. A batch stores anew
+    only the buckets that it touches, as ``table/batch=N/bucket=K``, and each bucket is read from
+    its latest batch. A merge that is cut short leaves the earlier state in force, so any batch can
+    simply be handed in again.
     """
 
     spark: SparkSession
     folder: str
+    buckets: int = 16
 
     def merge(self, number: int, batch: DataFrame) -> None:
         """Insert a batch's new keys and replace the rows of known ones.
@@ -120,21 +126,52 @@ class EnrollmentTable:
         has_key = F.expr("student_id IS NOT NULL AND course_id IS NOT NULL")
         self._keyless.write(number, compact(batch.where(~has_key)))
         best_first = [F.desc("enrolled_at"), F.desc("score"), F.asc_nulls_last("grade")]
-        rows = first_per_key(batch.where(has_key), _ENROLLMENT_KEY, best_first).selectExpr(
+        keyed = batch.where(has_key).to(StructType.fromDDL(SCHEMAS["enrollments"]))
+        rows = first_per_key(keyed, _ENROLLMENT_KEY, best_first).selectExpr(
             "*", f"{number:d} AS first_batch", f"{number:d} AS last_batch"
         )
-        if merged:
-            rows = upsert(self.read(), rows, _ENROLLMENT_KEY, keep=["first_batch"])
-        self._versions.write(number, rows)
+        bucket = F.pmod(F.xxhash64(*_ENROLLMENT_KEY), F.lit(self._bucket_count()))
+        if current := self._current_folders():
+            touched = {number for (number,) in keyed.select(bucket).distinct().collect()}
+            stored = self._read(current[number] for number in touched & current.keys())
+            rows = upsert(stored, rows, _ENROLLMENT_KEY, keep=["first_batch"])
+        by_bucket = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        store_by(by_bucket, self._versions.folder(number), "bucket", overwrite=True)
 
     def read(self) -> DataFrame:
         """Read the table, with the ``first_batch`` and ``last_batch`` that held each key."""
-        return self._versions.read(self._versions.completed_numbers()[-1:]).drop("batch")
+        return self._read(self._current_folders().values())
+
+    def superseded(self) -> list[str]:
+        """List the bucket folders that are no longer read. Their owner may remove them."""
+        return sorted(
+            {folder for _, folder in self._folders()} - {*self._current_folders().values()}
+        )
 
     def set_aside(self) -> DataFrame:
         """Read the rows that lacked a student or a course, with their ``batch``."""
         return self._keyless.read(self._versions.completed_numbers())
 
+    def _bucket_count(self) -> int:
+        stem = f"{self.folder}/buckets="
+        recorded = filesystem.matching_paths(self.spark, f"{stem}*")
+        recorded = recorded or [filesystem.write_bytes(self.spark, f"{stem}{self.buckets}", b"")]
+        return int(recorded[0].rpartition("=")[2])
+
+    def _folders(self) -> Iterator[tuple[int, str]]:
+        """Give the bucket and path of every folder of the complete batches, oldest first."""
+        for number in self._versions.completed_numbers():
+            pattern = f"{self._versions.folder(number)}/bucket=*"
+            for folder in filesystem.matching_paths(self.spark, pattern):
+                yield int(folder.rpartition("=")[2]), folder
+
+    def _current_folders(self) -> dict[int, str]:
+        return dict(self._folders())
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        columns = f"{SCHEMAS['enrollments']}, first_batch int, last_batch int"
+        return self.spark.read.schema(columns).parquet(*folders)
+
     @property
     def _versions(self) -> FolderSeries:
         return FolderSeries(self.spark, f"{self.folder}/table")

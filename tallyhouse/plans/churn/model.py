@@ -4,14 +4,14 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.draws import DEFAULT_SEED
+from tallyhouse.functions.draws import DEFAULT_SEED, Draws
 from tallyhouse.operators.features import FeaturePreparation
 from tallyhouse.operators.rows import spread
 from tallyhouse.operators.sampling import stratified_split
@@ -29,12 +29,17 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of the forest. Limiting the depth bounds the model's size whatever the data's."""
+    """The shape of the forest. Limiting the depth bounds the model's size whatever the data's.
+
+    Attributes:
+        max_rows: The most training rows on which the trees are grown, drawn by a hash of their id.
+    """
 
     trees: int = 200
     max_depth: int = 5
     min_rows_per_leaf: int = 20
     seed: int = DEFAULT_SEED
+    max_rows: int = 20_000
 
 
 def preparation() -> FeaturePreparation:
@@ -50,15 +55,16 @@ def split(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def train(split_rows: DataFrame, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit the preparation and the forest on the 'train' rows of a :func:`split`, and on no others.
 
-    The forest draws its samples per partition. The rows are therefore laid out by customer id, so
-    that the same customers give the same model on any cluster and after any lost task.
+    The preparation learns from all of them, and the forest from ``settings.max_rows`` at most. It
+    draws its bags per partition. Its rows are therefore laid out by customer id, so that the same
+    customers give the same model on any cluster and after any lost task.
     """
     training = split_rows.where("subset = 'train'").withMetadata("churn", _BINARY_LABEL)
     row_count = training.count()
     if row_count == 0:
         logger.warning("There are no customers to train on, so the model gives everyone even odds")
         return _even_odds()
-    tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
+    tasks = max(_MIN_TASKS, math.ceil(settings.max_rows / _ROWS_PER_TASK))
     forest = RandomForestClassifier(
         labelCol="churn",
         probabilityCol="class_probabilities",
@@ -69,11 +75,14 @@ def train(split_rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )
-    laid_out = training.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    with cached(laid_out.select("churn", *NUMERIC_INPUTS, *CATEGORICAL_INPUTS)) as rows:
-        fitted = Pipeline(stages=[preparation(), forest]).fit(rows)
-    _drop_training_summary(fitted.stages[-1], split_rows.sparkSession)
-    return fitted
+    prepared = preparation().fit(training)
+    turn = Draws("customer_id", settings.seed).uniform("forest", 0, row_count)
+    drawn = training.where(turn < 2 * settings.max_rows).orderBy(turn).limit(settings.max_rows)
+    laid_out = drawn.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    with cached(prepared.transform(laid_out).select("churn", "features")) as rows:
+        fitted = forest.fit(rows)
+    _drop_training_summary(fitted, split_rows.sparkSession)
+    return PipelineModel([prepared, fitted])
 
 
 def score(customers: DataFrame, model: PipelineModel) -> DataFrame:

@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import check
 from tallyhouse.functions import json_values
+from tallyhouse.operators.json_records import unpack_records
 from tallyhouse.operators.rows import spread
-from tallyhouse.operators.validation import (
-    accepted,
-    rejected,
-    unpack_records,
-    validate,
-    value_columns,
-)
+from tallyhouse.operators.validation import accepted, rejected, validate, value_columns
 from tallyhouse.plans.feeds.definitions import Feed
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import store
@@ -41,7 +36,7 @@ class Intake:
 
     Attributes:
         valid: ``file_id``, ``record_index`` and the typed fields.
-        rejects: ``file_id``, ``record_index``, the record as JSON ``input``, and all ``errors``.
+        rejects: ``file_id``, ``record_index``, its own text as ``input``, and all ``errors``.
         files: ``file_id``, ``readable``, the number of ``records``, and the ``body`` if unreadable.
     """
 
@@ -56,30 +51,29 @@ def documents_of(json_files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def list_records(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Give ``file_id``, ``record_index`` and the unchecked variant ``record`` of every record."""
+    """Give ``file_id``, ``record_index``, ``input`` and the unchecked ``record`` of every record."""
     rows = unpack_records(spread(documents, "file_id"), feed.records_path)
-    return rows.where("record_index IS NOT NULL").select("file_id", "record_index", "record")
+    return rows.where("record_index IS NOT NULL").drop("body", "records")
 
 
 def key_kinds(documents: DataFrame, feed: Feed) -> DataFrame:
     """Count the ``records`` that hold each kind of JSON value under each top-level key."""
-    shortened = documents.withColumn("body", json_values.shorten_numbers(F.col("body")))
-    return (
-        list_records(shortened, feed)
-        .selectExpr("explode(try_cast(record AS map<string, variant>)) AS (field, value)")
-        .groupBy("field", json_values.json_kind(F.col("value")).alias("json_type"))
-        .agg(F.expr("count(*) AS records"))
+    values = F.col("record.parsed").try_cast("map<string, variant>")
+    kinds = F.coalesce(
+        F.transform_values(values, lambda _, value: json_values.json_kind(value)),
+        F.transform_values("record.members", lambda _, member: member["kind"]),
     )
+    listed = list_records(documents, feed).select(F.explode(kinds).alias("field", "json_type"))
+    return listed.groupBy("field", "json_type").agg(F.expr("count(*) AS records"))
 
 
 def check_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """Parse and validate in one pass, giving the rows that :func:`separate` sorts into tables."""
-    records = unpack_records(spread(documents, "file_id"), feed.records_path)
+    paths = [field.path for field in feed.fields]
+    records = unpack_records(spread(documents, "file_id"), feed.records_path, paths)
     # One document may hold most of the records, so they are shared out again once parsed.
     checked = validate(spread(records, "file_id", "record_index", origin=documents), feed.fields)
-    return checked.selectExpr(
-        "* EXCEPT (record)", "if(size(errors) > 0, to_json(record), NULL) AS input"
-    )
+    return checked.drop("record").withColumn("input", F.expr("if(size(errors) > 0, input, NULL)"))
 
 
 def separate(checked: DataFrame, feed: Feed) -> Intake:

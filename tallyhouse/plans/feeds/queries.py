@@ -9,9 +9,9 @@ from tallyhouse.workspace import scratch_path
 
 
 def users_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwrap the user responses into one line of JSON per record, before any checks."""
+    """Unwrap the user responses into the JSON text of each record, before any checks."""
     records = intake.list_records(_documents(spark, data_dir, USERS), USERS)
-    return records.selectExpr("file_id", "record_index", "to_json(record) AS record")
+    return records.selectExpr("file_id", "record_index", "input AS record")
 
 
 def users_json_profile(spark: SparkSession, data_dir: str) -> DataFrame:

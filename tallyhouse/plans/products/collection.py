@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import check
-from tallyhouse.operators.fetch import FetchPolicy, Lookup, fetch_by_key
+from tallyhouse.operators.fetch import FetchPolicy, Lookup, fetch_resumably
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.files import store
 from tallyhouse.sources.folders import FolderSeries
@@ -23,7 +23,8 @@ class Collection:
 
     Each run stores what it fetched as ``outcomes/run=N``. If any ids failed, it lists them with
     their reasons as JSON in ``dead_letter/run=N``, which is where the next run starts. Stored runs
-    are never rewritten, so no record is fetched or kept twice.
+    are never rewritten, so no record is fetched or kept twice. A run that was stopped goes on, when
+    it is called again, after its last complete bucket of ids.
     """
 
     spark: SparkSession
@@ -74,8 +75,9 @@ class Collection:
         return FolderSeries(self.spark, f"{self.folder}/outcomes", "run")
 
     def _run(self, number: int, requests: DataFrame) -> DataFrame:
-        fetched = fetch_by_key(requests, KEY, self.lookup, self.policy)
-        outcomes = self._outcomes.write(number, fetched)
+        folder = self._outcomes.folder(number)
+        outcomes = fetch_resumably(requests, KEY, self.lookup, folder, self.policy)
+        self._outcomes.mark_complete(number)
         self.dead_letter()
         logger.info("Stored run %d of the collection in %s", number, self.folder)
         return outcomes

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import check
 from tallyhouse.functions.text import normalize_label
-from tallyhouse.operators.fetch import FetchPolicy, Lookup, fetch_by_key
+from tallyhouse.operators.fetch import FetchPolicy, Lookup, fetch_resumably
 from tallyhouse.operators.validation import (
     INTEGER,
     NOT_BLANK,
@@ -18,14 +19,13 @@ from tallyhouse.operators.validation import (
     above,
     accepted,
     rejected,
-    validate,
+    validate_bodies,
     value_columns,
-    with_json,
 )
 from tallyhouse.plans.products.collection import KEY
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import store
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -48,14 +48,19 @@ class ProductLoad:
 
 
 def fetch_products(
-    requests: DataFrame, lookup: Lookup, policy: FetchPolicy = FetchPolicy()
+    requests: DataFrame,
+    lookup: Lookup,
+    policy: FetchPolicy = FetchPolicy(),
+    resume_dir: str | None = None,
 ) -> DataFrame:
-    """Fetch and validate every product once, keeping the outcome on shared storage."""
-    outcomes = fetch_by_key(requests, KEY, lookup, policy)
-    checked = validate(with_json(outcomes, "record"), PRODUCT_FIELDS)
-    return materialize(
-        checked.selectExpr("* EXCEPT (record, body)", "if(size(errors) > 0, body, NULL) AS body")
-    )
+    """Fetch every product once, then validate them on all cores and store the outcome.
+
+    What has been fetched is kept in ``resume_dir``, if one is named, and not fetched again.
+    """
+    folder = resume_dir or scratch_path(requests.sparkSession, "fetched")
+    outcomes = fetch_resumably(requests, KEY, lookup, folder, policy)
+    checked = validate_bodies(outcomes, PRODUCT_FIELDS)
+    return materialize(checked.withColumn("body", F.expr("if(size(errors) > 0, body, NULL)")))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
@@ -64,7 +69,11 @@ def quarantine(checked: DataFrame) -> DataFrame:
 
 
 def run_load(
-    requests: DataFrame, lookup: Lookup, output_dir: str, policy: FetchPolicy = FetchPolicy()
+    requests: DataFrame,
+    lookup: Lookup,
+    output_dir: str,
+    policy: FetchPolicy = FetchPolicy(),
+    resume_dir: str | None = None,
 ) -> ProductLoad:
     """Run the whole load and check that its counts add up.
 
@@ -72,7 +81,7 @@ def run_load(
     the valid records, ``rejects.json`` with the invalid ones, and ``failures.json`` with the ids
     that could not be fetched. They are not touched until all fetching is done.
     """
-    checked = fetch_products(requests, lookup, policy)
+    checked = fetch_products(requests, lookup, policy, resume_dir)
     valid = accepted(checked).select(KEY, *value_columns(PRODUCT_FIELDS))
     outputs = [
         ("products", "parquet", valid),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import check
-from tallyhouse.operators.pivots import full_grid, widen
-from tallyhouse.operators.ranking import rank_summary
+from tallyhouse.operators.pivots import full_grid, side_by_side, wide_blocks
+from tallyhouse.operators.ranking import rank_summary, top_per_group
 from tallyhouse.plans.sales.analysis import revenue_cells
 from tallyhouse.plans.sales.cleaning import clean, read_orders
 from tallyhouse.sources import files
@@ -36,7 +36,12 @@ class RevenuePivot:
     """Revenue by region and category, as a row per cell and as a row per region."""
 
     grid: DataFrame
-    wide: DataFrame
+    wide_blocks: list[DataFrame]
+
+    @property
+    def wide(self) -> DataFrame:
+        """All blocks of columns as one table."""
+        return side_by_side(self.wide_blocks)
 
 
 def run_report(
@@ -76,20 +81,28 @@ def build_report(orders: DataFrame, top_categories: int = TOP_CATEGORIES) -> Dat
             array((0, string(label), double(revenue), 0))
         )) AS (position, label, figure, decimals)""",
     )
-    return (
-        rank_summary(lines, ["position", F.desc("figure"), "label"], by=["section"])
-        .where(f"section != 'category' OR place <= {top_categories:d}")
-        .selectExpr(
-            "section", "place", "label", "figure", "format_number(figure, decimals) AS figure_text"
-        )
+    order = ["position", F.desc("figure"), "label"]
+    # Every line but a category forms a list of its own here, so that the limit leaves it in.
+    lists = ["section", F.expr("if(section = 'category', NULL, label)")]
+    listed = top_per_group(lines, lists, order, max(top_categories, 1))
+    listed = listed.where(f"section != 'category' OR place <= {top_categories:d}")
+    return rank_summary(listed, order, by=["section"]).selectExpr(
+        "section", "place", "label", "figure", "format_number(figure, decimals) AS figure_text"
     )
 
 
-def publish_pivot(orders: DataFrame, output_path: str) -> RevenuePivot:
-    """Cross-tabulate revenue with zeros in empty cells, and store the wide form as Parquet."""
+def publish_pivot(orders: DataFrame, output_dir: str) -> RevenuePivot:
+    """Cross-tabulate revenue with zeros in empty cells, and store the wide form as Parquet.
+
+    Each block of its columns is a table ``columns-N`` of its own, so there may be any number.
+    """
     cells = materialize(revenue_cells(orders))
     axes = ("region", "category", "revenue")
-    return RevenuePivot(full_grid(cells, *axes), files.store(widen(cells, *axes), output_path))
+    blocks = [
+        files.store(block, f"{output_dir}/columns-{number}")
+        for number, block in enumerate(wide_blocks(cells, *axes))
+    ]
+    return RevenuePivot(full_grid(cells, *axes), blocks)
 
 
 def _section_sums(orders: DataFrame) -> DataFrame:

@@ -41,21 +41,6 @@ def synthetic_churn_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def synthetic_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and give as many random events as ``shop_events``."""
-    return _as_csv(synthetic.shop_events(spark, _size(spark, data_dir, "shop_events")))
-
-
-def synthetic_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and give as many random orders as ``sales_raw``, with gaps and outliers to clean."""
-    return _as_csv(synthetic.sales_orders(spark, _size(spark, data_dir, "sales_raw")))
-
-
-def synthetic_user_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give as many random user responses as ``json_files`` has rows, with some bad records."""
-    return synthetic.user_files(spark, _size(spark, data_dir, "json_files"))
-
-
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spoil the table ``part`` at set rates, with a flag for each defect that a row was given."""
     parts = load_table(spark, data_dir, "part").select(

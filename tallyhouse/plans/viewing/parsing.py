@@ -22,9 +22,10 @@ EPISODE_MARKERS = (
 def read_exports(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV viewing exports.
 
-    Files with only a title and a date can be put in folders named like ``viewer_id=7``.
+    Exports with only ``Title`` and ``Date`` belong to viewer 1, unless they lie in folders named
+    like ``viewer_id=7``.
     """
-    return read_csv(spark, path, SCHEMAS["viewing_history"], layout)
+    return read_csv(spark, path, SCHEMAS["viewing_history"], layout, defaults={"viewer_id": 1})
 
 
 def show_key(title: Column) -> Column:

@@ -15,13 +15,13 @@ logger = logging.getLogger(__name__)
 
 
 def publish_review(
-    history: DataFrame, store: ReportStore, stamp: str | None = None
+    history: DataFrame, store: ReportStore, stamp: str | None = None, top: int = analysis.TOP_TITLES
 ) -> dict[str, DataFrame]:
     """Store the review's tables under the run's stamp and return them as stored.
 
-    They are ``summary`` (one row per viewer), ``top_titles``, ``top_binges``, ``calendar`` (views
-    by weekday, in total and per month) and ``unreadable_dates`` (the rows left out of everything
-    that needs a date, with how often each occurs).
+    They are ``summary`` (one row per viewer), ``top_titles`` (``top`` per viewer), ``top_binges``,
+    ``yearly_counts``, ``calendar`` (views by weekday, in total and per month) and
+    ``unreadable_dates`` (the rows left out of everything that needs a date, and how often).
     """
     tally = _tally(history)
     shows = materialize(analysis.show_counts(tally))
@@ -29,8 +29,9 @@ def publish_review(
     binges = analysis.binges(tally.where(F.col("views") >= analysis.BINGE_EPISODES))
     tables = {
         "summary": _summary(tally, shows, binges),
-        "top_titles": analysis.top_titles(shows),
+        "top_titles": analysis.top_titles(shows, top),
         "top_binges": analysis.top_binges(binges),
+        "yearly_counts": analysis.yearly_counts(tally),
         "calendar": analysis.calendar_matrix(tally, ["viewer_id"]),
         "unreadable_dates": analysis.unreadable_dates(tally),
     }

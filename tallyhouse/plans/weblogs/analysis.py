@@ -55,8 +55,8 @@ def traffic_report(logs: DataFrame, top: int = 5) -> DataFrame:
 
 def status_totals(logs: DataFrame) -> DataFrame:
     """Count ``requests`` per status. One more row, with a null status, counts all of them."""
-    statuses = logs.selectExpr("coalesce(status, '') AS status")
-    return statuses.rollup("status").agg(F.expr("count(*) AS requests"))
+    counts = count_by_each(logs, {"status": F.expr("coalesce(status, '')")}, "requests")
+    return counts.selectExpr("if(dimension = 'status', label, NULL) AS status", "requests")
 
 
 def hourly_error_rate(logs: DataFrame) -> DataFrame:

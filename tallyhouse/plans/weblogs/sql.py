@@ -23,7 +23,6 @@ LOG_STATUS_TOTALS = """
 SELECT status, count(*) AS requests
 FROM (SELECT coalesce(status, '') AS status FROM web_logs)
 GROUP BY ROLLUP (status)
-HAVING count(*) > 0
 """
 
 LOG_ERROR_RATE = r"""

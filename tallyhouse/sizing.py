@@ -1,7 +1,8 @@
 """How large a DataFrame is for this session, judged without running a job.
 
 Sizes are the optimizer's estimates. They start from the files and give no credit for filtering or
-aggregating, so they err on the large side.
+aggregating. They count compressed bytes and overlook what an ``explode`` adds, so ask about stored
+tables, and leave room for decompression in the broadcast threshold as Spark's default does.
 """
 
 from pyspark.sql import DataFrame, SparkSession

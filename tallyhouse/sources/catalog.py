@@ -34,15 +34,22 @@ class Namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(name)} LOCATION {home}")
         return cls(spark, name, location)
 
-    def recreate_table(self, table: str, columns: str) -> None:
-        """Drop the table if it exists and create it empty, with ``columns`` given as DDL."""
+    def new_folder(self, table: str) -> str:
+        """Name a place for the next files of a table."""
+        return f"{self.location}/{table}/{uuid4().hex[:12]}"
+
+    def recreate_table(self, table: str, columns: str, folder: str | None = None) -> None:
+        """Drop the table if it exists and create it anew, with ``columns`` given as DDL.
+
+        It is empty, or holds the Parquet files that have been written to ``folder``.
+        """
         name, catalog = self._qualify(table), self.spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise OutputExistsError(f"{name} exists and cannot be dropped without losing data")
             self.spark.sql(f"DROP TABLE {name}")
-        folder = quote_text(make_folder(self.spark, f"{self.location}/{table}/{uuid4().hex[:12]}"))
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {folder}")
+        place = quote_text(make_folder(self.spark, folder or self.new_folder(table)))
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {place}")
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Append rows by column name. Columns that they lack get the table's defaults."""

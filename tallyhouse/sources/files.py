@@ -1,11 +1,18 @@
 """CSV, JSON and Parquet files, with one CSV dialect for reading and writing."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.errors import OutputExistsError
+from tallyhouse.errors import OutputExistsError, check
+from tallyhouse.functions.text import quote_name
+from tallyhouse.session import concurrently
 from tallyhouse.sources import filesystem
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
@@ -14,6 +21,12 @@ _CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 # (two Unicode noncharacters), only a field with nothing in it is null and "" stays empty text.
 _NULL_MARKER = "\uffff\ufffe"
 
+# What other tools usually call some columns.
+_USUAL_HEADINGS = {"timestamp": "ts", "date": "view_date"}
+
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -40,17 +53,19 @@ READ_OPTIONS = {
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How a set of CSV files is laid out.
+    """How a set of CSV files with one and the same header is laid out.
 
     Attributes:
-        multiline: Quoted fields may hold line breaks. Spark cannot split such files, so the work
-            is then shared out by whole files.
-        check_header: Fail on a file whose header does not match the schema. Turn it off to take
-            the columns by position, whatever the header calls them.
+        multiline: Whether quoted fields hold line breaks. Spark cannot split such a file among
+            tasks. By default a quick pass finds these files, and all others are split.
+        check_header: Find the columns by their names, in any case and order. Turn it off to take
+            them by position, whatever the header calls them.
+        headings: Other names that the header may use, each with the column that it stands for.
     """
 
-    multiline: bool = False
+    multiline: bool | None = None
     check_header: bool = True
+    headings: Mapping[str, str] = field(default_factory=dict)
 
 
 def read_csv(
@@ -59,20 +74,39 @@ def read_csv(
     schema: StructType | str | None = None,
     layout: CsvLayout = CsvLayout(),
     *,
+    defaults: Mapping[str, Any] | None = None,
     infer_types: bool = False,
 ) -> DataFrame:
     """Read UTF-8 CSV files with a header. Fields that are absent or do not parse are null.
 
-    ``path`` is a file, a folder or a glob pattern. Without a ``schema`` the header names the
-    columns, and they are text unless ``infer_types`` spends an extra pass on guessing.
+    ``path`` is a file, a folder or a glob pattern. Columns beyond the ``schema`` are ignored, and
+    one that the header lacks is an error unless it has one of the ``defaults``. Without a schema
+    the header names the columns, which are text unless ``infer_types`` spends a pass on guessing.
     """
-    return spark.read.options(**READ_OPTIONS["csv"]).csv(
-        filesystem.require(spark, path),
-        schema=schema,
-        multiLine=layout.multiline,
-        enforceSchema=not layout.check_header,
-        inferSchema=infer_types,
+    read = partial(_scan_csv, spark, filesystem.require(spark, path))
+    header, spanning = concurrently(
+        spark, [lambda: read().schema, partial(_files_with_spanning_fields, spark, path, layout)]
+    )
+    if infer_types:
+        header = read(inferSchema=True, multiLine=bool(layout.multiline or spanning)).schema
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema or header
+    written = header.names or wanted.names
+    headings = _find_headings(written, wanted.names, layout, defaults or {})
+    types = {heading: wanted[name].dataType for name, heading in headings.items()}
+    as_written = [StructField(heading, types.get(heading, StringType())) for heading in written]
+
+    scan = partial(read, schema=StructType(as_written), enforceSchema=not layout.check_header)
+    rows = scan(multiLine=bool(layout.multiline))
+    if spanning:
+        is_spanning = F.col("_metadata.file_path").isin(spanning)
+        rows = rows.where(~is_spanning).union(scan(multiLine=True).where(is_spanning))
+    columns = (
+        quote_name(headings[column.name])
+        if column.name in headings
+        else F.lit(defaults[column.name]).cast(column.dataType)
+        for column in wanted
     )
+    return rows.select(*columns).toDF(*wanted.names)
 
 
 def store(
@@ -84,14 +118,62 @@ def store(
     ``overwrite`` is set, the path must be new; see :func:`filesystem.overwriting`.
     """
     spark = rows.sparkSession
-    if not overwrite and filesystem.exists(spark, path):
-        raise OutputExistsError(f"Output already exists: {path}")
-    with filesystem.overwriting(spark, path) as target:
+    with _writing(spark, path, overwrite) as target:
         rows.write.save(target, file_format, **_WRITE_OPTIONS[file_format])
     return spark.read.load(path, file_format, rows.schema, **READ_OPTIONS[file_format])
 
 
+def store_by(rows: DataFrame, path: str, column: str, *, overwrite: bool = False) -> DataFrame:
+    """Do as :func:`store` does, in Parquet, with a folder ``COLUMN=VALUE`` for each value."""
+    with _writing(rows.sparkSession, path, overwrite) as target:
+        rows.write.parquet(target, partitionBy=column)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(quote_name, rows.columns))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read each file as one unparsed row: its path as ``file_id`` and its text as ``body``."""
     files = spark.read.text(filesystem.require(spark, path), wholetext=True)
     return files.selectExpr("_metadata.file_path AS file_id", "value AS body")
+
+
+def _writing(spark: SparkSession, path: str, overwrite: bool) -> AbstractContextManager[str]:
+    if not overwrite and filesystem.exists(spark, path):
+        raise OutputExistsError(f"Output already exists: {path}")
+    return filesystem.overwriting(spark, path)
+
+
+def _scan_csv(spark: SparkSession, path: str, **options: Any) -> DataFrame:
+    return spark.read.load(path, "csv", **{**READ_OPTIONS["csv"], "multiLine": False, **options})
+
+
+def _files_with_spanning_fields(spark: SparkSession, path: str, layout: CsvLayout) -> list[str]:
+    """Name the files with a line that ends inside quotes. Spark holds all file names anyway."""
+    if layout.multiline is not None:
+        return []
+    line = F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_FIELDS))
+    return [file for (file,) in broken.select("_metadata.file_path").distinct().collect()]
+
+
+def _find_headings(
+    header: Sequence[str], names: Sequence[str], layout: CsvLayout, optional: Collection[str]
+) -> dict[str, str]:
+    """Give the heading under which the files have each column."""
+    required = [name for name in names if name not in optional]
+    if layout.check_header:
+        spelled = {heading.casefold(): heading for heading in header}
+        meanings = [*_USUAL_HEADINGS.items(), *zip(names, names), *layout.headings.items()]
+        found = {
+            name: spelled[heading.casefold()]
+            for heading, name in meanings
+            if name in names and heading.casefold() in spelled
+        }
+    else:
+        # A column that comes from the names of the folders stands last, wherever it belongs.
+        found = {name: name for name in optional if name == header[-1]}
+        in_files = names if len(header) >= len(names) and not found else required
+        found |= zip(in_files, header)
+    missing = [name for name in required if name not in found]
+    check(not missing, f"The CSV header {list(header)} lacks the columns {missing}")
+    return found

@@ -26,6 +26,10 @@ class FolderSeries:
         """Store ``rows`` as the folder of ``value`` and return them as stored."""
         return store(rows, self.folder(value), overwrite=True)
 
+    def mark_complete(self, value: int | str) -> None:
+        """Let a folder count that was filled with subfolders instead of by :meth:`write`."""
+        filesystem.write_bytes(self.spark, f"{self.folder(value)}/_SUCCESS", b"")
+
     def has(self, value: int | str) -> bool:
         """Tell whether the folder of ``value`` is complete."""
         return filesystem.exists(self.spark, f"{self.folder(value)}/_SUCCESS")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingInputError
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.files import READ_OPTIONS, store
+from tallyhouse.sources.files import READ_OPTIONS, read_csv, store
 
 SCHEMAS = {
     "web_logs": (
@@ -69,7 +69,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
     file_format = _require_format(spark, data_dir, name)
     path = f"{data_dir}/{name}.{file_format}"
-    return spark.read.load(path, file_format, SCHEMAS[name], **READ_OPTIONS[file_format])
+    if file_format == "csv":
+        return read_csv(spark, path, SCHEMAS[name])
+    return spark.read.load(path, file_format, SCHEMAS[name])
+
+
+def load_unknown(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet or JSON lines if the path ends like these, and else CSV with guessed types."""
+    file_format = path.rstrip("/").rpartition(".")[2]
+    if file_format in ("parquet", "json"):
+        return spark.read.load(filesystem.require(spark, path), file_format)
+    return read_csv(spark, path, infer_types=True)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -91,7 +101,7 @@ def stream_table(
     """Read the files of a table as a stream, including those that arrive later.
 
     A backlog is worked off in batches of about ``bytes_per_batch``, so that a stop never costs
-    more than one of them.
+    more than one of them. CSV files cannot be looked into beforehand, so each is read by one task.
     """
     file_format = _require_format(spark, data_dir, name)
     # A stream wants a folder or a pattern. As a pattern, the table may also be a single file.

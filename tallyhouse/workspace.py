@@ -30,13 +30,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[key]}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, freezes anything that could change on a second evaluation, and gives
     the optimizer the true size, so that it broadcasts the table only if it really is small.
+    A filter on the column ``by``, which must have few values, then reads only what it keeps.
     """
-    return files.store(rows, scratch_path(rows.sparkSession, "step"))
+    path = scratch_path(rows.sparkSession, "step")
+    return files.store_by(rows, path, by) if by else files.store(rows, path)
 
 
 @contextmanager
@@ -74,5 +76,6 @@ def _shared_root(spark: SparkSession) -> str:
         raise ConfigurationError(
             "Set spark.checkpoint.dir to a folder that every executor can reach."
         )
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    local = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(filesystem.make_temporary_folder(spark, local, "tallyhouse"))
     return context.getCheckpointDir()

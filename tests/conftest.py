@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of generated tables, with their everyday share of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the data folder sf0.01.", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

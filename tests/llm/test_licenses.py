@@ -72,7 +72,7 @@ def test_similarity_equals_a_dense_cosine_and_ties_go_to_the_last_name(table):
 
     def nearest(text):
         return max(
-            (round(sum(weight * vector(known)[word] for word, weight in vector(text).items()), 9), name)
+            (round(sum(w * vector(known)[word] for word, w in vector(text).items()), 9), name)
             for name, known in templates
         )
 

@@ -19,7 +19,7 @@ def test_odd_urls(table):
     # All addresses are made up for the test.
     long = "/en/" + "x" * 100_000
     expected = [
-        ("https://WWW.Example.com/en/a?b=/c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("s://WWW.Example.com/en/?b=/c", "www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://awww.example.com/en/#x", "awww.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tallyhouse.operators import hierarchy
+from tallyhouse.workspace import materialize
 from tests.support.comparison import assert_same_rows
 
 
@@ -63,3 +64,17 @@ def test_paths_sizes_and_causes(table, parents):
         hierarchy.unreached(rows, "id", "up"),
         [(node, parents[node], cause) for node, (_, cause) in walks.items() if cause],
     )
+
+
+def test_settled_nodes_are_not_written_again(table, monkeypatch):
+    parents = {**dict.fromkeys(range(100, 1100), 0), **_chain(0, 30, None)}
+    rows = table("id int, up int, label string", [(n, up, "n") for n, up in parents.items()])
+    written = []
+
+    def counting(*arguments, **options):
+        written.append(materialize(*arguments, **options))
+        return written[-1]
+
+    monkeypatch.setattr(hierarchy, "materialize", counting)
+    assert hierarchy.root_paths(rows, "id", "up", "label").count() == len(parents)
+    assert sum(step.where("state = 'rooted'").count() for step in written) == len(parents)

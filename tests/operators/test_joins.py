@@ -1,5 +1,6 @@
 """Joins, lookups, row repetition, pivots and reconciliation."""
 
+from collections import ChainMap
 from itertools import product
 from math import inf, nan
 
@@ -91,10 +92,19 @@ def test_wide_tables_keep_values_apart_that_differ_only_in_case(table):
     assert_same_rows(wide, [("r1", 1, 0, 2, 0), ("r2", 0, 4, 0, 3)])
 
 
-def test_too_wide_a_table_is_refused(spark):
-    cells = spark.range(pivots.MAX_WIDE_COLUMNS + 1).selectExpr("'r' AS row", "id", "1 AS total")
-    with pytest.raises(CheckFailedError, match="too many values"):
-        pivots.widen(cells, "row", "id", "total")
+def test_a_wide_table_of_any_width_comes_whole_in_blocks(spark):
+    cells = spark.range(10_001).selectExpr("'r' AS row", "id", "id + 1 AS total")
+    blocks = [block.first().asDict() for block in pivots.wide_blocks(cells, "row", "id", "total")]
+    assert max(map(len, blocks)) == pivots.BLOCK_COLUMNS + 1
+    assert ChainMap(*blocks) == {"row": "r", **{str(n): n + 1 for n in range(10_001)}}
+
+
+def test_blocks_side_by_side_keep_their_headings_apart(table):
+    rows = [("r", "A", 1), ("r", "B", 2), (None, "a", 3), (None, "a.b", 4), ("r", "c", 5)]
+    cells = table("row string, kind string, total int", rows)
+    wide = pivots.side_by_side(list(pivots.wide_blocks(cells, "row", "kind", "total", width=2)))
+    assert wide.columns == ["row", "A", "B", "a_2", "a.b", "c"]
+    assert_same_rows(wide, [("r", 1, 2, 0, 0, 5), (None, 0, 0, 3, 4, 0)])
 
 
 def test_reconciliation_allows_only_the_float_tolerance(table):

@@ -15,7 +15,15 @@ def _test_ids(rows, **options):
 
 
 @pytest.mark.parametrize(
-    "sizes", [{0: 7601, 1: 2400}, {0: 1, 1: 1}, {0: 3, 1: 3, 2: 3, None: 4}, {0: 1}, {}]
+    "sizes",
+    [
+        {0: 7601, 1: 2400},
+        {0: 1, 1: 1},
+        {0: 3, 1: 3, 2: 3, None: 4},
+        {0: 1},
+        {},
+        {None: 900, **{label: 1 + label % 9 for label in range(200)}},
+    ],
 )
 def test_sizes_are_exact_and_classes_are_fair(table, sizes):
     labels = [label for label, size in sizes.items() for _ in range(size)]
@@ -32,3 +40,10 @@ def test_only_the_seed_and_the_keys_decide(spark):
     assert _test_ids(rows.repartition(13)) == chosen
     assert len(_test_ids(rows, seed=43) & chosen) < 0.3 * len(chosen)
     assert 250 < sum(key < 1500 for key in chosen) < 350
+
+
+def test_the_way_for_many_classes_gives_the_same_split(spark, monkeypatch):
+    rows = spark.range(1001).selectExpr("id", "nullif(id * id % 13, 0) AS label")
+    chosen = _test_ids(rows)
+    monkeypatch.setattr("tallyhouse.operators.sampling._FEW_CLASSES", 1)
+    assert _test_ids(rows) == chosen

@@ -21,9 +21,8 @@ def test_custom_rules_see_the_normalized_value_and_the_first_failure_counts(tabl
         '{"place": {}}',
         "{}",
     ]
-    records = validation.with_json(table("body string", zip(bodies)), "record")
-    checked = validation.validate(records, fields).select("country", "floor", "errors")
-    assert checked.collect() == [
+    checked = validation.validate_bodies(table("body string", zip(bodies)), fields)
+    assert checked.select("country", "floor", "errors").collect() == [
         ("DE", 2, []),
         ("XA", None, [("place.address.code", "reserved")]),
         ("XYZ", None, [("place.address.code", "length")]),

@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckFailedError
@@ -16,10 +17,11 @@ from tallyhouse.plans.academic.enrollment_queries import (
 )
 from tallyhouse.plans.academic.integrity_queries import academic_load_rejects
 from tallyhouse.plans.academic.schema import RULES, load_records
-from tallyhouse.plans.academic.student_queries import directory
+from tallyhouse.plans.academic.student_queries import directory, student_major_codes
 from tallyhouse.sources.catalog import scratch_namespace
 from tallyhouse.sources.tables import SCHEMAS
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.folders import write_tables
 
 RUN_TIME = datetime(2026, 9, 1, tzinfo=timezone.utc)
 
@@ -105,6 +107,26 @@ def test_batches_merge_once_and_in_order(spark, table, tmp_path):
         stored.merge(2, table(SCHEMAS["enrollments"], []))
 
 
+def test_a_small_batch_rewrites_only_its_bucket(spark, table, tmp_path):
+    rows = [(student, 1, None, None, "A") for student in range(200)]
+    maintenance.EnrollmentTable(spark, str(tmp_path), 4).merge(
+        1, table(SCHEMAS["enrollments"], rows)
+    )
+    stored = maintenance.EnrollmentTable(spark, str(tmp_path))
+    stored.merge(2, table(SCHEMAS["enrollments"], [(0, 1, None, None, "B")]))
+
+    assert len(list(tmp_path.glob("table/batch=2/bucket=*"))) == len(stored.superseded()) == 1
+    expected = [(0, 1, None, None, "B", 1, 2), *((*row, 1, 1) for row in rows[1:])]
+    assert_same_rows(stored.read(), expected)
+
+
+def test_an_ambiguous_major_fails_instead_of_doubling_students(spark, tmp_path):
+    student = (1, "S1", "Ann", None, 7, None, None, None, None)
+    data_dir = write_tables(tmp_path, students=[student], majors=[(7, "A", "a"), (7, "B", "b")])
+    with pytest.raises(PySparkException, match="SCALAR_SUBQUERY_TOO_MANY_ROWS"):
+        student_major_codes(spark, data_dir).collect()
+
+
 def test_the_overview_comes_in_id_order(spark, sample_dir):
     rows = student_enrollment_overview(spark, sample_dir).collect()
     ids = [row.enroll_student_id if row.student_id is None else row.student_id for row in rows]

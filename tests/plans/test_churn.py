@@ -105,6 +105,22 @@ def test_neither_test_rows_nor_partitioning_affect_the_model(spark, sample_dir):
     assert_same_rows(first, rows_of(second))
 
 
+def test_a_bounded_forest_still_scores_everyone_and_beats_single_inputs(spark, sample_dir):
+    rows = model.split(load_table(spark, sample_dir, "churn_customers"))
+    stump = model.train(rows, model.ForestSettings(trees=3, max_rows=20)).stages[-1]
+    assert stump.totalNumNodes == 3
+
+    fitted = model.train(rows, model.ForestSettings(trees=50, max_rows=1000))
+    scored = model.score(rows, fitted).toPandas()
+    assert len(scored) == rows.count() and scored.probability.notna().all()
+    test = scored[scored.subset == "test"].fillna(0)
+    auc, *single = (
+        plain_statistics.pairwise_auc(test[column], test.churn)
+        for column in ("probability", *analysis.NUMERIC_INPUTS)
+    )
+    assert auc > max(max(area, 1 - area) for area in single)
+
+
 def test_without_customers_the_study_does_not_pass(spark, empty_dir):
     assert_same_rows(queries.churn_study(spark, empty_dir), [(0, *[None] * 3, 0, 0, None, False)])
     assert queries.churn_forest_predictions(spark, empty_dir).isEmpty()

@@ -66,6 +66,15 @@ def test_running_totals_shuffle_the_orders_by_range(spark, sample_dir, name):
     assert re.search(r"Exchange (\w+\(\w+)", plan)[1] == "hashpartitioning(_range"
 
 
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [("order_running_total", "orders", 2), ("academic_transcript", "enrollments", 1)],
+)
+def test_large_tables_are_not_scanned_over_and_over(spark, sample_dir, name, table, scans):
+    with temporary_settings(spark, {**UNAIDED, "spark.sql.maxMetadataStringLength": "1000"}):
+        assert physical_plan(QUERIES[name](spark, sample_dir)).count(f"sf0.01/{table}") == scans
+
+
 @pytest.mark.parametrize(
     "name",
     [

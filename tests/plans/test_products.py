@@ -10,6 +10,7 @@ from tallyhouse.plans.products import queries, sql
 from tallyhouse.plans.products.collection import Collection
 from tallyhouse.plans.products.etl import run_load
 from tallyhouse.sources.files import read_csv
+from tallyhouse.sources.folders import FolderSeries
 from tests.support import plain_json
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 
@@ -90,3 +91,26 @@ def test_a_dead_letter_that_was_cut_short_is_written_again(spark, tmp_path):
     for written in (tmp_path / "dead_letter" / "run=1").iterdir():
         written.unlink()
     assert_same_rows(collection.dead_letter(), [(0, 3, "down"), (1, 3, "down")])
+
+
+def test_a_stopped_collection_repeats_no_finished_bucket(spark, tmp_path, monkeypatch):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    async def lookup(request, call):
+        (calls / str(request["product_id"])).touch(exist_ok=False)
+
+    def stop_at_the_third(series, name, rows, write=FolderSeries.write):
+        if name.startswith("2of"):
+            raise KeyboardInterrupt
+        return write(series, name, rows)
+
+    policy = FetchPolicy(retry_waits=(), bucket_keys=20)
+    collection = Collection(spark, str(tmp_path), lookup, policy)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(FolderSeries, "write", stop_at_the_third)
+        collection.start(_ids(spark, 70))
+    assert 0 < len(list(calls.iterdir())) < 70 and not collection.runs()
+
+    collection.start(_ids(spark, 70))
+    assert_same_rows(collection.state(), [(key, 1, 1, None, None) for key in range(70)])

@@ -59,24 +59,24 @@ def test_churn_follows_the_planted_rule(spark, sample_dir):
         _assert_share(members & (customers.churn == 1), share * chance)
 
 
-def test_only_purchases_and_refunds_carry_money(spark, sample_dir):
-    events = queries.synthetic_event_table(spark, sample_dir).toPandas()
+def test_only_purchases_and_refunds_carry_money(spark):
+    events = synthetic.shop_events(spark, 15_000).toPandas()
     assert ((events.amount > 0) == events.event_type.isin(["purchase", "refund"])).all()
     for event_type, weight in synthetic.EVENT_TYPES.items():
         _assert_share(events.event_type == event_type, weight / 100)
 
 
-def test_orders_come_with_dirt(spark, sample_dir):
-    orders = queries.synthetic_sales_table(spark, sample_dir).toPandas()
+def test_orders_come_with_dirt(spark):
+    orders = synthetic.sales_orders(spark, 8_000).toPandas()
     _assert_share(orders.region.isna(), 0.06)
     _assert_share(orders.quantity >= 500, 0.01)
     _assert_share(orders.unit_price < 0, 0.005)
 
 
-def test_user_responses_have_four_kinds_of_bad_records(spark, sample_dir):
-    files = [row.asDict() for row in queries.synthetic_user_files(spark, sample_dir).collect()]
+def test_user_responses_have_four_kinds_of_bad_records(spark):
+    files = [row.asDict() for row in synthetic.user_files(spark, 200).collect()]
     errors = [plain_json.check_user(user).errors for *_, user in plain_json.records(files, "users")]
-    assert len(errors) == synthetic.USERS_PER_FILE * len(read_table(sample_dir, "json_files"))
+    assert len(errors) == synthetic.USERS_PER_FILE * 200
     _assert_share(pd.Series(map(bool, errors)), 1 - 0.975**4)
     assert set().union(*errors) == {
         ("age", "range"),

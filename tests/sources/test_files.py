@@ -6,11 +6,13 @@ from math import inf, nan
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingInputError, OutputExistsError
+from tallyhouse.errors import CheckFailedError, MissingInputError, OutputExistsError
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.files import CsvLayout, read_csv, read_documents, store
 from tallyhouse.sources.tables import load_table, register_views, save_table
-from tests.support.comparison import assert_same_rows
+from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.odd_rows import WEB_LOGS
 
 
@@ -45,13 +47,34 @@ def test_without_a_schema_columns_are_text_or_inferred(spark, tmp_path):
     assert read_csv(spark, str(path), infer_types=True).dtypes == [("a", "int"), ("b", "double")]
 
 
-def test_a_wrong_header_fails_unless_columns_go_by_position(spark, tmp_path):
+def test_columns_go_by_name_unless_they_are_taken_by_position(spark, tmp_path):
     path = tmp_path / "in.csv"
-    path.write_text("b,a\n1,2\n")
+    path.write_text("B,extra,timestamp,first\n1,2,3,4\n")
+    schema = "a int, b int, ts int"
+    with pytest.raises(CheckFailedError, match=r"lacks the columns \['a'\]"):
+        read_csv(spark, str(path), schema)
+    by_name = read_csv(spark, str(path), schema, CsvLayout(headings={"First": "a"}))
+    assert_same_rows(by_name, [(4, 1, 3)])
+    assert_same_rows(read_csv(spark, str(path), schema, CsvLayout(check_header=False)), [(1, 2, 3)])
+
+
+def test_files_whose_headers_disagree_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, str(path), "a int, b int").collect()
-    by_position = read_csv(spark, str(path), "a int, b int", CsvLayout(check_header=False))
-    assert_same_rows(by_position, [(1, 2)])
+        read_csv(spark, str(tmp_path), "a int, b int").collect()
+
+
+def test_quoted_line_breaks_are_kept_and_plain_files_are_still_split(spark, tmp_path):
+    folder = tmp_path / "a folder" / "majors.csv"
+    folder.mkdir(parents=True)
+    header, plain = "major_id,code,name\n", [(n, 'a,"b"', "c") for n in range(5000)]
+    (folder / "plain.csv").write_text(header + "".join(f'{n},"a,""b""",c\n' for n, *_ in plain))
+    (folder / "broken 100%.csv").write_text(header + '-1,5" pipe,"Nor\nva""le\n"\n-2,x,y\n')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = load_table(spark, str(folder.parent), "majors")
+        assert_same_rows(rows, [*plain, (-1, '5" pipe', 'Nor\nva"le\n'), (-2, "x", "y")])
+        assert len(set(rows_of(rows.select(F.spark_partition_id())))) > 5
 
 
 def test_documents_are_read_whole(spark, tmp_path):

@@ -37,10 +37,13 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """Require the same columns and the same rows, in any order, as the SQL gives."""
+    """Require the same columns, types of values and rows, in any order, as the SQL gives."""
     columns, expected = run_sql(data_dir, statement)
+    found = rows_of(frame)
     assert frame.columns == columns
-    assert_same_rows(frame, expected)
+    assert_same_rows(found, expected)
+    for name, ours, theirs in zip(columns, zip(*found), zip(*expected)):
+        assert set(map(type, ours)) == set(map(type, theirs)), f"{name} has another type"
 
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

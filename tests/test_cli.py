@@ -6,6 +6,8 @@ import shlex
 import pytest
 
 from tallyhouse.cli import main
+from tallyhouse.sources.reports import ReportStore
+from tests.support.comparison import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,28 @@ def test_jobs_run_on_a_single_file(spark, tmp_path, capsys, content, command, pr
     assert printed in capsys.readouterr().out
 
 
+def test_a_plain_export_is_reviewed_with_yearly_counts_and_a_list_length(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Title,Date\nHarbor,3/7/24\nHarbor,3/7/23\nMeadow,3/8/24\n")
+    assert main(["viewing-review", f"{tmp_path}/in.csv", f"{tmp_path}/out", "--top", "1"]) == 0
+    reports = ReportStore(spark, f"{tmp_path}/out")
+    assert_same_rows(reports.history("top_titles").select("viewer_id", "show_key"), [(1, "Harbor")])
+    yearly = reports.history("yearly_counts").select("view_year", "views")
+    assert_same_rows(yearly, [(2023, 1), (2024, 2)])
+
+
+def test_an_unknown_file_is_profiled_and_queried(spark, tmp_path, capsys):
+    (tmp_path / "in.csv").write_text('city,max. temp\n"Nor\nvale",1.5\nEstmere,\nSudholm,2.25\n')
+    assert main(["profile", f"{tmp_path}/in.csv", "--save", f"{tmp_path}/out"]) == 0
+    profile = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(
+        profile.select("column_name", "data_type", "row_count", "missing", "max_value"),
+        [("city", "string", 3, 0, None), ("max. temp", "double", 3, 1, 2.25)],
+    )
+    statement = "SELECT sum(`max. temp`) FROM weather"
+    assert main(["sql", statement, "--table", f"weather={tmp_path}/in.csv"]) == 0
+    assert "3.75" in capsys.readouterr().out
+
+
 def test_a_second_collection_picks_up_what_failed(spark, tmp_path, capsys):
     (tmp_path / "ids.csv").write_text("product_id\n1\n2\n")
     (tmp_path / "1.json").write_text(json.dumps({"name": "first"}))
