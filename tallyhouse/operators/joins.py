@@ -95,10 +95,22 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: str) -
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Part the rows of hot keys from all others, at the cost of a scan of the key columns."""
-    is_hot = _hot_key_test(rows, keys)
+    is_hot = hot_key_test(rows, keys)
     return rows.where(is_hot), rows.where(~is_hot)
 
 
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Sketch the key columns of ``rows``, and give a condition that holds for their hot keys.
+
+    It only decides which way a key is handled, so results are exact whatever the sketch reports.
+    """
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quote_name(k)} AS {types[k]})' for k in keys)})"
+    hot = heavy_hitters(rows, F.expr(key_hash), HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
+    listed = ", ".join(f"{found.item}L" for found in hot)
+    return F.expr(f"{key_hash} IN ({listed})" if hot else "false")
+
+
 def with_match(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """Keep the parents whose ``key`` occurs in ``children``, however often."""
     return parents.join(children.select(key).distinct(), key, "left_semi")
@@ -182,21 +194,9 @@ def _salted_join(
     """Broadcast a small table. Copy a large one's hot rows to every task, and shuffle the rest."""
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), keys)
-    is_hot = _hot_key_test(rows if origin is None else origin, keys)
+    is_hot = hot_key_test(rows if origin is None else origin, keys)
     salt, salts = unused_name("_salt", rows, table), shuffle_partitions(rows.sparkSession)
     # The partition number spreads even identical rows, and a retried task finds it unchanged.
     salted = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return join(salted, table.withColumn(salt, F.explode(every_salt)), [*keys, salt]).drop(salt)
-
-
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Sketch the key columns of ``rows``, and give a condition that holds for their hot keys.
-
-    It only decides which way a key is handled, so results are exact whatever the sketch reports.
-    """
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({quote_name(k)} AS {types[k]})' for k in keys)})"
-    hot = heavy_hitters(rows, F.expr(key_hash), HOT_KEY_SHARE, HOT_KEY_SHARE / 2).collect()
-    listed = ", ".join(f"{found.item}L" for found in hot)
-    return F.expr(f"{key_hash} IN ({listed})" if hot else "false")

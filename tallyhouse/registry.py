@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,14 @@ _QUERY_MODULES = (
 
 def named_queries() -> dict[str, Query]:
     """Give all queries by name, grouped by subject."""
+    modules = (import_module(f"tallyhouse.{path}") for path in _QUERY_MODULES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """Give the queries that one module defines, by name."""
     return {
         name: member
-        for module in (import_module(f"tallyhouse.{path}") for path in _QUERY_MODULES)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_query(member)
     }

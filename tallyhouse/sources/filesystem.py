@@ -36,13 +36,18 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new random name. It is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new folder with a random name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._made, True)
 
 
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> str:

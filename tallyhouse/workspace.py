@@ -23,11 +23,7 @@ _shipped_to: set[str] = set()
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Name a new path on shared storage that lasts until the application ends."""
-    root = _shared_root(spark)
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _application_folders:
-        _application_folders[key] = filesystem.make_temporary_folder(spark, root, "tallyhouse")
-    return f"{_application_folders[key]}/{label}-{uuid4().hex[:12]}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -41,6 +37,23 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     return files.store_by(rows, path, by) if by else files.store(rows, path)
 
 
+class Succession:
+    """Scratch tables of which each takes the place of the one before, so that none pile up."""
+
+    def __init__(self) -> None:
+        self._latest: filesystem.TemporaryFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may derive from the table before, and then remove that one."""
+        spark = rows.sparkSession
+        folder = filesystem.TemporaryFolder(spark, _application_folder(spark), "step")
+        stored = files.store(rows, f"{folder.path}/rows")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep repeatable rows on the executors while a block writes several outputs from them."""
@@ -67,6 +80,14 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = filesystem.TemporaryFolder(spark, root, "tallyhouse").path
+    return _application_folders[key]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -77,5 +98,5 @@ def _shared_root(spark: SparkSession) -> str:
             "Set spark.checkpoint.dir to a folder that every executor can reach."
         )
     local = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(filesystem.make_temporary_folder(spark, local, "tallyhouse"))
+    context.setCheckpointDir(filesystem.TemporaryFolder(spark, local, "tallyhouse").path)
     return context.getCheckpointDir()

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import ConfigurationError, MissingInputError, OutputExistsError
+from tallyhouse.sources import filesystem
 from tallyhouse.sources.catalog import Namespace, scratch_namespace
 from tallyhouse.sources.reports import ReportStore
-from tallyhouse.workspace import materialize, scratch_path
+from tallyhouse.workspace import Succession, materialize, scratch_path
 from tests.support.comparison import assert_same_rows
 
 MARCH, MAY = "20260301_090000", "20260501_090000"
@@ -80,6 +81,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_step_is_removed_only_once_its_successor_is_stored(spark):
+    steps = Succession()
+    first = steps.materialize(spark.range(1))
+    with pytest.raises(PySparkException, match="stopped"):
+        steps.materialize(first.selectExpr("int(raise_error('stopped')) AS id"))
+    second = steps.materialize(first.selectExpr("id + 1 AS id"))
+    assert_same_rows(second, [(1,)])
+    assert not filesystem.exists(spark, first.inputFiles()[0])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
