@@ -1,17 +1,18 @@
 """CSV, JSON and Parquet files, with one CSV dialect for reading and writing."""
 
-from collections.abc import Collection, Mapping, Sequence
+import csv
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.errors import OutputExistsError, check
-from tallyhouse.functions.text import quote_name
+from tallyhouse.functions.text import quote_name, quote_text
 from tallyhouse.session import concurrently
 from tallyhouse.sources import filesystem
 
@@ -26,6 +27,7 @@ _USUAL_HEADINGS = {"timestamp": "ts", "date": "view_date"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WHOLE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_HEADER_LINES = 1_000
 
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -33,7 +35,7 @@ _MICROSECONDS = {
 }
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV_DIALECT, **_KEEP_PADDING, **_MICROSECONDS},
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
@@ -83,22 +85,29 @@ def read_csv(
     one that the header lacks is an error unless it has one of the ``defaults``. Without a schema
     the header names the columns, which are text unless ``infer_types`` spends a pass on guessing.
     """
-    read = partial(_scan_csv, spark, filesystem.require(spark, path))
-    header, spanning = concurrently(
-        spark, [lambda: read().schema, partial(_files_with_spanning_fields, spark, path, layout)]
+    lines = spark.read.text(filesystem.require(spark, path))
+    written, spanning = concurrently(
+        spark, [partial(read_header, lines), partial(_files_with_spanning_fields, lines, layout)]
     )
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = distinct_names(written or (wanted.names if wanted else []))
+    # Columns that come from the names of the folders stand last.
+    found = [*(StructField(name, StringType()) for name in names), *lines.drop("value").schema]
     if infer_types:
-        header = read(inferSchema=True, multiLine=bool(layout.multiline or spanning)).schema
-    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema or header
-    written = header.names or wanted.names
-    headings = _find_headings(written, wanted.names, layout, defaults or {})
+        multiline = bool(layout.multiline or spanning)
+        guessed = scan_csv(spark, path, inferSchema=True, multiLine=multiline).schema
+        found = [StructField(column.name, guess.dataType) for column, guess in zip(found, guessed)]
+    header = StructType(found)
+    wanted = wanted or header
+    headings = _find_headings(header.names, wanted.names, layout, defaults or {})
     types = {heading: wanted[name].dataType for name, heading in headings.items()}
-    as_written = [StructField(heading, types.get(heading, StringType())) for heading in written]
+    as_written = [StructField(name, types.get(name, StringType())) for name in header.names]
 
-    scan = partial(read, schema=StructType(as_written), enforceSchema=not layout.check_header)
+    by_position = not layout.check_header or names != written
+    scan = partial(scan_csv, spark, path, schema=StructType(as_written), enforceSchema=by_position)
     rows = scan(multiLine=bool(layout.multiline))
     if spanning:
-        is_spanning = F.col("_metadata.file_path").isin(spanning)
+        is_spanning = comes_from(spanning)
         rows = rows.where(~is_spanning).union(scan(multiLine=True).where(is_spanning))
     columns = (
         quote_name(headings[column.name])
@@ -109,6 +118,41 @@ def read_csv(
     return rows.select(*columns).toDF(*wanted.names)
 
 
+def scan_csv(spark: SparkSession, path: str, **options: Any) -> DataFrame:
+    """Read CSV files in the shared dialect, by position and line by line unless told otherwise."""
+    settings = {**READ_OPTIONS["csv"], "multiLine": False, "enforceSchema": True, **options}
+    return spark.read.load(path, "csv", **settings)
+
+
+def read_header(lines: DataFrame) -> list[str]:
+    """Give the names in the header of one of the files of a text scan, as they are written."""
+    leading = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    first = leading.head(1)
+    if first and first[0].value.count('"') % 2:
+        first = leading.head(_HEADER_LINES)
+    return next(csv.reader(line.value + "\n" for line in first), [])
+
+
+def distinct_names(header: Iterable[str]) -> list[str]:
+    """Add its position, from 1, to each name that is empty or has come before in any case."""
+    names: dict[str, str] = {}
+    for position, name in enumerate(header, 1):
+        while not name or name.lower() in names:
+            name += f"_{position}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether a line of CSV is anything but whole fields."""
+    return line.contains('"') & ~line.rlike(_WHOLE_FIELDS)
+
+
+def comes_from(files: Iterable[str]) -> Column:
+    """Tell whether a row is from one of these files. A filter on it skips the others unread."""
+    return F.expr(f"_metadata.file_path IN ({', '.join(map(quote_text, files))})")
+
+
 def store(
     rows: DataFrame, path: str, file_format: str = "parquet", *, overwrite: bool = False
 ) -> DataFrame:
@@ -119,7 +163,7 @@ def store(
     """
     spark = rows.sparkSession
     with _writing(spark, path, overwrite) as target:
-        rows.write.save(target, file_format, **_WRITE_OPTIONS[file_format])
+        rows.write.save(target, file_format, **WRITE_OPTIONS[file_format])
     return spark.read.load(path, file_format, rows.schema, **READ_OPTIONS[file_format])
 
 
@@ -143,16 +187,11 @@ def _writing(spark: SparkSession, path: str, overwrite: bool) -> AbstractContext
     return filesystem.overwriting(spark, path)
 
 
-def _scan_csv(spark: SparkSession, path: str, **options: Any) -> DataFrame:
-    return spark.read.load(path, "csv", **{**READ_OPTIONS["csv"], "multiLine": False, **options})
-
-
-def _files_with_spanning_fields(spark: SparkSession, path: str, layout: CsvLayout) -> list[str]:
+def _files_with_spanning_fields(lines: DataFrame, layout: CsvLayout) -> list[str]:
     """Name the files with a line that ends inside quotes. Spark holds all file names anyway."""
     if layout.multiline is not None:
         return []
-    line = F.col("value")
-    broken = spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_FIELDS))
+    broken = lines.where(ends_inside_quotes(F.col("value")))
     return [file for (file,) in broken.select("_metadata.file_path").distinct().collect()]
 
 

@@ -1,15 +1,18 @@
-"""The log report from CSV files, and the error bounds of the sketched queries."""
+"""The log report and import from CSV files, and the error bounds of the sketched queries."""
 
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import CheckFailedError, MissingInputError
 from tallyhouse.operators.counting import heavy_hitters
 from tallyhouse.plans.weblogs import analysis, queries, sql
+from tallyhouse.plans.weblogs.importing import LogColumns, import_logs
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.files import CsvLayout, store
 from tallyhouse.sources.tables import load_table
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.folders import read_table
 
 
@@ -28,6 +31,44 @@ def test_report_from_csv_files(spark, odd_dir, tmp_path):
     assert_matches_sql(analysis.traffic_report(logs), odd_dir, sql.LOG_REPORT)
 
 
+def test_each_file_is_imported_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "some logs"
+    folder.mkdir()
+    contents = {
+        "long [1].csv": "﻿ip,timestamp,path,status\n" + "a,t,/,200\n" * 5000,
+        "turned.csv": 'status,path,ts,ip,user_agent\n 5 ,"/a\rb\r\n""c\\",,"",봄\ncut\n',
+        "extra.csv": "\nIP,ip,ts,path,status\r\nedge,b,t,/,200\r\nIP,ip,ts,path,404\r\n",
+        "bare.csv": "ip,timestamp,path,status\n",
+        "empty.csv": "",
+    }
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode())
+    columns = LogColumns(("ip", "ts", "path", "status", "user_agent"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        stored = import_logs(spark, str(folder), str(tmp_path / "out"), columns)
+    assert len(stored.inputFiles()) > 5
+    assert_same_rows(
+        stored,
+        [
+            *[("a", "t", "/", "200", None)] * 5000,
+            ("", "", '/a\rb\r\n"c\\', " 5 ", "봄"),
+            ("", "", "", "cut", ""),
+            ("b", "t", "/", "200", None),
+            ("ip", "ts", "path", "404", None),
+        ],
+    )
+
+
+def test_an_import_stops_without_input_or_at_a_header_that_lacks_a_column(spark, tmp_path):
+    with pytest.raises(MissingInputError):
+        import_logs(spark, f"{tmp_path}/*.csv", str(tmp_path / "out"))
+    (tmp_path / "good.csv").write_text("ip,ts,path,status\n")
+    (tmp_path / "bad.csv").write_text("ip,ts,path,Status\n")
+    with pytest.raises(CheckFailedError, match=r"bad.csv lacks the columns \['status'\]"):
+        import_logs(spark, f"{tmp_path}/*.csv", str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_heavy_addresses(spark, data_dir):
     counts = Counter(row["ip"] or "" for row in read_table(data_dir, "web_logs"))
     _assert_heavy(dict(queries.log_heavy_ips_approx(spark, data_dir).collect()), counts)

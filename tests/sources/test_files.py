@@ -47,6 +47,13 @@ def test_without_a_schema_columns_are_text_or_inferred(spark, tmp_path):
     assert read_csv(spark, str(path), infer_types=True).dtypes == [("a", "int"), ("b", "double")]
 
 
+def test_empty_and_repeated_headings_are_told_apart(spark, tmp_path):
+    path = tmp_path / "in.csv"
+    path.write_text(",a,A\n0,1,2\n")
+    rows = read_csv(spark, str(path), infer_types=True)
+    assert (rows.columns, rows_of(rows)) == (["_1", "a", "A_3"], [(0, 1, 2)])
+
+
 def test_columns_go_by_name_unless_they_are_taken_by_position(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text("B,extra,timestamp,first\n1,2,3,4\n")
