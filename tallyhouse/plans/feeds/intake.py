@@ -51,7 +51,7 @@ def documents_of(json_files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def list_records(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Give ``file_id``, ``record_index``, ``input`` and the unchecked ``record`` of every record."""
+    """List all records with ``file_id``, ``record_index``, ``input`` and the raw ``record``."""
     rows = unpack_records(spread(documents, "file_id"), feed.records_path)
     return rows.where("record_index IS NOT NULL").drop("body", "records")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.feeds import intake
 from tallyhouse.plans.feeds.definitions import MONTHLY_SALES, USERS, Feed
+from tallyhouse.plans.feeds.trend import monthly_trend
 from tallyhouse.sources.tables import load_table
 from tallyhouse.workspace import scratch_path
 
@@ -50,5 +51,11 @@ def monthly_sales_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid.unionByName(valid, allowMissingColumns=True)
 
 
+def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each region's valid revenue per month, its growth and its running total."""
+    checked = intake.check_documents(_documents(spark, data_dir, MONTHLY_SALES), MONTHLY_SALES)
+    return monthly_trend(intake.separate(checked, MONTHLY_SALES).valid)
+
+
 def _documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return intake.documents_of(load_table(spark, data_dir, "json_files"), feed)

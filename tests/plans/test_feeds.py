@@ -1,12 +1,14 @@
 """Feed validation, against the same rules applied record by record in plain Python."""
 
 import json
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 from tallyhouse.plans.feeds import queries
 from tallyhouse.plans.feeds.definitions import USERS
 from tallyhouse.plans.feeds.intake import file_account, run_intake
+from tallyhouse.plans.feeds.trend import monthly_trend
 from tallyhouse.sources.files import read_documents
 from tallyhouse.streaming.queries import users_validate_stream
 from tests.support import plain_json
@@ -68,6 +70,40 @@ def test_monthly_sales(spark, data_dir):
     assert_same_rows(queries.monthly_sales_validate(spark, data_dir), expected)
 
 
+def test_monthly_trend(spark, data_dir):
+    amounts = defaultdict(list)
+    for *_, record in _records(data_dir, "monthly_sales"):
+        if not (sale := plain_json.check_sale(record)).errors:
+            month = plain_json.text(record.get("month")) or ""
+            is_month = re.fullmatch("[0-9]{4}-(0[1-9]|1[0-2])", month)
+            amounts[sale.values[0], month if is_month else None].append(sale.values[1])
+    expected = []
+    for (region, month), own in amounts.items():
+        growth = running = None
+        if month:
+            year, index = divmod(12 * int(month[:4]) + int(month[5:]) - 2, 12)
+            before = amounts.get((region, f"{year:04d}-{index + 1:02d}"))
+            growth = before and sum(own) / sum(before)
+            so_far = [m for r, m in amounts if r == region and m and m <= month]
+            running = sum(sum(amounts[region, earlier]) for earlier in so_far)
+        expected.append((region, month, len(own), sum(own), growth, running))
+    assert_same_rows(queries.monthly_sales_trend(spark, data_dir), expected)
+
+
+def test_growth_crosses_the_end_of_a_year_but_no_gap(table):
+    months = ["2025-12", "2026-01", "2026-01", "2026-03", "2026-13", "2026-1", "2026-04\n", None]
+    sales = table("sales_month string", zip(months)).selectExpr("*", "'a' region", "2d amount")
+    assert_same_rows(
+        monthly_trend(sales).drop("region"),
+        [
+            ("2025-12", 1, 2.0, None, 2.0),
+            ("2026-01", 2, 4.0, 2.0, 6.0),
+            ("2026-03", 1, 2.0, None, 8.0),
+            (None, 4, 8.0, None, None),
+        ],
+    )
+
+
 def test_streamed_files_are_accounted_for(spark, data_dir):
     files = plain_json.records_by_file(read_table(data_dir, "json_files"), "users")
     counts = Counter((file, not checked.errors) for file, _, checked in _checked_users(data_dir))
