@@ -23,6 +23,7 @@ from tallyhouse.workspace import materialize
 TOP_TITLES = 10
 TOP_BINGES = 5
 BINGE_EPISODES = 3
+CATEGORIES = ("series", "film", "unknown")
 
 _LONGEST_FIRST = (descending("episodes"), SortKey("watched_on"), SortKey("show_key"))
 _MONTH_COLUMNS = {month: f"m{month:02d}" for month in range(1, 13)}

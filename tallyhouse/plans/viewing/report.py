@@ -60,7 +60,7 @@ def _summary(tally: DataFrame, shows: DataFrame, binges: DataFrame) -> DataFrame
         F.expr("sum(views) AS views"),
         *(
             F.expr(f"sum(if(category = '{category}', views, 0)) AS {category}_views")
-            for category in ("series", "film", "unknown")
+            for category in analysis.CATEGORIES
         ),
         F.expr("count_if(show_key != '') AS distinct_titles"),
         F.expr("min_by(show_key, (-views, show_key)) FILTER (WHERE show_key != '') AS top_title"),

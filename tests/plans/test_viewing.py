@@ -2,14 +2,19 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
+from tallyhouse.errors import MissingInputError
 from tallyhouse.plans.viewing import queries, sql
 from tallyhouse.plans.viewing.parsing import read_exports
+from tallyhouse.plans.viewing.personal import REVIEW_TABLE, review_export
 from tallyhouse.plans.viewing.report import publish_review
-from tallyhouse.sources.files import CsvLayout
+from tallyhouse.sources.files import CsvLayout, store
 from tallyhouse.sources.reports import ReportStore
 from tallyhouse.sources.tables import load_table
 from tests.support import plain_statistics
 from tests.support.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.folders import read_table, write_tables
 
 
 def _by_viewer(data_dir, statement):
@@ -82,3 +87,56 @@ def test_exports_in_a_folder_per_viewer_keep_their_unreadable_rows(spark, tmp_pa
 
     assert_same_rows(tables["unreadable_dates"], [(7, "Harbor", "2/30/24", 2)])
     assert tables["summary"].select("viewer_id", "series_views", "span_days").first() == (7, 3, 0)
+
+
+def test_the_review_of_one_plain_export_agrees_with_its_parts(spark, data_dir, tmp_path):
+    views = [(1, row["title"], row["view_date"]) for row in read_table(data_dir, "viewing_history")]
+    one_viewer = write_tables(tmp_path / "tables", viewing_history=views)
+    history = load_table(spark, one_viewer, "viewing_history")
+    store(history.drop("viewer_id").toDF("Title", "Date"), str(tmp_path / "export"), "csv")
+
+    def rows(statement):
+        return sorted(_by_viewer(one_viewer, statement)[1], key=repr)
+
+    classified, binges = rows(sql.VIEWING_CLASSIFY_TITLES), rows(sql.VIEWING_BINGE_DAYS)
+    kinds = Counter(category for *_, category in classified)
+    _, calendar = run_sql(one_viewer, sql.VIEWING_CALENDAR_MATRIX)
+    sections = {
+        "kpi": {
+            "views": len(views),
+            "span_days": max((row[-1] for row in rows(sql.VIEWING_DATE_SPANS)), default=None),
+            "binges": len(binges),
+            "distinct_titles": len({show for *_, show, _ in classified if show}),
+        },
+        "category": {kind: kinds[kind] for kind in ("series", "film", "unknown")},
+        "year": {str(year): count for year, count in rows(sql.VIEWING_YEARLY_COUNTS)},
+        "weekday": {name: count for _, name, *_, count in sorted(calendar)},
+    }
+    tests = [_weekend_tests(one_viewer).get(1), *(rows(sql.VIEWING_WEEKDAY_CHI2) or [None])]
+    expected = [
+        *(
+            (section, place, label, None, figure, None)
+            for section, figures in sections.items()
+            for place, (label, figure) in enumerate(figures.items(), 1)
+        ),
+        *(
+            ("test", place, label, None, None, test and test[-1])
+            for place, label, test in zip((1, 2), ("weekend_p", "weekday_p"), tests)
+        ),
+        *(("title", *row, None) for row in rows(sql.VIEWING_TOP_TITLES)),
+        *(("binge", at, show, str(day), count, None) for show, day, count, at in binges if at <= 5),
+    ]
+    assert_same_rows(review_export(spark, f"{tmp_path}/export", f"{tmp_path}/out"), expected)
+
+
+def test_reviews_of_an_export_are_kept_run_by_run(spark, tmp_path):
+    path, folder = tmp_path / "export.csv", str(tmp_path / "out")
+    with pytest.raises(MissingInputError):
+        review_export(spark, str(path), folder)
+    path.write_text("Title,Date\nHarbor,3/7/24\nHarbor,3/7/23\nMeadow,3/8/24\n")
+    for top in (1, 2):
+        review_export(spark, str(path), folder, top=top, stamp=f"2026030{top}_090000")
+    reports = ReportStore(spark, folder)
+    titles = reports.history(REVIEW_TABLE).where("section = 'title'").groupBy("run_stamp").count()
+    assert_same_rows(titles, [("20260301_090000", 1), ("20260302_090000", 2)])
+    assert reports.history("calendar").count() == 14
