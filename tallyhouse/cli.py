@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import TallyhouseError
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.operators.fetch import FetchPolicy
-from tallyhouse.operators.profiling import diagnose
 from tallyhouse.plans.academic.loading import load_all
 from tallyhouse.plans.academic.schema import load_records
+from tallyhouse.plans.adhoc.exploring import diagnose_files, query_files, read_any
 from tallyhouse.plans.churn.analysis import read_customers
 from tallyhouse.plans.churn.model import score
 from tallyhouse.plans.churn.study import run_study
@@ -29,15 +29,17 @@ from tallyhouse.plans.samples.campus import write_campus
 from tallyhouse.plans.samples.synthetic import write_samples
 from tallyhouse.plans.viewing.analysis import TOP_TITLES
 from tallyhouse.plans.viewing.parsing import read_exports
+from tallyhouse.plans.viewing.personal import review_export
 from tallyhouse.plans.viewing.report import publish_review
 from tallyhouse.plans.weblogs.analysis import read_logs, traffic_report
+from tallyhouse.plans.weblogs.importing import LogColumns, import_logs
 from tallyhouse.registry import named_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import Namespace
 from tallyhouse.sources.files import CsvLayout, read_csv, read_documents, store
 from tallyhouse.sources.lookups import http_lookup
 from tallyhouse.sources.reports import ReportStore
-from tallyhouse.sources.tables import load_unknown, register_views
+from tallyhouse.sources.tables import register_views
 from tallyhouse.streaming import aggregations
 from tallyhouse.streaming.intake import LiveIntake
 
@@ -76,17 +78,17 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a Spark SQL statement on the tables of a data folder, or on any other files."""
+    """Run a Spark SQL statement on the tables of a data folder, or on files named by path."""
     if args.data_dir:
         register_views(spark, args.data_dir)
     for name, path in args.table:
-        load_unknown(spark, path).createOrReplaceTempView(name)
-    return spark.sql(args.statement)
+        read_any(spark, path).createOrReplaceTempView(name)
+    return query_files(spark, args.statement)
 
 
 def _profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give the types, missing values and distributions of an unknown CSV, Parquet or JSON table."""
-    return diagnose(load_unknown(spark, args.input))
+    return diagnose_files(spark, args.input)
 
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
@@ -100,6 +102,12 @@ def _traffic_report(spark: SparkSession, args: Arguments) -> DataFrame:
     return traffic_report(read_logs(spark, args.input, _layout(args)))
 
 
+def _import_logs(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Gather CSV access logs with differing headers into one Parquet table."""
+    headings = {**LogColumns().headings, **dict(args.heading)}
+    return import_logs(spark, args.input, args.output, LogColumns(args.columns, headings=headings))
+
+
 def _event_summary(spark: SparkSession, args: Arguments) -> DataFrame:
     """Summarize the amounts in CSV event files."""
     return summarize(read_events(spark, args.input, _layout(args)))
@@ -123,6 +131,13 @@ def _viewing_review(spark: SparkSession, args: Arguments) -> DataFrame:
     return publish_review(history, ReportStore(spark, args.output), args.stamp, args.top)["summary"]
 
 
+def _review_export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the whole review of one person's CSV export of titles and dates."""
+    return review_export(
+        spark, args.input, args.output, top=args.top, stamp=args.stamp, layout=_layout(args)
+    )
+
+
 def _churn_study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Study CSV customer files and save the trained model."""
     customers = read_customers(spark, args.input, _layout(args))
@@ -187,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for positional in positionals:
             command.add_argument(positional)
-        command.add_argument("--show", type=int, default=40, help="result rows to print")
+        command.add_argument("--show", type=int, default=50, help="result rows to print")
         command.add_argument("--save", metavar="PATH", help="also write the result to a new path")
         command.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")
         return command
@@ -220,6 +235,10 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows", type=int, default=100_000, help="records per table")
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
+    gather = add(_import_logs, "input", "output")
+    gather.add_argument("--columns", nargs="+", default=LogColumns.wanted, help="columns to keep")
+    add_pairs(gather, "--heading", "HEADING=COLUMN", "another name that a header uses")
+
     add_csv_job(_traffic_report)
     add_csv_job(_event_summary)
     clean = add_csv_job(_clean_sales, "output")
@@ -227,10 +246,11 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add_csv_job(_sales_report, "output")
     report.add_argument("--top", type=int, default=TOP_CATEGORIES, help="categories to list")
-    review = add_csv_job(_viewing_review, "output")
-    review.add_argument("--top", type=int, default=TOP_TITLES, help="titles to list per viewer")
+    reviews = [add_csv_job(run, "output") for run in (_viewing_review, _review_export)]
+    for review in reviews:
+        review.add_argument("--top", type=int, default=TOP_TITLES, help="titles to list per viewer")
     study = add_csv_job(_churn_study, "output")
-    for stamped in (report, review, study):
+    for stamped in (report, *reviews, study):
         stamped.add_argument("--stamp", help="such as 20260301_090000; by default the present time")
     add_csv_job(_churn_score, "model")
 

@@ -1,6 +1,6 @@
 """Describing a table before it is cleaned or modelled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ DISTRIBUTION_COLUMNS = ("mean_value", "std_dev", "min_value", "q1", "q2", "q3",
 # A value this close to a box plot's fence counts as inside, whatever the rounding of the fence.
 FENCE_TOLERANCE = 1e-9
 
+_INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
+
 
 def shape(rows: DataFrame) -> DataFrame:
     """List the columns: ``position``, ``column_name``, ``data_type`` and the ``row_count``."""
@@ -35,29 +37,30 @@ def profile_typed(rows: DataFrame) -> DataFrame:
     Missing means null, and in numbers also NaN or infinite.
     """
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    numbers = {name: finite(F.col(quote_name(name)).cast("double")) for name in numeric}
-    missing = {name: F.isnull(numbers.get(name, quote_name(name))) for name in rows.columns}
+
+    def cell(name: str, value: Column) -> Column:
+        if name not in numeric:
+            return _cell(value.isNull())
+        number = finite(value.cast("double"))
+        return _cell(number.isNull(), number)
+
     kind = F.when(F.col("column_name").isin(numeric), "number").otherwise("text")
-    return _profile(rows, missing, numbers).select(
+    return _profile(rows, cell).select(
         "column_name", kind.alias("column_kind"), "row_count", "missing", *DISTRIBUTION_COLUMNS
     )
 
 
-def diagnose(rows: DataFrame) -> DataFrame:
-    """Give each column's position and type beside its profile, in the table's own order."""
-    profile = profile_typed(rows).drop("column_kind", "row_count")
-    return shape(rows).join(profile, "column_name").orderBy("position")
-
-
 def profile_text(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Profile a table of raw text, in which missing means null or empty.
 
     In the ``numeric`` columns the other values are counted as ``numbers`` or ``unreadable``.
     """
-    numbers = {name: parse_number(F.col(name)) for name in numeric}
-    missing = {name: F.isnull(name) | (F.col(name) == "") for name in rows.columns}
+
+    def cell(name: str, text: Column) -> Column:
+        return _cell(_is_blank(text), parse_number(text) if name in numeric else None)
+
     is_numeric = F.col("column_name").isin(list(numeric))
-    return _profile(rows, missing, numbers).select(
+    return _profile(rows, cell).select(
         "column_name",
         "row_count",
         "missing",
@@ -67,6 +70,35 @@ def profile_text(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     )
 
 
+def diagnose(rows: DataFrame) -> DataFrame:
+    """Find out what each column of an unknown table holds, judging its values as text.
+
+    ``inferred_type`` is the first that fits all values that are neither null nor empty: 'empty' if
+    there are none, 'integer' for plain digits that fit a bigint, 'float' for any finite decimal
+    numbers, and otherwise 'text'. The distribution is that of the column's ``numbers``, whatever
+    its type, so a few stray words do not hide it.
+    """
+
+    def cell(_: str, value: Column) -> Column:
+        text = value.cast("string")
+        is_integer = text.rlike(_INTEGER_TEXT) & text.try_cast("bigint").isNotNull()
+        return _cell(_is_blank(text), parse_number(text), is_integer)
+
+    position = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+    inferred_type = """CASE row_count - missing
+        WHEN 0 THEN 'empty' WHEN integers THEN 'integer' WHEN numbers THEN 'float' ELSE 'text'
+    END"""
+    return _profile(rows, cell).select(
+        "column_name",
+        position.alias("column_no"),
+        F.expr(inferred_type).alias("inferred_type"),
+        "row_count",
+        "missing",
+        "numbers",
+        *DISTRIBUTION_COLUMNS,
+    )
+
+
 def box_statistics(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Give the numbers behind a box plot of each group's finite values.
 
@@ -89,28 +121,36 @@ def box_statistics(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _profile(
-    rows: DataFrame, missing: Mapping[str, Column], numbers: Mapping[str, Column]
-) -> DataFrame:
-    """Describe all columns from one scan, which reduces the table to frequencies of its cells."""
-    no_number = F.expr("double(NULL)")
-    packed = rows.select(
-        *(
-            F.struct(test.alias("missing"), numbers.get(name, no_number).alias("value")).alias(name)
-            for name, test in missing.items()
-        )
+def _is_blank(text: Column) -> Column:
+    return text.isNull() | (text == "")
+
+
+def _cell(
+    missing: Column, number: Column | None = None, is_integer: Column | bool = False
+) -> Column:
+    return F.struct(
+        missing.alias("missing"),
+        F.lit(is_integer).alias("is_integer"),
+        F.lit(number).cast("double").alias("value"),
     )
+
+
+def _profile(rows: DataFrame, cell: Callable[[str, Column], Column]) -> DataFrame:
+    """Describe all columns from one scan, which reduces the table to frequencies of its cells."""
+    packed = rows.select(*(cell(name, rows[quote_name(name)]).alias(name) for name in rows.columns))
     cells = packed.unpivot([], None, "column_name", "cell").select("column_name", "cell.*")
-    counts = Frequencies.of(cells, ["column_name", "missing"]).regrouped(["column_name"])
+    kinds = ["column_name", "missing", "is_integer"]
+    counts = Frequencies.of(cells, kinds).regrouped(["column_name"])
 
-    every_column = inline_table(rows.sparkSession, "column_name string", zip(missing))
+    every_column = inline_table(rows.sparkSession, "column_name string", zip(rows.columns))
     sizes = (
-        counts.table.select("column_name", "missing", "frequency")
-        .union(every_column.selectExpr("column_name", "false", "0L"))
+        counts.table.select(*kinds, "frequency")
+        .union(every_column.selectExpr("column_name", "false", "false", "0L"))
         .groupBy("column_name")
         .agg(
             F.expr("sum(frequency) AS row_count"),
             F.expr("sum(if(missing, frequency, 0)) AS missing"),
+            F.expr("sum(if(is_integer, frequency, 0)) AS integers"),
         )
     )
     moments = counts.moments().selectExpr(

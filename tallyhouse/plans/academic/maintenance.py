@@ -132,8 +132,8 @@ class EnrollmentTable:
         )
         bucket = F.pmod(F.xxhash64(*_ENROLLMENT_KEY), F.lit(self._bucket_count()))
         if current := self._current_folders():
-            touched = {number for (number,) in keyed.select(bucket).distinct().collect()}
-            stored = self._read(current[number] for number in touched & current.keys())
+            touched = {each for (each,) in keyed.select(bucket).distinct().collect()}
+            stored = self._read(current[each] for each in touched & current.keys())
             rows = upsert(stored, rows, _ENROLLMENT_KEY, keep=["first_batch"])
         by_bucket = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
         store_by(by_bucket, self._versions.folder(number), "bucket", overwrite=True)

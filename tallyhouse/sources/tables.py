@@ -60,6 +60,13 @@ SCHEMAS = {
         "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,"
         " p_retailprice double"
     ),
+    "lineitem": (
+        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,"
+        " l_quantity double, l_extendedprice double, l_discount double, l_tax double,"
+        " l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz"
+    ),
+    "supplier": "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal double",
+    "nation": "n_nationkey int, n_name string, n_regionkey int",
 }
 
 _FORMATS = ("parquet", "csv")
@@ -74,14 +81,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(path, file_format, SCHEMAS[name])
 
 
-def load_unknown(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet or JSON lines if the path ends like these, and else CSV with guessed types."""
-    file_format = path.rstrip("/").rpartition(".")[2]
-    if file_format in ("parquet", "json"):
-        return spark.read.load(filesystem.require(spark, path), file_format)
-    return read_csv(spark, path, infer_types=True)
-
-
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables of a data folder, in the order named."""
     return [load_table(spark, data_dir, name) for name in names]

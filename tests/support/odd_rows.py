@@ -344,6 +344,22 @@ ORDERS = [
 
 PART = [(1, "", None, "", None, None), (2, "", "Brand", "", 5, -3.0), (-3, "", "", "", 0, 0.0)]
 
+LINEITEM = [
+    (1, 1, supplier, 1, 1.0, price, 0.0, 0.0, "", "", _NOON)
+    for supplier in (1, 1, 2, 3, 4, 99, None, LARGEST)
+    for price in (2.5, 0.0, -1.0, nan, inf, None)
+]
+
+SUPPLIER = [
+    (1, "two\nlines", 0, nan),
+    (2, None, 1, None),
+    (3, "", None, 0.0),
+    (4, '"', 99, 0.0),
+    (LARGEST, "", 2, 0.0),
+]
+
+NATION = [(0, " Norvale ", 0), (1, "estmere", 0), (2, "Sudholm, South", None)]
+
 ODD_ROWS = {
     "web_logs": WEB_LOGS,
     "shop_events": SHOP_EVENTS,
@@ -360,4 +376,7 @@ ODD_ROWS = {
     "customer": CUSTOMER,
     "orders": ORDERS,
     "part": PART,
+    "lineitem": LINEITEM,
+    "supplier": SUPPLIER,
+    "nation": NATION,
 }

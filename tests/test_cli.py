@@ -21,12 +21,14 @@ def generated(spark, tmp_path_factory):
     "command, printed",
     [
         ("traffic-report {data}/web_logs.csv", "errors"),
+        ("import-logs {data}/web_logs.csv {out} --columns ip ts path status", "status"),
         ("event-summary {data}/shop_events.csv --save {out} --save-format json", "purchase"),
         ("clean-sales {data}/sales_raw.csv {out} --approximate --show 400", "Unknown"),
         ("sales-report {data}/sales_raw.csv {out} --top 3", "total_revenue"),
         ("query {data} churn_contract_crosstab", "biennial"),
         ("query {data} users_validation_errors", "profile.score"),
         ("sql {data} 'SELECT * FROM web_logs'", "user_agent"),
+        ("sql 'SELECT * FROM csv.`{data}/web_logs.csv`'", "user_agent"),
         ("load-academic {data} {out} --namespace generated", "bad_references"),
         ("stream {data} {out} log-error-rate", ""),
     ],
@@ -42,6 +44,7 @@ def test_jobs_run_on_generated_files(generated, tmp_path, capsys, command, print
     [
         ('[{"region": "", "amount": 1}]', "validate --feed monthly_sales", "blank"),
         ("who,what,when\n1,Harbor,3/7/24\n", "viewing-review --by-position", "Harbor"),
+        ("Title,Date\nHarbor,3/7/24\n", "review-export --top 1", "Harbor"),
         ("product_id\n1\n", "load-products --url data:,[{product_id}]", "invalid_records"),
     ],
 )
@@ -65,8 +68,8 @@ def test_an_unknown_file_is_profiled_and_queried(spark, tmp_path, capsys):
     assert main(["profile", f"{tmp_path}/in.csv", "--save", f"{tmp_path}/out"]) == 0
     profile = spark.read.parquet(f"{tmp_path}/out")
     assert_same_rows(
-        profile.select("column_name", "data_type", "row_count", "missing", "max_value"),
-        [("city", "string", 3, 0, None), ("max. temp", "double", 3, 1, 2.25)],
+        profile.select("column_name", "inferred_type", "row_count", "missing", "max_value"),
+        [("city", "text", 3, 0, None), ("max. temp", "float", 3, 1, 2.25)],
     )
     statement = "SELECT sum(`max. temp`) FROM weather"
     assert main(["sql", statement, "--table", f"weather={tmp_path}/in.csv"]) == 0
