@@ -21,13 +21,17 @@ from tokenizers import Tokenizer
 
 from tallyhouse.errors import ConfigurationError
 from tallyhouse.functions.text import WHITE_SPACE
-from tallyhouse.llm.arrays import binary_array, binary_parts, bounded_slices
+from tallyhouse.llm.arrays import binary_array, binary_parts, bounded_slices, offsets
 
-# Together these keep a worker's memory for fragments near 100 MB.
-_CHUNK_BYTES = 8 * 2**20
+# Together these keep a worker's memory for fragments near 80 MB.
+_CHUNK_BYTES = 2**20
 _REMEMBERED_BYTES = 24 * 2**20
+_HASH_CELLS = 2**22
 _BYTES_PER_CALL = 2**12
 
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# These letters in UTF-8, after one space at most.
+_LATIN_WORD = r"^ ?([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 _WHITE_SPACE_ENDS = [character.encode()[-1] for character in WHITE_SPACE]
 
 # The steps of a tokenizer file that respect the cuts: byte-level BPE with its usual pattern, and
@@ -93,10 +97,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.special_as_text
-        # An empty fragment closes each text, and stands for the end id.
-        end = np.array(vocabulary.end_id, vocabulary.id_type).tobytes()
-        self._fragments = pa.array([b""], pa.binary())
-        self._ids = pa.array([end], pa.binary())
+        self._spelling = _model_spelling(self._tokenizer) if vocabulary.cuts_safely else {}
+        # A cell holds the position of the latest fragment that was hashed to it.
+        self._cells = np.zeros(_HASH_CELLS, np.int32)
+        self._fragments = self._ids = pa.array([b""], pa.binary())
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Encode a batch in chunks. Give each chunk's rows, its ids, and its texts' bounds in them.
@@ -112,41 +116,88 @@ class Encoder:
         starts = np.append(_safe_cuts(data) & self._vocabulary.cuts_safely, False)
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
-        text_ends = np.searchsorted(cuts, bounds)
-        fragments = binary_array(data, np.insert(cuts, text_ends[1:], bounds[1:]))
-
-        # Known fragments go first, so that they keep their numbers and only new ones follow.
-        known = len(self._fragments)
-        numbered = pa.chunked_array([self._fragments, fragments]).dictionary_encode().chunks[-1]
-        new_ids = self._ask_library(numbered.dictionary[known:])
-        self._fragments, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        ids, id_bounds = binary_parts(self._ids.take(numbered.indices), self._vocabulary.id_type)
+        numbered = binary_array(data, cuts).dictionary_encode()
+        encoded = self._ids_of(numbered.dictionary).take(numbered.indices)
+        ids, fragment_bounds = binary_parts(encoded, self._vocabulary.id_type)
+        bounds = fragment_bounds[np.searchsorted(cuts, bounds)]
+        return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """Give the raw ids of distinct fragments, asking the library only for the unknown ones."""
+        hashes = np.fromiter(map(hash, fragments.to_numpy(zero_copy_only=False)), np.int64)
+        cell = hashes % len(self._cells)
+        position = self._cells[cell].clip(max=len(self._fragments) - 1)
+        new = np.flatnonzero(pc.not_equal(self._fragments.take(position), fragments))
+        is_word = np.asarray(pc.match_substring_regex(fragments.take(new), _LATIN_WORD))
+        is_word = is_word & self._vocabulary.cuts_safely
+        words, others = fragments.take(new[is_word]), fragments.take(new[~is_word])
+
+        new = np.concatenate([new[is_word], new[~is_word]])
+        self._cells[cell[new]] = position[new] = len(self._fragments) + np.arange(len(new))
+        self._fragments = pa.concat_arrays([self._fragments, words, others])
+        self._ids = pa.concat_arrays([self._ids, *self._ask_model(words), *self._ask_all(others)])
+        found = self._ids.take(position)
         # The fragments that came first are the likeliest to come again.
         while self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            kept = max(1, len(self._ids) * 3 // 4)
+            kept = max(1, len(self._ids) * 7 // 8)
             self._fragments, self._ids = self._fragments[:kept], self._ids[:kept]
-        return ids, id_bounds[text_ends + np.arange(len(text_ends))]
-
-    def _ask_library(self, fragments: pa.Array) -> Iterator[pa.Array]:
-        for part in bounded_slices(pc.binary_length(fragments).to_numpy(), _BYTES_PER_CALL):
-            spelled = [
-                fragment.decode(errors="replace") for fragment in fragments[part].to_pylist()
-            ]
-            found = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(found.word_ids, np.arange(len(spelled) + 1))
+        return found
+
+    def _ask_model(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Encode Latin words by the library's model alone; see :func:`_model_spelling`."""
+        for part in _decoded_parts(words):
+            spelled = "\n".join(part).translate(self._spelling).split("\n")
+            tokens = list(map(self._tokenizer.model.tokenize, spelled))
+            ids = [token.id for word in tokens for token in word]
+            bounds = offsets([len(word) for word in tokens])
+            yield binary_array(np.array(ids, self._vocabulary.id_type), bounds)
+
+    def _ask_all(self, fragments: pa.Array) -> Iterator[pa.Array]:
+        """Encode any fragments by all of the library's steps."""
+        for part in _decoded_parts(fragments):
+            found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(found.word_ids, np.arange(len(part) + 1))
             yield binary_array(np.array(found.ids, self._vocabulary.id_type), bounds)
 
 
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
+def _decoded_parts(fragments: pa.Array) -> Iterator[list[str]]:
+    raw = fragments.to_numpy(zero_copy_only=False)
+    for part in bounded_slices(pc.binary_length(fragments).to_numpy(), _BYTES_PER_CALL):
+        yield [fragment.decode(errors="replace") for fragment in raw[part]]
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """Ask a tokenizer that cuts safely what it hands its model for each character of a Latin word.
+
+    It keeps such a word in one piece and changes it letter by letter, so this table can stand in
+    for the steps before the model, which cost three times as much as the model itself.
+    """
+
+    def spelled(word: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        ((piece, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
+        return piece
+
+    spellings = {ord(letter): spelled(letter) for letter in _LATIN_LETTERS}
+    return {**spellings, ord(" "): spelled(" a").removesuffix("a")}
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Mark the UTF-8 bytes that start white space, or are a stop or comma after a Latin letter."""
+    """Mark the UTF-8 bytes before which a text may be cut.
+
+    They start white space, are a stop or comma after a Latin letter, or are an ASCII letter after
+    a line feed that stands alone.
+    """
     marks = (data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(","))
     marks[:2] = False
     at = np.flatnonzero(marks)
     is_space = (data[at] <= ord(" ")).view(np.uint8)
     marks[at] = _cut_table()[is_space, data[at - 2], data[at - 1]]
+    line_start = np.flatnonzero(marks[:-1] & (data[:-1] == ord("\n"))) + 1
+    marks[line_start] = _cut_table()[0, 0, data[line_start]]
     return marks
 
 
@@ -154,9 +205,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 def _cut_table() -> np.ndarray:
     """Tell from two bytes if they end a Latin letter, in row 0, or anything but space, in row 1."""
     table = np.zeros((2, 256, 256), bool)
-    table[0, :, list(ascii_letters.encode())] = True
-    for letter in filter(str.isalpha, map(chr, range(0xC0, 0x100))):
-        table[0, *letter.encode()] = True
+    for letter in _LATIN_LETTERS:
+        table[0, ..., *letter.encode()] = True
     table[1] = ~np.isin(np.arange(256), _WHITE_SPACE_ENDS)
     table[1, 0xC3:0xE0, 0x80:0xC0] = True
     return table
@@ -172,15 +222,16 @@ def _cuts_safely(definition: str) -> bool:
     def is_among(step: dict, safe: tuple[dict, ...]) -> bool:
         return any(known.items() <= step.items() for known in safe)
 
-    def stays_inside_a_fragment(token: dict) -> bool:
+    def is_harmless(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not looks_around and not set(token["content"]) & set(WHITE_SPACE + ".,")
+        spans_a_cut = set(token["content"]) & set(WHITE_SPACE + ".,")
+        return not (looks_around or spans_a_cut or token["content"].isalpha())
 
     splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
     return (
         is_among(splitter, _SAFE_SPLITTERS)
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and all(is_among(step, _SAFE_NORMALIZERS) for step in steps("normalizer", "normalizers"))
-        and all(map(stays_inside_a_fragment, parts.get("added_tokens", [])))
+        and all(map(is_harmless, parts.get("added_tokens", [])))
         and not parts["model"].get("dropout")
     )

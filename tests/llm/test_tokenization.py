@@ -30,9 +30,11 @@ def encode(encoder, texts):
 def test_fragments_give_the_ids_of_the_whole_text_while_memory_overflows(monkeypatch, file):
     monkeypatch.setattr(tokenization, "_CHUNK_BYTES", 5000)
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenization, "_HASH_CELLS", 500)
     draws, vocabulary = random.Random(1), Vocabulary.load(file, 7)
     texts = ["".join(draws.choices(PARTS, k=draws.randrange(30))) for _ in range(6000)]
     texts += [text for _, text in ODD_TEXTS] + [None, ""]
+    texts += [f"{chr(code)}a b{chr(code)}C {chr(code) * 2}" for code in range(0x250)]
     assert vocabulary.cuts_safely
     assert encode(Encoder(vocabulary), texts) == [token_ids(file, text, 7) for text in texts]
 
@@ -41,9 +43,8 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts(tmp_path):
     parts = json.loads(Vocabulary.load("byte_bpe_50k.json", 0).definition)
     parts["pre_tokenizer"]["add_prefix_space"] = True
     (tmp_path / "other.json").write_text(json.dumps(parts))
-    vocabulary, text = Vocabulary.load(
-        "other.json", 70_000, folder=str(tmp_path)
-    ), "One, two.\nThree"
+    vocabulary = Vocabulary.load("other.json", 70_000, folder=str(tmp_path))
+    text = "One, two.\nThree"
     whole = Tokenizer.from_str(vocabulary.definition).encode(text).ids
     assert not vocabulary.cuts_safely and vocabulary.id_type == "<u4"
     assert encode(Encoder(vocabulary), [text]) == [[*whole, 70_000]]
