@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import materialize, ship_package
+from tallyhouse.workspace import Succession, materialize, ship_package
 
 LINK_SCHEMA = "node long, root long"
 
@@ -27,14 +27,14 @@ Links = tuple[np.ndarray, np.ndarray]
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` the smallest node that it can reach, as ``root``.
 
-    ``links`` has two bigint columns without nulls. A node that is its own root has no row.
+    ``links`` has two bigint columns without nulls. They are shared out by the first, so a hub
+    belongs in the second, where :func:`stars` puts it. A node that is its own root has no row.
     """
     ship_package(links.sparkSession)
-    links = links.toDF("node", "root")
+    links, passes, open_ends = links.toDF("node", "root"), Succession(), Succession()
     while True:
-        shared_out = links.mapInArrow(_star_batches, LINK_SCHEMA).repartition("node")
-        links = materialize(shared_out.mapInArrow(_star_batches, LINK_SCHEMA))
-        unsettled = materialize(
+        links = passes.materialize(_reduce_to_stars(links.repartition("node")))
+        unsettled = open_ends.materialize(
             links.selectExpr("stack(2, node, root, root, NULL) AS (member, above)")
             .groupBy(F.col("member").alias("root"))
             .agg(F.min("above").alias("above"), F.count("*").alias("links"))
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             return links
         raised = F.coalesce("above", "root").alias("root")
-        links = lookup(links, unsettled, "root").select("node", raised)
+        links = _reduce_to_stars(lookup(links, unsettled, "root").select("node", raised))
 
 
 def group_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -97,5 +97,8 @@ def star_batches(parts: Iterable[Links]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*stars(*map(np.concatenate, zip(*held)))], names=["node", "root"])
 
 
-def _star_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return star_batches((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
+def _reduce_to_stars(links: DataFrame) -> DataFrame:
+    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return star_batches((each["node"].to_numpy(), each["root"].to_numpy()) for each in batches)
+
+    return links.mapInArrow(reduce, LINK_SCHEMA)
