@@ -81,20 +81,18 @@ def drop_near_duplicates(
     repeated or share an id.
     """
     document_id, text = F.col(id_column), F.col(text_column)
-    identity = F.struct(
-        document_id.isNull().alias("unnamed"),
-        document_id.alias("id"),
-        F.xxhash64(text).alias("text"),
-    ).alias("key")
+    key = F.concat_ws(":", F.xxhash64(text), document_id.cast("string")).alias("key")
+    rank = F.struct(document_id.isNull().alias("unnamed"), document_id.alias("id"), key)
     groups = simhash_groups(
-        documents.select(identity, text.alias("text")),
+        documents.select(rank.alias("rank"), text.alias("text")),
         shingle_words=shingle_words,
         max_distance=max_distance,
-        id_column="key",
+        id_column="rank",
     )
-    rows = documents.select(identity, F.struct(*map(quote_name, documents.columns)).alias("row"))
-    keepers = groups.where("key = component_id").select("key").distinct()
-    return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
+    rows = documents.select(key, F.struct(*map(quote_name, documents.columns)).alias("row"))
+    keepers = groups.where("rank = component_id").select("rank.key").distinct()
+    # Catalyst would move a semi-join below the merging of repeats, and shuffle the texts for each.
+    return rows.dropDuplicates(["key"]).join(keepers, "key").select("row.*")
 
 
 def _fingerprint(text: str, shingle_words: int) -> bytes:
