@@ -1,13 +1,16 @@
 """Token ids in binary shards, with access by document key in constant time.
 
-A store is a folder. Its documents are in rising order of key, cut into shards of two files each:
+A store is a folder. Its documents are in rising order of key, cut into shards of three files each:
 
 ``NAME.ids``
     The raw ids, end to end, as little-endian unsigned integers of 2 bytes, or 4 if needed.
 ``NAME.npz``
-    The index as NumPy arrays: the ``words`` and ``bounds`` of a minimal perfect hash function, and
-    the ``slots`` that it points to. A slot holds a document's offset and length in ids. Keys are
-    not stored. A fingerprint in the slot tells the right key from an unknown one.
+    The ``words`` and ``bounds`` of a minimal perfect hash function, under 4 bits a key.
+``NAME.slots``
+    The raw slots that the function points to. A slot holds a document's offset and length in ids.
+    Keys are not stored. A fingerprint in the slot tells the right key from an unknown one.
+
+Given a shard's function, a document costs two reads: one page of slots, and its own ids.
 
 The Parquet table ``manifest`` lists the shards and their ranges of keys. Every attempt of a task
 writes under names of its own, and Spark commits the manifest rows of just one. So a lost or
@@ -16,8 +19,8 @@ repeated task leaves at worst files that nothing refers to, and a store with a m
 
 import json
 import math
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import accumulate, chain
@@ -36,6 +39,7 @@ from tallyhouse.errors import OutputExistsError
 from tallyhouse.llm.arrays import ODD_MULTIPLIER, binary_array, bounded_slices, offsets, unroll
 from tallyhouse.llm.perfect_hash import PerfectHash
 from tallyhouse.llm.tokenization import Vocabulary
+from tallyhouse.operators.joins import hot_key_test
 from tallyhouse.operators.ranges import Ranges, SortKey, choose_cuts
 from tallyhouse.sizing import shuffle_partitions
 from tallyhouse.sources import files, filesystem
@@ -45,9 +49,11 @@ SLOT_TYPE = np.dtype(
     [("fingerprint", "<u8"), ("offset", "<i8"), ("length", "<i4"), ("copies", "<i4")]
 )
 
-_ORDER = [SortKey("key")]
+# Only the rows of a hot key have a tie, by which they are cut into several shards.
+_ORDER = [SortKey("key"), SortKey("tie")]
 _SEED = 42
 _IDS_PER_BATCH = 2**21
+_SLOTS_PER_PAGE = 2**10
 
 
 class Shard(NamedTuple):
@@ -78,17 +84,17 @@ def write_token_store(
     """Encode every whole text and write a new store, keyed by an integer or text id.
 
     A null or empty text is stored as the end id alone. A null id is a key that sorts first. Rows
-    with the same id are all stored, in the order of their texts. Other columns are ignored, and
-    an empty table gives a store without shards. There is at least one shard per shuffle partition,
-    and they grow beyond ``documents_per_shard`` only once there are ``ranges.MAX_RANGES`` of them.
+    with the same id are all stored, in the order of the hashes of their texts, and in several
+    shards if they are many. Other columns are ignored, and an empty table gives a store without
+    shards. There is at least one shard per shuffle partition, and they grow beyond
+    ``documents_per_shard`` only once there are ``ranges.MAX_RANGES`` of them.
     """
     spark = documents.sparkSession
     if filesystem.exists(spark, f"{path}/manifest"):
         raise OutputExistsError(f"Output already exists: {path}")
     folder = filesystem.make_folder(spark, path)
     rows = documents.select(F.col(id_column).alias("key"), F.col(text_column).alias("text"))
-    shards = max(shuffle_partitions(spark), math.ceil(rows.count() / documents_per_shard))
-    cuts = choose_cuts(rows, _ORDER, shards)
+    by_shard, cuts = _cut_into_shards(rows, documents_per_shard)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
@@ -102,7 +108,7 @@ def write_token_store(
             )
 
     ship_package(spark)
-    ordered = _by_shard(rows, cuts).sortWithinPartitions("key", "text")
+    ordered = by_shard.sortWithinPartitions("key", F.xxhash64("text"))
     manifest = ordered.select("_range", _key_hash(), "text").mapInArrow(write, _MANIFEST_SCHEMA)
     files.store(manifest, f"{folder}/manifest")
     return TokenStore.open(spark, folder)
@@ -124,12 +130,15 @@ class TokenStore:
 
     def get(self, key: int | str | None) -> list[np.ndarray]:
         """Read the ids stored under one key without Spark: one array per document, or none."""
-        number = bisect_left(self._last_keys, _sortable(key))
-        if number == len(self.shards):
-            return []
+        first = bisect_left(self._last_keys, _sortable(key))
+        last = bisect_right(self._last_keys, _sortable(key), first)
         key_hash = _SEED if key is None else xxh64_intdigest(str(key).encode(), _SEED)
-        found = self._read(self.shards[number], np.array([key_hash], np.uint64))
-        return [part for *_, ids, bounds in found for part in np.split(ids, bounds[1:-1])]
+        return [
+            document
+            for shard in self.shards[first : last + 1]
+            for *_, ids, bounds in self._read(shard, np.array([key_hash], np.uint64))
+            for document in np.split(ids, bounds[1:-1])
+        ]
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Read the documents stored under the keys of a one-column table, each document once.
@@ -144,22 +153,29 @@ class TokenStore:
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shard = self.shards[batch["_range"][0].as_py()]
-                hashes = batch["hash"].to_numpy().view(np.uint64)
-                for asked, offset, ids, bounds in self._read(shard, hashes):
-                    columns = [batch["key"].take(asked), starts[shard.number] + offset]
+                number, hashes = batch["_range"][0].as_py(), batch["hash"].to_numpy().view("u8")
+                for asked, offset, ids, bounds in self._read(self.shards[number], hashes):
+                    columns = [batch["key"].take(asked), starts[number] + offset]
                     columns += [np.diff(bounds), binary_array(ids, bounds)]
                     yield pa.record_batch(columns, names=schema.names)
 
         ship_package(keys.sparkSession)
-        routed = _by_shard(keys.toDF("key").distinct(), self._cuts)
-        known = routed.where(F.col("_range") < len(self.shards)).sortWithinPartitions("key")
-        return known.select("_range", "key", _key_hash()).mapInArrow(read, schema)
+        routed = self._route(keys.toDF("key").distinct()).sortWithinPartitions("key")
+        return routed.select("_range", "key", _key_hash()).mapInArrow(read, schema)
+
+    def _route(self, keys: DataFrame) -> DataFrame:
+        """Send each key to the partition of every shard that may hold it."""
+        for end, tie in (("first", None), ("last", 2**63 - 1)):
+            tied = keys.withColumn("tie", F.lit(tie).cast("long"))
+            keys = Ranges.at(tied, _ORDER, self._cuts).rows.withColumnRenamed("_range", end)
+        spread = keys.select("key", F.explode(F.sequence("first", "last")).alias("_range"))
+        known = spread.where(F.col("_range") < len(self.shards))
+        return known.repartitionById(len(self._cuts) + 1, "_range")
 
     def _read(self, shard: Shard, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Give, in parts, the positions of the keys found, their offsets, ids and bounds."""
         base, width = f"{self.folder}/{shard.name}", np.dtype(shard.id_type).itemsize
-        asked, slots = _load_index(base).find(hashes)
+        asked, slots = _find(base, hashes)
         system, file = _locate(f"{base}.ids")
         with system.open_input_file(file) as payload:
             for part in bounded_slices(slots["length"], _IDS_PER_BATCH):
@@ -178,39 +194,19 @@ class TokenStore:
 
     @cached_property
     def _last_keys(self) -> list[tuple]:
-        return [_sortable(*json.loads(cut).values()) for cut in self._cuts]
-
+        return [_sortable(json.loads(cut).get("k0")) for cut in self._cuts]
 
-@dataclass(frozen=True)
-class ShardIndex:
-    """The slots of a shard. The n-th document of a repeated key has a hash derived from n."""
 
-    function: PerfectHash
-    slots: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: np.ndarray, lengths: np.ndarray) -> "ShardIndex":
-        """Index the documents of a shard, given the hashes of their keys in the order written."""
-        order = np.argsort(hashes, kind="stable")
-        distinct, copies = np.unique(hashes, return_counts=True)
-        key, entry = _each_copy(distinct, copies)
-        function, slots = PerfectHash.of(entry), np.zeros(len(entry), SLOT_TYPE)
-        columns = [entry, offsets(lengths)[order], lengths[order], copies[key]]
-        slots[function.slots(entry)] = np.rec.fromarrays(columns, dtype=SLOT_TYPE)
-        return cls(function, slots)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Give the position among ``hashes`` and the slot of every document that is found."""
-        first = self.slots[self.function.slots(hashes)]
-        asked, entry = _each_copy(
-            hashes, np.where(first["fingerprint"] == hashes, first["copies"], 0)
-        )
-        return asked, self.slots[self.function.slots(entry)]
-
-
-def _each_copy(hashes: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    key, copy = unroll(copies)
-    return key, hashes[key] + copy.astype(np.uint64) * ODD_MULTIPLIER
+def _cut_into_shards(rows: DataFrame, rows_per_shard: int) -> tuple[DataFrame, list[str]]:
+    """Give the rows with one partition per shard, and the keys at which the shards end."""
+    shards = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / rows_per_shard))
+    # The partition number in the low bits spreads even identical rows.
+    tie = F.expr("shiftleft(shiftright(xxhash64(text), 16), 16) + spark_partition_id() % 65536")
+    tied = rows.withColumn("tie", F.when(hot_key_test(rows, ["key"]), tie))
+    # The sample is one of distinct keys. A number that the cuts then ignore makes it one of rows.
+    numbered = tied.withColumn("row", F.monotonically_increasing_id())
+    cuts = choose_cuts(numbered, [*_ORDER, SortKey("row")], shards)
+    return Ranges.at(tied, _ORDER, cuts).rows.repartitionById(len(cuts) + 1, "_range"), cuts
 
 
 def _write_shard(
@@ -225,19 +221,58 @@ def _write_shard(
             for _, ids, bounds in encoder.encode(batch["text"]):
                 payload.write(ids)
                 lengths.append(np.diff(bounds))
-    index = ShardIndex.of(np.concatenate(hashes), np.concatenate(lengths))
+    function, slots = _build_index(np.concatenate(hashes), np.concatenate(lengths))
     with system.open_output_stream(f"{file}.npz") as stream:
-        np.savez(
-            stream, words=index.function.words, bounds=index.function.bounds, slots=index.slots
-        )
-    return len(index.slots), int(index.slots["length"].sum())
+        np.savez(stream, words=function.words, bounds=function.bounds)
+    with system.open_output_stream(f"{file}.slots") as stream:
+        stream.write(slots.tobytes())
+    return len(slots), int(slots["length"].sum())
+
+
+def _build_index(hashes: np.ndarray, lengths: np.ndarray) -> tuple[PerfectHash, np.ndarray]:
+    """Index the documents of a shard, given the hashes of their keys in the order written."""
+    order = np.argsort(hashes, kind="stable")
+    distinct, copies = np.unique(hashes, return_counts=True)
+    key, entry = _each_copy(distinct, copies)
+    function, slots = PerfectHash.of(entry), np.zeros(len(entry), SLOT_TYPE)
+    columns = [entry, offsets(lengths)[order], lengths[order], copies[key]]
+    slots[function.slots(entry)] = np.rec.fromarrays(columns, dtype=SLOT_TYPE)
+    return function, slots
+
 
+def _find(base: str, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the position among ``hashes`` and the slot of every document that a shard has."""
+    first = _slots(base, hashes)
+    asked, entry = _each_copy(hashes, np.where(first["fingerprint"] == hashes, first["copies"], 0))
+    return asked, _slots(base, entry)
 
-@lru_cache(maxsize=4)
-def _load_index(base: str) -> ShardIndex:
+
+def _each_copy(hashes: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the n-th document of a repeated key a hash of its own, derived from n."""
+    key, copy = unroll(copies)
+    return key, hashes[key] + copy.astype(np.uint64) * ODD_MULTIPLIER
+
+
+def _slots(base: str, hashes: np.ndarray) -> np.ndarray:
+    """Read the slot that each hash points to. An unknown one gets some other key's."""
+    page, place = np.divmod(_load_function(base).slots(hashes).clip(0), _SLOTS_PER_PAGE)
+    pages, position = np.unique(page, return_inverse=True)
+    held = [np.empty(0, SLOT_TYPE), *(_load_page(base, number) for number in pages.tolist())]
+    return np.concatenate(held)[position * _SLOTS_PER_PAGE + place]
+
+
+@lru_cache(maxsize=64)
+def _load_function(base: str) -> PerfectHash:
     system, file = _locate(f"{base}.npz")
     with system.open_input_file(file) as stream, np.load(stream) as arrays:
-        return ShardIndex(PerfectHash(arrays["words"], arrays["bounds"]), arrays["slots"])
+        return PerfectHash(arrays["words"], arrays["bounds"])
+
+
+@lru_cache(maxsize=2048)
+def _load_page(base: str, page: int) -> np.ndarray:
+    (system, file), size = _locate(f"{base}.slots"), _SLOTS_PER_PAGE * SLOT_TYPE.itemsize
+    with system.open_input_file(file) as stream:
+        return np.frombuffer(stream.read_at(size, page * size), SLOT_TYPE)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -248,13 +283,9 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else path)
 
 
-def _by_shard(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    return Ranges.at(rows, _ORDER, cuts).rows.repartitionById(len(cuts) + 1, "_range")
-
-
 def _key_hash() -> Column:
     return F.xxhash64(F.col("key").cast("string")).alias("hash")
 
 
-def _sortable(key: Any = None) -> tuple:
+def _sortable(key: Any) -> tuple:
     return () if key is None else (key,)

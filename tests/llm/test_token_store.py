@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyhouse.errors import OutputExistsError
 from tallyhouse.llm.perfect_hash import PerfectHash
@@ -35,8 +36,12 @@ def test_round_trip_in_key_order(spark, table, tmp_path, vocabulary):
     (folder / "shard-00000-lost.ids").write_bytes(b"\x01")
     store = TokenStore.open(spark, str(folder))
 
+    def order(row):
+        signed_hash = xxh64_intdigest((row[1] or "").encode(), 42) ^ 2**63
+        return row[0] is not None, row[0], signed_hash
+
     expected, everything = [], []
-    for key, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
+    for key, text in sorted(rows, key=order):
         ids = token_ids(FILE, text, 2)
         expected.append((key, len(everything), len(ids), np.array(ids, "<u4").tobytes()))
         everything += ids
@@ -52,6 +57,18 @@ def test_round_trip_in_key_order(spark, table, tmp_path, vocabulary):
     assert_same_rows(store.fetch(keys.where("doc_id % 2 = 0")), some)
 
 
+def test_a_hot_key_is_cut_into_several_shards_and_found_in_all(spark, tmp_path, vocabulary):
+    documents = spark.range(24_000, numPartitions=16).selectExpr(
+        "if(id % 2 = 0, 5000, id) AS doc_id", "'Again' AS text"
+    )
+    store = write_token_store(documents, str(tmp_path), vocabulary)
+    assert max(shard.documents for shard in store.shards) < 8_000
+    assert (len(store.get(5000)), len(store.get(5001))) == (12_000, 1)
+    length = len(token_ids(FILE, "Again", 2))
+    starts = store.fetch(documents.select("doc_id")).select("start")
+    assert_same_rows(starts, zip(range(0, 24_000 * length, length)))
+
+
 def test_text_keys_and_no_second_write(table, tmp_path, vocabulary):
     rows = [(key, f"text of {key}") for key in ("", "b", "a", "é", "日本", 'q"\\')]
     documents = table("name string, text string", rows)
