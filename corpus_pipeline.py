@@ -15,7 +15,7 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import keep_good_quality
 from tallyhouse.llm.queries import packing_vocabulary
 from tallyhouse.llm.simhash import drop_near_duplicates
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import Succession
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to shared storage as Parquet."""
-    docs = tables.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, writing each result to shared storage as Parquet.
+
+    A stage's result is removed once the next one is complete.
+    """
+    docs, results = tables.read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.materialize(stage(spark, docs, sf_dir))
     return docs

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries, sql, tables
+from tallyhouse.llm.__main__ import main
 from tallyhouse.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
@@ -112,3 +113,10 @@ def test_the_pipeline_takes_empty_tables(spark, sample_dir, tmp_path):
     for file in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{sample_dir}/{file}").slice(0, 0), tmp_path / file)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path, capsys):
+    assert main(["benchmark_leaks", sample_dir, str(tmp_path / "leaks")]) == 0
+    assert not spark.read.parquet(str(tmp_path / "leaks")).isEmpty()
+    assert main(["benchmark_leaks", str(tmp_path), str(tmp_path / "none")]) == 1
+    assert "Input not found" in capsys.readouterr().err
