@@ -17,12 +17,12 @@ class HashTable:
 
     keys: np.ndarray
 
-    def matches(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Give the positions in ``values`` and in ``keys`` of every equal pair."""
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the position of each value that is a key, its first place there, and its count."""
         maybe = np.flatnonzero(self._seen[values.view(np.int64) & (len(self._seen) - 1)])
         first, end = (np.searchsorted(self.keys, values[maybe], side) for side in ("left", "right"))
-        match, repeat = unroll(end - first)
-        return maybe[match], first[match] + repeat
+        found = end > first
+        return maybe[found], first[found], (end - first)[found]
 
     @cached_property
     def _seen(self) -> np.ndarray:

@@ -10,7 +10,7 @@ The documents are never shuffled. The items go to them in blocks of bounded size
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.arrays import ODD_MULTIPLIER, HashTable, offsets, unroll
+from tallyhouse.llm.arrays import ODD_MULTIPLIER, HashTable, bounded_slices, offsets, unroll
 from tallyhouse.llm.texts import Texts, map_texts, text_chunks
 from tallyhouse.operators.ordering import accumulate
 from tallyhouse.workspace import materialize
 
+_AT_ONCE = 2**17
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -108,7 +110,7 @@ class PieceIndex:
             words = texts.words()
             hashes.append(texts.span_hashes(words.start, words.end))
             sizes.append(np.bincount(words.text, minlength=len(texts)))
-        size = np.concatenate(sizes)
+        self._sizes = size = np.concatenate(sizes)
         self._words, self._bounds = np.concatenate(hashes), offsets(size)
         self._budgets, self._min_words = matching.budgets(size), matching.min_words
 
@@ -127,8 +129,13 @@ class PieceIndex:
         words = texts.words()
         hashes = texts.span_hashes(words.start, words.end)
         bounds = np.searchsorted(words.text, np.arange(len(texts) + 1))
+        promising = {
+            tuple(window)
+            for windows in self._windows(hashes, words.text, bounds)
+            for window in self._with_enough_words(windows, hashes)
+        }
         best: dict[tuple[int, int], Match] = {}
-        for text, item, low, high in _merge(self._windows(hashes, words.text, bounds)):
+        for text, item, low, high in sorted(promising):
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
             limit = best[text, item].edits - 1 if (text, item) in best else int(self._budgets[item])
             if passage := closest_passage(pattern, hashes[low:high].tolist(), limit):
@@ -139,25 +146,42 @@ class PieceIndex:
 
     def _windows(
         self, hashes: np.ndarray, owner: np.ndarray, bounds: np.ndarray
-    ) -> list[list[int]]:
-        """List in order the text, item, and first and end word that each piece hit could span."""
-        windows = []
+    ) -> Iterator[np.ndarray]:
+        """Give rows of text, item, and the first and end word that a match at a hit could span.
+
+        They come in parts of bounded size, since very many items may share a frequent piece.
+        """
         for _, runs in _run_hashes(hashes, self._widths):
-            at, piece = self._pieces.matches(runs)
-            text, item, start = owner[at], self._item[piece], at - self._first[piece]
-            size, budget = self._bounds[item + 1] - self._bounds[item], self._budgets[item]
-            low = np.maximum(start - budget, bounds[text])
-            high = np.minimum(start + size + budget, bounds[text + 1])
-            telling = (size >= self._min_words) | (size == bounds[text + 1] - bounds[text])
-            windows += np.stack([text, item, low, high], axis=1)[telling].tolist()
-        return sorted(windows)
+            places, first_piece, pieces = self._pieces.find(runs)
+            for part in bounded_slices(pieces, _AT_ONCE):
+                hit, further = unroll(pieces[part])
+                at, piece = places[part][hit], first_piece[part][hit] + further
+                text, item, start = owner[at], self._item[piece], at - self._first[piece]
+                size, budget = self._sizes[item], self._budgets[item]
+                low = np.maximum(start - budget, bounds[text])
+                high = np.minimum(start + size + budget, bounds[text + 1])
+                telling = (size >= self._min_words) | (size == bounds[text + 1] - bounds[text])
+                yield _merge(np.stack([text, item, low, high], axis=1)[telling])
+
+    def _with_enough_words(self, windows: np.ndarray, hashes: np.ndarray) -> Iterator[list[int]]:
+        """Leave out the windows that have too few of their item's words to hold a match."""
+        for part in bounded_slices(windows[:, 3] - windows[:, 2], _AT_ONCE):
+            _, item, low, high = windows[part].T
+            window, step = unroll(high - low)
+            shared, _, _ = self._item_words.find(_of_item(hashes[low[window] + step], item[window]))
+            counts = np.bincount(window[shared], minlength=len(item))
+            yield from windows[part][counts >= self._sizes[item] - self._budgets[item]].tolist()
+
+    @cached_property
+    def _item_words(self) -> HashTable:
+        return HashTable(np.sort(_of_item(self._words, unroll(self._sizes)[0])))
 
 
 def closest_passage(
     pattern: Sequence[int], text: Sequence[int], max_edits: int
 ) -> tuple[int, int, int] | None:
     """Give the edits and the first and last position of the passage nearest to the pattern."""
-    if max_edits < 0 or sum(map(set(pattern).__contains__, text)) < len(pattern) - max_edits:
+    if max_edits < 0:
         return None
     distances = list(_edit_distances(pattern, text, anchored=False))
     if (edits := min(distances)) > max_edits:
@@ -197,15 +221,16 @@ def _run_hashes(words: np.ndarray, widths: set[int]) -> Iterator[tuple[int, np.n
             yield width, runs
 
 
-def _merge(windows: list[list[int]]) -> list[list[int]]:
-    """Join the overlapping windows of a text and item, so that no word is verified twice."""
-    merged = windows[:1]
-    for window in windows[1:]:
-        if window[:2] == merged[-1][:2] and window[2] <= merged[-1][3]:
-            merged[-1][3] = max(merged[-1][3], window[3])
-        else:
-            merged.append(window)
-    return merged
+def _of_item(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    return words + item.astype(np.uint64) * ODD_MULTIPLIER
+
+
+def _merge(windows: np.ndarray) -> np.ndarray:
+    """Join the overlapping windows of a text and item. Their ends rise with their starts."""
+    windows = windows[np.lexsort(windows.T[::-1])]
+    apart = np.ones(len(windows) + 1, bool)
+    apart[1:-1] = np.diff(windows[:, :2], axis=0).any(axis=1) | (windows[1:, 2] > windows[:-1, 3])
+    return np.column_stack([windows[apart[:-1], :3], windows[apart[1:], 3]])
 
 
 def _matches_per_block(items: DataFrame, matching: Matching, text_column: str) -> Iterator[Column]:

@@ -122,7 +122,7 @@ def _hashed_terms(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _known_terms(texts: Sequence[str], terms: HashTable) -> tuple[np.ndarray, np.ndarray]:
     text, hashes = _hashed_terms(texts)
-    occurrence, position = terms.matches(hashes)
+    occurrence, position, _ = terms.find(hashes)
     return _once_per_text(text[occurrence], position)
 
 

@@ -1,6 +1,7 @@
 """Benchmark items found by pigeonhole pieces and bit-parallel edit distance."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -45,7 +46,9 @@ def test_bit_parallel_distance_equals_the_full_matrix(size):
         assert closest_passage(pattern, text, edits - 1) is None
 
 
-def test_the_pieces_miss_no_match_within_the_budget():
+@pytest.mark.parametrize("at_once", [50, 10**6])
+def test_the_pieces_miss_no_match_within_the_budget(monkeypatch, at_once):
+    monkeypatch.setattr("tallyhouse.llm.decontamination._AT_ONCE", at_once)
     draws = random.Random(1)
     items = [draws.choices("abcdef", k=size) for size in (8, 9, 12, 16, 23, 40, 70)]
     documents = [
@@ -66,6 +69,18 @@ def test_the_pieces_miss_no_match_within_the_budget():
     assert found == expected and 50 < len(found) < len(documents)
 
 
+def test_a_piece_that_all_items_share_takes_little_memory_however_often_it_occurs():
+    items = [f"Which of the following {prose(n, 16)}" for n in range(2000)]
+    text = " ".join(f"which of the following {prose(n, 30, 'bb')}" for n in range(400))
+    index = PieceIndex([items], Matching())
+    tracemalloc.start()
+    found = index.search([f"{text} {items[7]}"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(match.item, match.edits) for match in found] == [(7, 0)]
+    assert peak < 50e6
+
+
 @pytest.mark.parametrize("block_characters", [150, 10**6])
 def test_leaks_are_located_and_odd_rows_left_alone(table, block_characters):
     first, second, long = prose("first", 20, "bb"), prose("second", 30, "cc"), prose(1, 70_000)
@@ -87,7 +102,8 @@ def test_leaks_are_located_and_odd_rows_left_alone(table, block_characters):
     assert_same_rows(find_contamination(documents, benchmark, matching), expected)
     kept = drop_contaminated(documents, benchmark, matching)
     assert kept.dtypes == documents.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [r for r in ODD_TEXTS if r[0] != 5] + rows[2:])
+    clean = [row for row in ODD_TEXTS if row != (5, "Two  words")]
+    assert_same_rows(kept.select("doc_id", "text"), clean + rows[2:])
 
 
 def test_empty_tables_give_no_matches(table, odd_documents, no_documents):

@@ -39,6 +39,12 @@ def test_fragments_give_the_ids_of_the_whole_text_while_memory_overflows(monkeyp
     assert encode(Encoder(vocabulary), texts) == [token_ids(file, text, 7) for text in texts]
 
 
+@pytest.mark.parametrize("text", [None, "", " ", "a"])
+def test_a_batch_may_hold_next_to_nothing(text):
+    encoder = Vocabulary.load("word_bpe_49k.json", 7).encoder()
+    assert encode(encoder, [text] * 2) == [token_ids("word_bpe_49k.json", text, 7)] * 2
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(tmp_path):
     parts = json.loads(Vocabulary.load("byte_bpe_50k.json", 0).definition)
     parts["pre_tokenizer"]["add_prefix_space"] = True
