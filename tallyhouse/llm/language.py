@@ -13,10 +13,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import ODD_MULTIPLIER, lists_as_rows, rows_as_lists
 from tallyhouse.llm.texts import CHUNK_BYTES, Kind, Texts, map_texts
-from tallyhouse.llm.training import DRAW_ORDER, Examples, labelled_sample
+from tallyhouse.llm.training import Examples, labelled_sample
 from tallyhouse.workspace import materialize
 
 UNDETERMINED = "und"
@@ -166,7 +167,9 @@ def _choose_landmarks(sample: DataFrame, count: int) -> Landmarks:
     def packed_presence(texts: list[str]) -> pa.Array:
         return pa.array(map(bytes, np.packbits(gram_presence(Texts(texts)), axis=1)), pa.binary())
 
-    first = sample.orderBy(*DRAW_ORDER).limit(count)
+    # Catalyst would lift a limit above the Python step, and then keep whichever rows arrive first.
+    last_turn = sample.select("turn").orderBy("turn").limit(count).agg(F.max("turn")).scalar()
+    first = sample.where(F.col("turn") <= last_turn)
     rows = Examples.collect(first, map_texts("text", packed_presence, "binary")).inputs
     bits = np.unpackbits(np.frombuffer(b"".join(rows.to_pylist()), np.uint8))
     return Landmarks.of(bits.reshape(-1, 2**_BUCKET_BITS))
