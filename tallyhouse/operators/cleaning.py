@@ -1,7 +1,7 @@
 """Filling gaps and taming outliers without losing a row."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -52,8 +52,7 @@ class CleaningRecipe:
         medians = materialize(grouped.quantiles(_MEDIAN))
         clipped = counts.where(F.col("subject").isin(*self.winsorize)).filled(medians, "median")
         quartiles = clipped.regrouped(["subject"]).quantiles(_OUTER_QUARTILES)
-        size = counts.table.where(F.col("subject") == self.fill).selectExpr("sum(frequency)")
-        return self._limits(medians, quartiles, size)
+        return self._limits(medians, quartiles, lambda: counts.counted // len(measures))
 
     def estimate(self, rows: DataFrame, rank_error: float = RANK_ERROR) -> "CleaningLimits":
         """Estimate the medians and fences with two scans that shuffle only small sketches."""
@@ -66,14 +65,14 @@ class CleaningRecipe:
         quartiles = approximate_quantiles(
             cells, ["subject"], "value", _OUTER_QUARTILES, rank_error=rank_error
         )
-        return self._limits(medians, quartiles, rows.selectExpr("count(*)"))
+        return self._limits(medians, quartiles, rows.count)
 
     def _limits(
-        self, medians: DataFrame, quartiles: DataFrame, size: DataFrame
+        self, medians: DataFrame, quartiles: DataFrame, rows_seen: Callable[[], int]
     ) -> "CleaningLimits":
         reach = f"{self.iqr_factor!r}d * (q3 - q1)"
         fences = quartiles.selectExpr("*", f"q1 - {reach} AS low", f"q3 + {reach} AS high")
-        return CleaningLimits(self, medians, fences, size)
+        return CleaningLimits(self, medians, fences, rows_seen)
 
 
 @dataclass(frozen=True)
@@ -84,17 +83,13 @@ class CleaningLimits:
         medians: The group column and ``median``, for each group that has values.
         fences: ``subject``, ``q1``, ``q3``, ``low`` and ``high``, for each clipped column that has
             values.
-        size: The query behind :meth:`rows_seen`.
+        rows_seen: Counts the rows that were learned from. For exact limits this runs no job.
     """
 
     recipe: CleaningRecipe
     medians: DataFrame
     fences: DataFrame
-    size: DataFrame
-
-    def rows_seen(self) -> int:
-        """Count the rows that were learned from. For exact limits this needs no further scan."""
-        return self.size.first()[0] or 0
+    rows_seen: Callable[[], int]
 
     def apply(self, rows: DataFrame, floors: Mapping[str, float] | None = None) -> DataFrame:
         """Fill and clip ``rows``. Values that cannot be filled stay null.

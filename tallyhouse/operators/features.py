@@ -28,6 +28,9 @@ from tallyhouse.workspace import materialize
 # Up to this many levels travel with the plan. More are kept as a table and looked up there.
 _LISTED_LEVELS = 256
 
+# A column's median, mean and deviation, or None if it had no values.
+Scale = dict[str, float] | None
+
 
 class FeaturePreparation(Estimator):
     """Learns fill values, scales and category levels from training rows."""
@@ -38,16 +41,17 @@ class FeaturePreparation(Estimator):
         self.categorical = list(categorical)
 
     def _fit(self, dataset: DataFrame) -> "PreparedFeatures":
-        scales, levels = concurrently(
+        (scales, row_count), levels = concurrently(
             dataset.sparkSession,
             [
-                partial(_learn_scales, dataset, self.numeric) if self.numeric else dict,
+                partial(_learn_scales, dataset, self.numeric),
                 partial(_learn_levels, dataset, self.categorical) if self.categorical else list,
             ],
         )
         model, is_listed = PreparedFeatures(), isinstance(levels, list)
         model.level_table = None if is_listed else levels
         learned = {
+            "rows": row_count,
             "scales": scales,
             "categorical": self.categorical,
             "levels": levels if is_listed else None,
@@ -71,6 +75,10 @@ class PreparedFeatures(Model, MLReadable, MLWritable):
     )
     level_table: DataFrame | None = None
 
+    def training_rows(self) -> int:
+        """Give the number of rows that were learned from."""
+        return json.loads(self.getOrDefault(self.learned))["rows"]
+
     def write(self) -> DefaultParamsWriter:
         """Give a writer that also saves the table of levels."""
         return _Writer(self)
@@ -116,12 +124,14 @@ class _Reader(DefaultParamsReader):
         return model
 
 
-def _learn_scales(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, float] | None]:
+def _learn_scales(rows: DataFrame, columns: list[str]) -> tuple[dict[str, Scale], int]:
+    """Give each column's scale, and the number of rows."""
+    if not columns:
+        return {}, rows.count()
     numbers = rows.select(*(_number(name).alias(name) for name in columns))
     counts = Frequencies.of(numbers.unpivot([], None, "name", "value"), ["name"])
-    summary = counts.moments().join(counts.quantiles({"median": 0.5}), "name")
-    scales: dict[str, dict[str, float] | None] = dict.fromkeys(columns)
-    for known in summary.collect():
+    scales: dict[str, Scale] = dict.fromkeys(columns)
+    for known in counts.describe({"median": 0.5}).collect():
         # Filling pools the known values with a block of copies of their median.
         total = known.size + known.nulls
         filled_share, gap = known.nulls / total, known.median - known.mean
@@ -131,7 +141,7 @@ def _learn_scales(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, fl
             "mean": known.mean + gap * filled_share,
             "deviation": math.sqrt(variance),
         }
-    return scales
+    return scales, counts.counted // len(columns)
 
 
 def _learn_levels(rows: DataFrame, columns: list[str]) -> list[str] | DataFrame:
@@ -157,7 +167,7 @@ def _number(name: str) -> Column:
     return finite(F.col(name).cast("double"))
 
 
-def _standardized(name: str, scale: dict[str, float] | None) -> Column:
+def _standardized(name: str, scale: Scale) -> Column:
     if scale is None:
         return F.lit(None).cast("double")
     filled = F.coalesce(_number(name), F.lit(scale["median"]))

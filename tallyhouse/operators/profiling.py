@@ -153,13 +153,13 @@ def _profile(rows: DataFrame, cell: Callable[[str, Column], Column]) -> DataFram
             F.expr("sum(if(is_integer, frequency, 0)) AS integers"),
         )
     )
-    moments = counts.moments().selectExpr(
+    distributions = counts.describe(QUARTILES).selectExpr(
         "column_name",
         "size AS numbers",
         "mean AS mean_value",
         "if(size > 1, sqrt(squares / (size - 1)), NULL) AS std_dev",
         "lowest AS min_value",
         "highest AS max_value",
+        *QUARTILES,
     )
-    distributions = moments.join(counts.quantiles(QUARTILES), "column_name")
     return sizes.join(distributions, "column_name", "left").fillna({"numbers": 0})

@@ -7,8 +7,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quote_name
 from tallyhouse.operators.counting import merge_group
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, join_groups
 from tallyhouse.operators.ordering import accumulate
 from tallyhouse.operators.rows import compact
 from tallyhouse.workspace import materialize
@@ -23,6 +24,16 @@ MAX_VALUES_IN_MEMORY = 200_000
 # and all doubles fit into under a million of them. The logarithm of a double is above -750.
 _LOG_BIN = "if(value = 0, 0, floor(signum(value) * 256 * (ln(abs(value)) + 750)))"
 
+_MEAN = """if(min(value) {over} = max(value) {over}, min(value) {over},
+    sum(value * frequency) {over} / sum(if(value IS NULL, NULL, frequency)) {over}) AS mean"""
+_AROUND_THE_MEAN = (
+    "sum(if(value IS NULL, 0, frequency)) AS size",
+    "sum(if(value IS NULL, frequency, 0)) AS nulls",
+    "sum(frequency * (value - mean) * (value - mean)) AS squares",
+    "min(value) AS lowest",
+    "max(value) AS highest",
+)
+
 
 @dataclass(frozen=True)
 class Frequencies:
@@ -35,11 +46,13 @@ class Frequencies:
         table: The columns of ``by``, then ``value`` (null for missing) and ``frequency``.
         by: The group columns, at least one.
         size: An upper bound on the number of rows in ``table``.
+        counted: The number of rows from which the table was first built.
     """
 
     table: DataFrame
     by: tuple[str, ...]
     size: int
+    counted: int
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], value: str = "value") -> "Frequencies":
@@ -48,7 +61,8 @@ class Frequencies:
             F.expr("count(*) AS frequency")
         )
         table = materialize(counts)
-        return cls(table, tuple(by), table.count())
+        size, counted = table.selectExpr("count(*)", "zeroifnull(sum(frequency))").first()
+        return cls(table, tuple(by), size, counted)
 
     def where(self, condition: Column) -> "Frequencies":
         """Keep the groups or values that meet a condition."""
@@ -64,26 +78,25 @@ class Frequencies:
         joined = attach(self.table, per_group, keys)
         return replace(self, table=joined.withColumn("value", F.coalesce("value", column)))
 
-    def moments(self) -> DataFrame:
-        """Describe the values of each group that has any.
+    def describe(
+        self, probabilities: Mapping[str, float], *, in_memory: int = MAX_VALUES_IN_MEMORY
+    ) -> DataFrame:
+        """Give the moments and the :meth:`quantiles` of each group that has values.
 
-        The columns are ``mean``, ``size``, the number of ``nulls`` left out, ``squares``,
+        The moments are ``mean``, ``size``, the number of ``nulls`` left out, ``squares``,
         ``lowest`` and ``highest``. ``squares`` sums the squared distances from the mean. It is
         taken in a second step, which loses no digits and is exactly 0 if all values are equal.
         """
-        mean = "if(min(value) = max(value), min(value), sum(value * frequency) / sum(frequency))"
-        means = self._known.groupBy(*self.by).agg(F.expr(f"{mean} AS mean"))
-        return (
-            attach(self.table, means, self.by, "inner")
-            .groupBy(*self.by, "mean")
-            .agg(
-                F.expr("sum(if(value IS NULL, 0, frequency)) AS size"),
-                F.expr("sum(if(value IS NULL, frequency, 0)) AS nulls"),
-                F.expr("sum(frequency * (value - mean) * (value - mean)) AS squares"),
-                F.expr("min(value) AS lowest"),
-                F.expr("max(value) AS highest"),
-            )
-        )
+        moments = map(F.expr, _AROUND_THE_MEAN)
+        if self.size > in_memory:
+            means = self._known.groupBy(*self.by).agg(F.expr(_MEAN.format(over="")))
+            groups = attach(self.table, means, self.by, "inner").groupBy(*self.by, "mean")
+            quantiles = _ranked_quantiles(self._known, self.by, probabilities)
+            return join_groups(groups.agg(*moments), quantiles, self.by)
+        mean = _MEAN.format(over=f"OVER (PARTITION BY {', '.join(map(quote_name, self.by))})")
+        rows = self.table.selectExpr("*", mean).where("mean IS NOT NULL")
+        found = rows.groupBy(*self.by, "mean").agg(*moments, _percentiles(probabilities))
+        return _spread_list(found, probabilities)
 
     def quantiles(
         self, probabilities: Mapping[str, float], *, in_memory: int = MAX_VALUES_IN_MEMORY
@@ -95,9 +108,7 @@ class Frequencies:
         """
         if self.size > in_memory:
             return _ranked_quantiles(self._known, self.by, probabilities)
-        found = self._known.groupBy(*self.by).agg(
-            F.expr(f"percentile(value, {_as_array(probabilities)}, frequency) AS _found")
-        )
+        found = self._known.groupBy(*self.by).agg(_percentiles(probabilities))
         return _spread_list(found, probabilities)
 
     @property
@@ -137,6 +148,10 @@ def _as_array(probabilities: Mapping[str, float]) -> str:
     return f"array({', '.join(f'{p!r}d' for p in probabilities.values())})"
 
 
+def _percentiles(probabilities: Mapping[str, float]) -> Column:
+    return F.expr(f"percentile(value, {_as_array(probabilities)}, frequency) AS _found")
+
+
 def _spread_list(found: DataFrame, probabilities: Mapping[str, float]) -> DataFrame:
     columns = {name: F.expr(f"_found[{i}]") for i, name in enumerate(probabilities)}
     return found.withColumns(columns).drop("_found")

@@ -60,7 +60,8 @@ def train(split_rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
     customers give the same model on any cluster and after any lost task.
     """
     training = split_rows.where("subset = 'train'").withMetadata("churn", _BINARY_LABEL)
-    row_count = training.count()
+    prepared = preparation().fit(training)
+    row_count = prepared.training_rows()
     if row_count == 0:
         logger.warning("There are no customers to train on, so the model gives everyone even odds")
         return _even_odds()
@@ -75,7 +76,6 @@ def train(split_rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
     )
-    prepared = preparation().fit(training)
     turn = Draws("customer_id", settings.seed).uniform("forest", 0, row_count)
     drawn = training.where(turn < 2 * settings.max_rows).orderBy(turn).limit(settings.max_rows)
     laid_out = drawn.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")

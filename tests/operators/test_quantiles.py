@@ -40,11 +40,18 @@ def test_both_methods_are_exact(values, groups, in_memory):
         assert quantiles == pytest.approx(expected[name], rel=1e-14, abs=0)
 
 
-def test_moments_lose_no_digits_far_from_zero(table):
+@pytest.mark.parametrize("in_memory", [0, 1_000_000])
+def test_moments_lose_no_digits_far_from_zero(table, in_memory):
     rows = [("far", 1e9 + n) for n in (0.0, 1.0, 1.0, 2.0)] + [("flat", 0.1)] * 3
-    moments = Frequencies.of(table("name string, value double", rows), ["name"]).moments()
-    expected = [("far", 1e9 + 1, 4, 2.0), ("flat", 0.1, 3, 0.0)]
-    assert_same_rows(moments.select("name", "mean", "size", "squares"), expected)
+    rows += [(None, 2.0), (None, None), ("unknown", None)]
+    counts = Frequencies.of(table("name string, value double", rows), ["name"])
+    found = counts.describe({"median": 0.5}, in_memory=in_memory)
+    assert counts.counted == len(rows)
+    assert set(found.select("name", "mean", "size", "nulls", "squares", "median").collect()) == {
+        ("far", 1e9 + 1, 4, 0, 2.0, 1e9 + 1),
+        ("flat", 0.1, 3, 0, 0.0, 0.1),
+        (None, 2.0, 1, 1, 0.0, 2.0),
+    }
 
 
 def test_sketches_keep_their_rank_error(values, groups):
