@@ -8,6 +8,9 @@ Navarro, "Succinct Nearest Neighbor Search" (2013).
 
 A long list is cut into blocks, and a task takes one or two of them. A pair belongs to the first
 list that holds both vectors. Tasks can therefore give counts and stars instead of pairs.
+
+The vectors within half the threshold's angle of their first pivot form its core. The triangle
+inequality verifies all their pairs at once, so a group of near copies costs no more than its size.
 """
 
 import math
@@ -24,9 +27,11 @@ from tallyhouse.functions.draws import Draws
 from tallyhouse.llm.arrays import lists_as_rows, rows_as_lists
 from tallyhouse.llm.components import group_classes, stars
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.rows import expand
 from tallyhouse.workspace import materialize, ship_package
 
 _LIST = ["label", "dimensions", "pivot"]
+_CORE = ["label", "dimensions", "core"]
 _CELLS_AT_ONCE = 2**20
 
 
@@ -81,6 +86,7 @@ def embedding_groups(
         (F.col(label_column) if label_column else F.lit(0)).alias("label"),
     ).withColumn("digest", _digest())
     usable = rows.dropna(subset="digest")
+    description = _description(_choose_pivots(usable, threshold, index), threshold, index)
     classes = materialize(
         usable.groupBy("digest")
         .agg(
@@ -89,11 +95,11 @@ def embedding_groups(
             F.first("label").alias("label"),
             F.first("vector").alias("vector"),
         )
-        .withColumn("nearest", _nearest_pivots(_choose_pivots(usable, threshold, index), index))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({name: description[name] for name in ("nearest", "core")})
+        .withColumns({"dimensions": F.size("vector"), "node": F.monotonically_increasing_id()})
     )
 
-    found = materialize(_verified_links(classes, threshold, index))
+    found = materialize(_verified_links(classes, threshold, index).union(_core_links(classes)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     members = classes.select("digest", "node", "first_id", "copies").join(degrees, "node", "left")
     grouped = group_classes(members, found.select("node", "root")).selectExpr(
@@ -119,7 +125,7 @@ def _digest() -> Column:
 
 
 def _choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict[int, np.ndarray]:
-    """Draw pivots by hash, for each length of vector, and drop those too near an earlier one.
+    """Draw pivots by hash, for each length of vector, and merge those too near an earlier one.
 
     A dense group would otherwise bring many almost equal pivots, which its members rank at random.
     """
@@ -139,55 +145,84 @@ def _choose_pivots(rows: DataFrame, threshold: float, index: PivotIndex) -> dict
     pivots = {}
     for _, vectors in _unit_vectors(drawn["vector"].combine_chunks(), max(wanted, 1)):
         vectors, kept = vectors.astype(np.float32), np.ones(len(vectors), bool)
-        step = max(1, _CELLS_AT_ONCE // len(vectors))
+        centres, step = vectors.copy(), max(1, _CELLS_AT_ONCE // len(vectors))
         for start in range(0, len(vectors), step):
             too_near = vectors[start : start + step] @ vectors[: start + step].T > twice_the_angle
             for row, near in enumerate(too_near, start):
-                kept[row] = not (near[:row] & kept[:row]).any()
-        pivots[vectors.shape[1]] = vectors[kept]
+                earlier = np.flatnonzero(near[:row] & kept[:row])[:1]
+                centres[earlier] += vectors[row]
+                kept[row] = not len(earlier)
+        pivots[vectors.shape[1]] = _normalize(centres[kept]).astype(np.float32)
     return pivots
 
 
-def _nearest_pivots(pivots: dict[int, np.ndarray], index: PivotIndex) -> Column:
-    """List each vector's nearest pivots. Vectors of a length too rare to have any share one."""
+def _description(pivots: dict[int, np.ndarray], threshold: float, index: PivotIndex) -> Column:
+    """Give each vector's ``nearest`` pivots in order, and the one in whose ``core`` it is, or -1.
+
+    Vectors of a length too rare to have any pivot share one that has no core.
+    """
     at_once = max(64, _CELLS_AT_ONCE // max([64, *(max(known.shape) for known in pivots.values())]))
+    # The margin covers the rounding of the pivots to single precision.
+    half_the_angle = math.sqrt((1 + threshold) / 2) + 1e-6
+
+    def describe_alike(vectors: np.ndarray) -> pa.Array:
+        known = pivots.get(vectors.shape[1], np.zeros_like(vectors[:1]))
+        distance = -vectors.astype(np.float32) @ known.T
+        count = min(index.nearest, len(known))
+        nearest = np.argpartition(distance, count - 1, axis=1)[:, :count].astype(np.int32)
+        nearest = np.take_along_axis(nearest, np.take_along_axis(distance, nearest, 1).argsort(), 1)
+        in_core = np.vecdot(vectors, known[nearest[:, 0]]) >= half_the_angle
+        columns = {"nearest": rows_as_lists(nearest), "core": np.where(in_core, nearest[:, 0], -1)}
+        return pa.record_batch(columns).to_struct_array()
 
     def describe(batch: pa.Array) -> pa.Array:
-        places, descriptions = [], []
-        for place, vectors in _unit_vectors(batch, at_once):
-            known = pivots.get(vectors.shape[1], np.zeros_like(vectors[:1]))
-            distance = -vectors.astype(np.float32) @ known.T
-            count = min(index.nearest, len(known))
-            nearest = np.argpartition(distance, count - 1, axis=1)[:, :count]
-            order = np.take_along_axis(distance, nearest, axis=1).argsort(axis=1)
-            places.append(place)
-            descriptions.append(rows_as_lists(np.take_along_axis(nearest.astype("i4"), order, 1)))
+        parts = [(at, describe_alike(vectors)) for at, vectors in _unit_vectors(batch, at_once)]
+        places, descriptions = zip(*parts)
         return pa.concat_arrays(descriptions).take(np.concatenate(places).argsort())
 
-    return F.arrow_udf(describe, "array<int>")("vector")
+    return F.arrow_udf(describe, "nearest array<int>, core int")("vector")
 
 
-def _verified_links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Give, per task, each linked ``node`` with its ``links`` to rows and a ``root`` in reach."""
-    entries = classes.select(
-        "node",
-        "copies",
-        "vector",
-        "nearest",
-        "label",
-        F.size("vector").alias("dimensions"),
-        F.explode(F.slice("nearest", 1, index.lists)).alias("pivot"),
+def _core_links(classes: DataFrame) -> DataFrame:
+    """Give each ``node`` of a core its ``links`` to the other rows there, and their ``root``."""
+    members = classes.where("core >= 0").select("node", "copies", *_CORE)
+    cores = members.groupBy(*_CORE).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    linked = lookup(members, materialize(cores), _CORE, "inner")
+    return linked.selectExpr("node", "size - copies AS links", "root")
+
+
+def _tiles(classes: DataFrame, index: PivotIndex) -> DataFrame:
+    """Copy each list entry to every pair of blocks, ``low`` and ``high``, that its own is in.
+
+    In a long list, the largest core has the last blocks to itself. These never meet each other.
+    """
+    entries = classes.drop("digest", "first_id").withColumn(
+        "pivot", F.explode(F.slice("nearest", 1, index.lists))
     )
-    blocks = F.ceil(F.count("*") / index.block_rows).alias("blocks")
-    long_lists = materialize(entries.groupBy(*_LIST).agg(blocks).where("blocks > 1"))
-    tiles = (
-        lookup(entries, long_lists, _LIST)
-        .fillna(1, "blocks")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+    sizes = entries.groupBy(*_LIST, "core").agg(F.count("*").alias("size"))
+    long_lists = materialize(
+        sizes.withColumn("core_size", F.expr("if(core >= 0, size, 0)"))
+        .groupBy(*_LIST)
+        .agg(
+            F.expr("nullif(max_by(core, core_size), -1) AS largest_core"),
+            F.ceil(F.max("core_size") / index.block_rows).alias("core_blocks"),
+            F.ceil((F.sum("size") - F.max("core_size")) / index.block_rows).alias("blocks"),
+            F.sum("size").alias("size"),
+        )
+        .where(F.col("size") > index.block_rows)
+        .drop("size")
     )
+    block = """if(core = largest_core,
+        blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), blocks))"""
+    partners = F.expr("blocks + if(core = largest_core, 0, core_blocks)")
+    placed = lookup(entries, long_lists, _LIST).fillna({"blocks": 1, "core_blocks": 0})
+    paired = expand(placed.withColumn("block", F.expr(block) + 1), partners, "other")
+    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return paired.withColumns(ends).select(*entries.columns, "block", *ends)
+
+
+def _verified_links(classes: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Give, per task, each linked ``node`` with its ``links`` to rows and a ``root`` in reach."""
 
     def compare(tile: pa.Table) -> pa.Table:
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -199,9 +234,8 @@ def _verified_links(classes: DataFrame, threshold: float, index: PivotIndex) ->
             root[below] = above
         return pa.table({"node": node, "links": links, "root": node[root]}).filter(links > 0)
 
-    return tiles.groupBy(*_LIST, "low", "high").applyInArrow(
-        compare, "node long, links long, root long"
-    )
+    tiles = _tiles(classes, index).groupBy(*_LIST, "low", "high")
+    return tiles.applyInArrow(compare, "node long, links long, root long")
 
 
 def _close_pairs(
@@ -210,7 +244,7 @@ def _close_pairs(
     """Give, in parts, the positions of the linked pairs that belong to one or two blocks."""
     pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    vectors = _normalize(lists_as_rows(tile["vector"]))
+    vectors, core = _normalize(lists_as_rows(tile["vector"])), tile["core"].to_numpy()
     pivots, nearest = np.unique(lists_as_rows(tile["nearest"]), return_inverse=True)
 
     # Inverted lists of the right block, as one row of marks per pivot.
@@ -223,6 +257,7 @@ def _close_pairs(
         shared = describes[nearest[part].T].sum(axis=0, dtype=np.uint16)
         candidates = shared >= min(index.min_shared, nearest.shape[1])
         candidates &= ~entered_earlier[nearest[part, : index.lists].T].any(axis=0)
+        candidates &= (core[part, None] != core[right]) | (core[right] < 0)
         if low == high:
             candidates &= part[:, None] < right
         rows, columns = (np.flatnonzero(candidates.any(axis=axis)) for axis in (1, 0))

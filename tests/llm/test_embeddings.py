@@ -5,6 +5,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embeddings
 from tallyhouse.llm.embeddings import PivotIndex, embedding_groups
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
@@ -46,16 +47,34 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(table, pivots):
     assert sum(row[1] for row in found) >= 0.97 * sum(row[1] for row in expected) > 0
 
 
-def test_a_dense_group_is_split_into_blocks_and_each_link_counted_once(table):
+@pytest.mark.parametrize("closeness", [0.995, np.linspace(0.96, 0.999, 300)[:, None]])
+def test_a_dense_group_is_split_into_blocks_and_each_link_counted_once(table, closeness):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(600, 32)))
-    group = at_cosine(np.repeat(others[:1], 300, axis=0), 0.995, random)
+    group = at_cosine(np.repeat(others[:1], 300, axis=0), closeness, random)
     vectors = np.concatenate([others, group, np.repeat(group[:2], 40, axis=0)])
     labels = (np.arange(len(vectors)) % 5 == 0).astype(int)
     found, expected = found_and_expected(table, vectors, labels, PivotIndex(block_rows=50))
     assert found == expected
 
 
+def test_near_copies_are_linked_without_being_paired(table, monkeypatch):
+    tiles, shuffled = embeddings._tiles, []
+
+    def counted_tiles(*arguments):
+        rows = tiles(*arguments)
+        shuffled.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(embeddings, "_tiles", counted_tiles)
+    random, index = np.random.default_rng(3), PivotIndex(block_rows=50)
+    others = unit(random.normal(size=(40, 32)))
+    vectors = np.concatenate([others, at_cosine(np.repeat(others[:1], 2000, 0), 0.99, random)])
+    found, expected = found_and_expected(table, vectors, np.zeros(len(vectors), int), index)
+    assert found == expected
+    assert shuffled[0] < 2 * index.lists * len(vectors)
+
+
 def test_odd_vectors(table):
     cases = [
         (1, [1.0, 0.0], 0, 3, 1),
