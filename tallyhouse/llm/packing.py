@@ -16,9 +16,12 @@ from tallyhouse.llm.arrays import binary_array, binary_parts, bounded_slices, un
 from tallyhouse.llm.packing_plan import plan_packing
 from tallyhouse.llm.tokenization import Vocabulary
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sizing import shuffle_partitions
 from tallyhouse.workspace import materialize, ship_package
 
 _IDS_PER_BATCH = 2**20
+# Ranges are hashed to the shuffle's partitions, which come out even only if each gets several.
+_RANGES_PER_PARTITION = 8
 
 
 def pack_documents(
@@ -52,7 +55,9 @@ def pack_documents(
         histogram[length] = count
     plan, id_type = plan_packing(histogram), vocabulary.id_type
 
-    ranked = number_rows(pieces, ["length", "id", "piece", "row"], "rank").drop("row")
+    ranges = _RANGES_PER_PARTITION * shuffle_partitions(documents.sparkSession)
+    order = ["length", "id", "piece", "row"]
+    ranked = number_rows(pieces, order, "rank", ranges=ranges).drop("row")
     added = StructType.fromDDL("sequence_id long, offset long")
     schema = StructType([*ranked.drop("rank").schema, *added])
 
