@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyhouse.llm.arrays import ODD_MULTIPLIER, HashTable, bounded_slices, offsets, unroll
 from tallyhouse.llm.texts import Texts, map_texts, text_chunks
 from tallyhouse.operators.ordering import accumulate
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import Succession, materialize
 
 _AT_ONCE = 2**17
 
@@ -85,8 +85,11 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep the rows in which :func:`find_contamination` finds nothing, with columns unchanged."""
+    survivors = Succession()
     for block, matches in enumerate(_matches_per_block(items, matching, text_column)):
-        documents = (materialize(documents) if block else documents).where(F.size(matches) == 0)
+        if block:
+            documents = survivors.materialize(documents)
+        documents = documents.where(F.size(matches) == 0)
     return documents
 
 
