@@ -5,29 +5,36 @@ aggregating. They count compressed bytes and overlook what an ``explode`` adds,
 tables, and leave room for decompression in the broadcast threshold as Spark's default does.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+    limit = _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return _estimated_bytes(rows) <= limit
 
 
 def fills_the_cluster(rows: DataFrame) -> bool:
     """Tell whether there is a full input partition of rows for every core."""
     spark = rows.sparkSession
-    partition_bytes = _sql_settings(spark).filesMaxPartitionBytes()
+    partition_bytes = _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     return _estimated_bytes(rows) >= spark.sparkContext.defaultParallelism * partition_bytes
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Give the number of partitions that the session's shuffles start with."""
-    return _sql_settings(spark).numShufflePartitions()
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.match(r"\s*(-?[0-9]+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
-def _sql_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().conf()
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -34,8 +34,9 @@ def test_report_from_csv_files(spark, odd_dir, tmp_path):
 def test_each_file_is_imported_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "some logs"
     folder.mkdir()
+    # These logs, with their cut-off line and stray characters, are made up for the test.
     contents = {
-        "long [1].csv": "﻿ip,timestamp,path,status\n" + "a,t,/,200\n" * 5000,
+        "long [1].csv": "\ufeffip,timestamp,path,status\n" + "a,t,/,200\n" * 5000,
         "turned.csv": 'status,path,ts,ip,user_agent\n 5 ,"/a\rb\r\n""c\\",,"",봄\ncut\n',
         "extra.csv": "\nIP,ip,ts,path,status\r\nedge,b,t,/,200\r\nIP,ip,ts,path,404\r\n",
         "bare.csv": "ip,timestamp,path,status\n",

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.errors import ConfigurationError, MissingInputError, OutputExistsError
+from tallyhouse.session import temporary_settings
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.catalog import Namespace, scratch_namespace
 from tallyhouse.sources.reports import ReportStore
@@ -91,6 +93,14 @@ def test_a_step_is_removed_only_once_its_successor_is_stored(spark):
     assert not filesystem.exists(spark, first.inputFiles()[0])
 
 
+@pytest.mark.parametrize(
+    "limit, fits", [("-1", False), ("7999b", False), ("8000", True), ("7k", False), ("1MB", True)]
+)
+def test_the_broadcast_limit_is_read_in_any_unit(spark, limit, fits):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert fits_broadcast(spark.range(1000)) == fits
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
