@@ -114,8 +114,9 @@ def _read(
     """Read each document by the way that suits it. Both ways give ``columns``."""
     too_large = F.octet_length("body") > _ORDINARY_BYTES
     is_unusual = (too_large | ~F.col("body").rlike(_ORDINARY)).eqNullSafe(True)
-    unusual = documents.where(is_unusual)
-    if documents.isStreaming or unusual.count():
+    # As an aggregate, the test runs after any sharing out of the documents. A filter would not.
+    if documents.isStreaming or documents.agg(F.bool_or(is_unusual)).first()[0]:
+        unusual = documents.where(is_unusual)
         by_python = _expand_bodies(unusual, exactly, f"{columns}, _members {_MEMBERS}")
         rows = natively(documents.where(~is_unusual)).unionByName(by_python, True)
     else:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text costs more to parse than the default assumes, so a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # A job of many steps generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # With one session there is nothing to isolate, and the extra class loader slows compiling.
